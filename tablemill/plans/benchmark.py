@@ -1,0 +1,45 @@
+"""Measuring how jobs speed up with more of the cluster."""
+
+import time
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from tablemill.frames import local_frame
+from tablemill.operators.scaling import scaling_metrics
+from tablemill.plans.jobs import Job
+from tablemill.storage.workspace import shared_root
+
+NODE_COUNTS = (1, 2, 4, 8)
+RUN_SCHEMA = (
+    "run_id bigint, job string, nodes int, task_slots int, rows_used bigint, duration_sec double"
+)
+
+
+def scaling_benchmark(
+    df: DataFrame, jobs: Sequence[Job], node_counts: Sequence[int] = NODE_COUNTS
+) -> DataFrame:
+    """Time every job on the whole table at every node count, with speedup and efficiency.
+
+    A running application cannot resize its cluster, so a node is an equal share of its task slots,
+    and the largest count is all of them. A run is held to its share by the number of partitions in
+    its scans and shuffles. Runs go from the most nodes to the fewest, so that whatever warms up on
+    the way favours the one-node baseline, and speedups are never flattered.
+    """
+    spark = df.sparkSession
+    slots_per_node = max(1, spark.sparkContext.defaultParallelism // max(node_counts))
+    copy = str(shared_root(spark).new_temporary_child("benchmark"))
+    df.repartition(slots_per_node * max(node_counts)).write.parquet(copy, mode="append")
+
+    runs = []
+    for rank, nodes in reversed(list(enumerate(sorted(node_counts)))):
+        slots = nodes * slots_per_node
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", slots)
+        session.conf.set("spark.sql.files.maxPartitionNum", slots)
+        table = session.read.schema(df.schema).parquet(copy).coalesce(slots)
+        for run_id, job in enumerate(jobs, start=rank * len(jobs) + 1):
+            started = time.perf_counter()
+            rows_used = job.run(table).rows_used
+            runs.append((run_id, job.name, nodes, slots, rows_used, time.perf_counter() - started))
+    return scaling_metrics(local_frame(spark, runs, RUN_SCHEMA)).drop("run_id", "baseline_run_id")

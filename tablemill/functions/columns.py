@@ -1,6 +1,6 @@
 """Safe ways to name columns and literals, whatever characters a file's header holds."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -36,6 +36,11 @@ def double_array(names: Sequence[str]) -> Column:
     return F.expr(f"array({', '.join(map(as_double_sql, names))})")
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, computing the value once however often the body uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def unused_name(wanted: str, taken: Iterable[str]) -> str:
     """``wanted``, with underscores appended until it clashes with none of ``taken``."""
     lowered = {name.lower() for name in taken}

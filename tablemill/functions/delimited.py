@@ -8,6 +8,8 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tablemill.functions.columns import let
+
 # What stands between a field's quotes. A doubled quote is one quote; a backslash is plain text.
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 
@@ -20,15 +22,18 @@ def decode_text(content: Column) -> Column:
 
 
 def split_lines(text: Column) -> Column:
-    """The lines of a text that hold more than white space. Lines end in LF or CRLF."""
-    return _without_blanks(F.split(text, r"\r?\n"))
+    """The lines of a text that hold more than white space.
+
+    Lines end in LF or CRLF, of which a file that is cut off may have only the CR.
+    """
+    return _without_blanks(F.split(text, r"\r?\n|\r\z"))
 
 
 def split_records(text: Column, sep: str = ",") -> Column:
     """Like ``split_lines``, except that a line break inside a quoted field does not count."""
     sep = re.escape(sep)
-    field = rf'(?:"{_INSIDE_QUOTES}"?+)?+(?:[^{sep}\r\n]++|\r(?!\n))*+'
-    record = rf"({field}(?:{sep}{field})*+)(?:\r?\n|\z)"
+    field = rf'(?:"{_INSIDE_QUOTES}"?+)?+(?:[^{sep}\r\n]++|\r(?!\n|\z))*+'
+    record = rf"({field}(?:{sep}{field})*+)\r?(?:\n|\z)"
     return _without_blanks(F.regexp_extract_all(text, F.lit(record), 1))
 
 
@@ -46,15 +51,18 @@ def split_fields(record: Column, sep: str = ",") -> Column:
 def header_names(fields: Column) -> Column:
     """Column names from header fields: empty ones become ``_cN`` and repeated ones get N added."""
 
-    def name(field: Column, position: Column) -> Column:
-        namesakes = F.filter(fields, lambda other: F.lower(other) == F.lower(field))
-        return (
-            F.when(field.isNull(), F.concat(F.lit("_c"), position))
-            .when(F.size(namesakes) > 1, F.concat(field, position))
-            .otherwise(field)
-        )
+    def named(lowered: Column) -> Column:
+        def name(field: Column, position: Column) -> Column:
+            namesakes = F.size(lowered) - F.size(F.array_remove(lowered, lowered[position]))
+            return (
+                F.when(field.isNull(), F.concat(F.lit("_c"), position))
+                .when(namesakes > 1, F.concat(field, position))
+                .otherwise(field)
+            )
+
+        return F.transform(fields, name)
 
-    return F.transform(fields, name)
+    return let(F.transform(fields, F.lower), named)
 
 
 def _unquote(field: Column) -> Column:

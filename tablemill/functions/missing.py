@@ -38,9 +38,9 @@ def all_finite(names: Iterable[str]) -> Column:
 
 
 def missing_names(fields: Iterable[T.StructField]) -> Column:
-    """The names of the fields that are null or NaN in a row."""
+    """An array with each field's name if it is null or NaN in the row, and with null if not."""
     names = (f"IF({is_present_sql(field)}, NULL, {text_sql(field.name)})" for field in fields)
-    return F.expr(f"array_compact(array({', '.join(names)}))")
+    return F.expr(f"array({', '.join(names)})")
 
 
 def _all_of(conditions: Iterable[str]) -> Column:

@@ -25,6 +25,12 @@ INFERRED_TYPES = ("int", "bigint", "decimal", "double", "date", "timestamp", "bo
 # The types that models take as numbers unless told otherwise. Wider whole numbers are mostly ids.
 NUMERIC_TYPES = ("int", "bigint", "float", "double")
 
+# Options for Spark's CSV and JSON writers, whose default formats stop at milliseconds.
+EXACT_TIME_FORMATS = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
 _SPELLINGS = (
     (T.IntegralType, WHOLE_NUMBER),
     (T.DecimalType, DECIMAL_NUMBER),
@@ -50,7 +56,8 @@ def parse_text_sql(text: str, data_type: T.DataType) -> str:
 def number_in_text_sql(text: str) -> str:
     """The finite decimal number that the text spells once blanks are trimmed, or null."""
     number = finite_or_null_sql(f"try_cast({text} AS DOUBLE)")
-    return f"IF({_matches(text, f' *+{DECIMAL_NUMBER} *+')}, {number}, NULL)"
+    may_be_number = f"{text} > '' AND {text} < ':'"
+    return f"IF({may_be_number} AND {_matches(text, f' *+{DECIMAL_NUMBER} *+')}, {number}, NULL)"
 
 
 def inferred_type(text: str) -> Column:
@@ -68,22 +75,31 @@ def inferred_type(text: str) -> Column:
 
 
 def _fitting_types_sql(text: str) -> str:
+    """Cheap tests on a value's first character and length leave it at most one pattern to try."""
+
+    def if_fits(data_type: T.DataType, name: str) -> str:
+        return f"IF({parse_text_sql(text, data_type)} IS NULL, 0, {_bits(name)})"
+
     whole = f"try_cast({text} AS DECIMAL(38, 0))"
     any_number = _bits("int", "bigint", "decimal", "double")
     return f"""CASE
         WHEN {text} IS NULL THEN NULL
-        WHEN {_matches(text, WHOLE_NUMBER)} THEN CASE
-            WHEN octet_length({text}) < 10 THEN {any_number}
-            WHEN {_digits_sql(text)} > 38 THEN {_bits("double")}
-            WHEN {whole} >= {-(2**31)} AND {whole} < {2**31} THEN {any_number}
-            WHEN {whole} >= {-(2**63)} AND {whole} < {2**63}
-                THEN {_bits("bigint", "decimal", "double")}
-            ELSE {_bits("decimal", "double")} END
-        WHEN {_matches(text, FLOATING_NUMBER)} THEN {_bits("double")}
-        WHEN {parse_text_sql(text, T.DateType())} IS NOT NULL THEN {_bits("date")}
-        WHEN {parse_text_sql(text, T.TimestampNTZType())} IS NOT NULL THEN {_bits("timestamp")}
-        WHEN {_matches(text, BOOLEAN)} THEN {_bits("boolean")}
-        ELSE 0 END"""
+        WHEN {text} >= ':' THEN CASE
+            WHEN {text} IN ('true', 'false') THEN {_bits("boolean")}
+            WHEN {text} = 'NaN' THEN {_bits("double")}
+            ELSE 0 END
+        WHEN substr({text}, 5, 1) = '-' AND substr({text}, 8, 1) = '-' THEN IF(
+            octet_length({text}) = 10,
+            {if_fits(T.DateType(), "date")},
+            {if_fits(T.TimestampNTZType(), "timestamp")})
+        WHEN contains({text}, '.') OR NOT {_matches(text, WHOLE_NUMBER)}
+            THEN IF({_matches(text, DECIMAL_NUMBER)}, {_bits("double")}, 0)
+        WHEN octet_length({text}) < 10 THEN {any_number}
+        WHEN {_digits_sql(text)} > 38 THEN {_bits("double")}
+        WHEN {whole} < {2**31} AND {whole} >= {-(2**31)} THEN {any_number}
+        WHEN octet_length({text}) < 19 OR ({whole} < {2**63} AND {whole} >= {-(2**63)})
+            THEN {_bits("bigint", "decimal", "double")}
+        ELSE {_bits("decimal", "double")} END"""
 
 
 def _bits(*type_names: str) -> int:

@@ -9,6 +9,7 @@ FP-growth takes over, which keeps the itemsets themselves distributed. Both ways
 """
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import combinations, groupby, islice
 
 import numpy as np
@@ -26,7 +27,7 @@ MAX_CANDIDATES = 500_000
 MAX_FREQUENT_ITEMS = 1_000
 
 # A pass also counts the next sizes on speculation, as long as it stays below this many candidates.
-_CHEAP_PASS = 5_000
+_CHEAP_PASS = 20_000
 _CANDIDATES_PER_CHUNK = 512
 
 Itemset = tuple[int, ...]
@@ -39,23 +40,22 @@ def mine_bitmaps(
 
     Null and repeated tokens within a basket are ignored.
     """
-    baskets = baskets.select(F.array_distinct(F.array_compact("items")).alias("items"))
-    rows_used, counts = _commonest_items(baskets)
+    rows_used, occurrences = _commonest_items(baskets)
     needed = min_count(min_support, rows_used)
-    tokens = sorted(token for token, count in counts.items() if count >= needed)
+    tokens = sorted(token for token, count in occurrences.items() if count >= needed)
     if len(tokens) > MAX_FREQUENT_ITEMS:
         return _fp_growth(baskets, needed, rows_used)
 
-    frequent = {(item,): counts[token] for item, token in enumerate(tokens)}
-    level = list(frequent)
-    with packed_blocks(baskets, lambda batch: _bitmaps(batch["items"], tokens)) as blocks:
-        while candidates := list(islice(_larger_itemsets(level), max_candidates + 1)):
+    frequent: dict[Itemset, int] = {}
+    candidates = [(item,) for item in range(len(tokens))]
+    with packed_blocks(baskets.select("items"), partial(_bitmaps, tokens)) as blocks:
+        while candidates:
             if len(frequent) + len(candidates) > max_candidates:
                 return _fp_growth(baskets, needed, rows_used)
             sizes = _with_cheap_successors(candidates)
-            counted = _count(blocks, sizes)
-            frequent |= {itemset: count for itemset, count in counted if count >= needed}
+            frequent |= {itemset: n for itemset, n in _count(blocks, sizes) if n >= needed}
             level = [itemset for itemset in sizes[-1] if itemset in frequent]
+            candidates = list(islice(_larger_itemsets(level), max_candidates + 1))
 
     rows = (([tokens[i] for i in itemset], count, rows_used) for itemset, count in frequent.items())
     schema = "items array<string>, freq bigint, rows_used bigint"
@@ -63,12 +63,13 @@ def mine_bitmaps(
 
 
 def _commonest_items(baskets: DataFrame) -> tuple[int, dict[str, int]]:
-    """The number of baskets, and the counts of one more than ``MAX_FREQUENT_ITEMS`` tokens."""
-    # A null added to every basket counts the baskets in the same aggregation.
-    tokens = baskets.selectExpr("explode(array_append(items, CAST(NULL AS STRING))) AS token")
-    commonest = tokens.groupBy("token").count().orderBy(F.desc("count"), "token")
-    counts = dict(commonest.take(MAX_FREQUENT_ITEMS + 2))
-    return counts.pop(None, 0), counts
+    """The number of baskets, and how often the ``MAX_FREQUENT_ITEMS + 1`` top tokens occur."""
+    # A null put in front of every basket counts the baskets in the same aggregation.
+    tokens = baskets.selectExpr("posexplode(array_prepend(items, string(NULL))) AS (i, token)")
+    counts = tokens.where("i = 0 OR token IS NOT NULL").groupBy("token").count()
+    commonest = counts.orderBy(F.col("token").isNotNull(), F.desc("count"))
+    occurrences = dict(commonest.take(MAX_FREQUENT_ITEMS + 2))
+    return occurrences.pop(None, 0), occurrences
 
 
 def _larger_itemsets(level: list[Itemset]) -> Iterator[Itemset]:
@@ -91,8 +92,9 @@ def _with_cheap_successors(candidates: list[Itemset]) -> list[list[Itemset]]:
     return sizes
 
 
-def _bitmaps(baskets: pa.ListArray, tokens: list[str]) -> np.ndarray:
+def _bitmaps(tokens: list[str], batch: pa.RecordBatch) -> np.ndarray:
     """One line of 64-bit words per token, with a bit for each basket that holds it."""
+    baskets = batch["items"]
     flat = baskets.flatten()
     items = pc.index_in(flat, pa.array(tokens, flat.type)).fill_null(len(tokens)).to_numpy()
     holds = np.zeros((len(tokens) + 1, -(-len(baskets) // 64) * 64), dtype=bool)
@@ -121,5 +123,6 @@ def _fp_growth(baskets: DataFrame, needed: int, rows_used: int) -> DataFrame:
     miner = FPGrowth(
         minSupport=(needed - 0.5) / rows_used, numPartitions=task_slots(baskets.sparkSession)
     )
-    itemsets = miner.fit(baskets).freqItemsets
+    sets = baskets.selectExpr("array_distinct(array_compact(items)) AS items")
+    itemsets = miner.fit(sets).freqItemsets
     return itemsets.selectExpr("sort_array(items) AS items", "freq", f"{rows_used}L AS rows_used")

@@ -10,6 +10,7 @@ import numpy as np
 # A clustering is settled when moving its centres would lower its cost by at most this share.
 SETTLED_GAIN = 0.001
 _SEED_TRIALS = 4
+_SPARE_STARTS = 2
 
 
 def squared_distances(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
@@ -92,10 +93,13 @@ def fit_block(
     k: int,
     seed: int,
     max_iter: int,
-    starts: int,
+    starts: int = 1,
     gain: float = SETTLED_GAIN,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The centres and tally of the cheapest of several k-means runs on weighted points."""
+    """The centres and tally of the cheapest of ``starts`` k-means runs on weighted points.
+
+    If that one has an empty cluster or has not settled, a few more are tried.
+    """
     random = np.random.default_rng(seed)
 
     def run() -> tuple[np.ndarray, np.ndarray]:
@@ -108,8 +112,13 @@ def fit_block(
             totals = tally(points, centers, weights)
         return centers, totals
 
-    def rank(result: tuple[np.ndarray, np.ndarray]) -> tuple:
+    def rank(result: tuple[np.ndarray, np.ndarray]) -> tuple[bool, float]:
         totals = result[1]
-        return not row_counts(totals).all(), not is_settled(totals), costs(totals).sum()
-
-    return min((run() for _ in range(starts)), key=rank)
+        return not (row_counts(totals).all() and is_settled(totals)), costs(totals).sum()
+
+    best = min((run() for _ in range(starts)), key=rank)
+    for _ in range(_SPARE_STARTS):
+        falls_short, _ = rank(best)
+        if falls_short:
+            best = min(best, run(), key=rank)
+    return best

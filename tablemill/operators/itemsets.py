@@ -73,8 +73,8 @@ def most_frequent_itemsets(
 
 def list_itemsets(df: DataFrame, items: str, min_support: float = MIN_SUPPORT) -> DataFrame:
     """Frequent itemsets of a list column. A null list is no row, but an empty one is."""
-    lists = df.where(column(items).isNotNull())
-    return mine_bitmaps(lists.select(column(items).cast("array<string>").alias("items")), min_support)
+    lists = df.select(column(items).cast("array<string>").alias("items"))
+    return mine_bitmaps(lists.where("items IS NOT NULL"), min_support)
 
 
 def approx_frequent_itemsets(

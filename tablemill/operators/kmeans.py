@@ -91,7 +91,7 @@ def fit_kmeans(
     Args:
         tolerance: Stop once no centre would move further than this. Without it, stop once moving
             them would gain next to nothing, which takes far fewer passes and ignores the units.
-        subset: Judge completeness on these columns only.
+        subset: The only columns that have to be complete.
     """
     return fit_kmeans_sweep(
         df, cols, [k], seed, max_iter=max_iter, tolerance=tolerance, subset=subset

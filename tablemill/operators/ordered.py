@@ -8,12 +8,13 @@ before it add up to. The sample only shares out the work; it never affects a res
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablemill.frames import join_groups, task_slots
 from tablemill.functions.columns import column, quoted
+from tablemill.functions.text_types import EXACT_TIME_FORMATS
 from tablemill.storage.workspace import materialize
 
 MIN_PIECE_ROWS = 20_000
@@ -21,16 +22,25 @@ MAX_PIECES = 20_000
 _SAMPLES_PER_PIECE = 10
 
 
+@dataclass(frozen=True)
+class _Cuts:
+    """A sorted array literal of ``size`` (key, place) pairs, and the hashes of their keys."""
+
+    positions: Column
+    size: int
+    key_hashes: Sequence[int]
+
+
 @dataclass(frozen=True)
 class OrderedGroups:
     """Groups by ``keys``, whose rows are in a strict order by ``order``.
 
-    ``cuts`` is a sorted array literal of (key, place) pairs, or None if every group is small.
+    Without ``cuts``, every group is small enough for a plain window.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
-    cuts: Column | None = None
+    cuts: _Cuts | None = None
 
     @classmethod
     def of(
@@ -40,23 +50,28 @@ class OrderedGroups:
         order: Sequence[str],
         piece_rows: int = MIN_PIECE_ROWS,
     ) -> "OrderedGroups":
-        """Choose cuts that suit ``df``: at most ``MAX_PIECES``, however large it is."""
+        """Cut the large groups of ``df``, at about ``MAX_PIECES`` places or fewer in all."""
+        uncut = cls(keys, order)
         rows = df.count()
         pieces = min(rows // piece_rows, 4 * task_slots(df.sparkSession), MAX_PIECES)
         if pieces < 2:
-            return cls(keys, order)
-        positions = df.select(cls(keys, order)._position().alias("position"))
-        share = min(1.0, pieces * _SAMPLES_PER_PIECE / rows)
-        sampled = F.sort_array(F.collect_list("position"))
-        thinned = F.filter(sampled, lambda _, i: (i + 1) % _SAMPLES_PER_PIECE == 0)
-        exact_times = {
-            "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-            "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-        }
-        as_json = F.to_json(F.array_distinct(thinned), exact_times)
-        text = positions.sample(share, seed=1).agg(as_json).first()[0]
+            return uncut
+        positions = df.select(uncut._position().alias("position"))
+        sample = positions.sample(min(1.0, pieces * _SAMPLES_PER_PIECE / rows), seed=1)
+        rank = F.row_number().over(Window.partitionBy("position.key").orderBy("position.place"))
+        # Rows at one place are merged before they are scanned, so a repeated one needs no cut.
+        ranked = sample.groupBy("position").count().where("count = 1").withColumn("rank", rank)
+        chosen = ranked.where(F.col("rank") % _SAMPLES_PER_PIECE == 0).agg(
+            F.to_json(F.collect_list("position"), EXACT_TIME_FORMATS),
+            F.count("*"),
+            F.collect_set(F.xxhash64("position.key")),
+        )
+        text, size, key_hashes = chosen.first()
+        if not size:
+            return uncut
         cuts_type = T.ArrayType(positions.schema["position"].dataType)
-        return cls(keys, order, F.sort_array(F.from_json(F.lit(text), cuts_type, exact_times)))
+        literal = F.sort_array(F.from_json(F.lit(text), cuts_type, EXACT_TIME_FORMATS))
+        return cls(keys, order, _Cuts(literal, size, key_hashes))
 
     def scan(
         self,
@@ -77,7 +92,7 @@ class OrderedGroups:
 
         pieces = self._with_piece(df)
         totals = (
-            pieces.where("piece IS NOT NULL")
+            pieces.where(self._is_cut())
             .groupBy(*map(column, keys), "piece")
             .agg(*(F.expr(f"{function}({name}) AS {name}") for name, function in functions.items()))
         )
@@ -101,20 +116,22 @@ class OrderedGroups:
         key, place = (", ".join(map(quoted, names)) for names in (self.keys, self.order))
         return F.expr(f"struct(struct({key}) AS key, struct({place}) AS place)")
 
-    def _with_piece(self, df: DataFrame) -> DataFrame:
-        """Add ``piece``: the number of cuts up to the row, or null if its group is not cut."""
-        position = self._position()
-        strides = F.lit([2**bit for bit in reversed(range((2 * MAX_PIECES).bit_length()))])
-
-        def search(passed: Column, stride: Column) -> Column:
-            is_passed = F.get(self.cuts, passed + stride - 1) <= position
-            return F.when(is_passed, passed + stride).otherwise(passed)
+    def _is_cut(self) -> Column:
+        key = ", ".join(map(quoted, self.keys))
+        return F.expr(f"xxhash64(struct({key})) IN ({', '.join(map(str, self.cuts.key_hashes))})")
 
-        def if_group_is_cut(passed: Column) -> Column:
-            neighbours = (F.get(self.cuts, passed - 1)["key"], F.get(self.cuts, passed)["key"])
-            return F.when(position["key"].isin(*neighbours), passed)
+    def _with_piece(self, df: DataFrame) -> DataFrame:
+        """Add ``piece``: the number of cuts up to the row, or null if its group is not cut.
 
-        return df.withColumn("piece", F.aggregate(strides, F.lit(0), search, if_group_is_cut))
+        The binary search is unrolled into one projection per step, which keeps it in generated
+        code.
+        """
+        piece, position = F.col("piece"), self._position()
+        df = df.withColumn("piece", F.when(self._is_cut(), 0))
+        for bit in reversed(range(self.cuts.size.bit_length())):
+            is_passed = F.get(self.cuts.positions, piece + (2**bit - 1)) <= position
+            df = df.withColumn("piece", piece + F.when(is_passed, 2**bit).otherwise(0))
+        return df
 
 
 def exact_median(
@@ -128,9 +145,8 @@ def exact_median(
     known = df.where(column(value).isNotNull())
     counts = materialize(known.groupBy(*groups, column(value)).agg(F.count("*").alias("copies")))
     ranked = OrderedGroups.of(counts, keys, [value], piece_rows).scan(counts, sums=["copies"])
-    middle = ranked.where(
-        "2 * copies_before <= copies_overall OR copies_before IS NULL"
-    ).where("2 * (coalesce(copies_before, 0) + copies) >= copies_overall")
+    before = "coalesce(copies_before, 0)"
+    middle = ranked.where(f"copies_overall BETWEEN 2 * {before} AND 2 * ({before} + copies)")
     return middle.groupBy(*groups).agg(F.avg(column(value)).alias("median"))
 
 

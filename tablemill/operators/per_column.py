@@ -1,6 +1,7 @@
 """Aggregating many columns in one scan, with one result row per column."""
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,21 +14,41 @@ Measures = Callable[[str, T.DataType], dict[str, str]]
 
 
 def measure_columns(
-    df: DataFrame, names: Sequence[str], measures: Measures, by: Sequence[str] = ()
+    df: DataFrame,
+    names: Sequence[str],
+    measures: Measures,
+    by: Sequence[str] = (),
+    state_size: Callable[[T.DataType], int] = lambda _: 0,
 ) -> DataFrame:
     """One row per group and named column: the ``by`` columns, ``column_name`` and the measures.
 
     All measures are parts of one aggregation, which is turned into rows afterwards. So the input
     is never unpivoted, and each task sends a single row per group into the shuffle.
+
+    Spark stops generating code for an aggregation with too many running values, which makes it
+    several times slower. Given each column's number of them as ``state_size``, the columns are
+    shared between as few aggregations as stay below that limit, each reading only its own.
     """
 
     def row(name: str, value: str, data_type: T.DataType) -> str:
         figures = (f"{sql} AS {alias}" for alias, sql in measures(value, data_type).items())
         return f"struct({text_sql(name)} AS column_name, {', '.join(figures)})"
 
-    rows = [row(name, quoted(name), df.schema[name].dataType) for name in names]
-    typed_stand_in = row("", "CAST(NULL AS STRING)", T.StringType())
-    measured = F.expr(f"array({', '.join(rows) or typed_stand_in})").alias("measured_columns")
-    keys = [column(name) for name in by]
-    result = df.groupBy(*keys).agg(measured).select(*keys, F.inline("measured_columns"))
-    return result if rows else result.limit(0)
+    def aggregate(rows: list[str]) -> DataFrame:
+        keys = [column(name) for name in by]
+        measured = F.expr(f"array({', '.join(rows)}) AS measured_columns")
+        return df.groupBy(*keys).agg(measured).select(*keys, F.inline("measured_columns"))
+
+    if not names:
+        return aggregate([row("", "CAST(NULL AS STRING)", T.StringType())]).limit(0)
+    limit = int(df.sparkSession.conf.get("spark.sql.codegen.maxFields"))
+    parts: list[list[str]] = [[]]
+    used = 0
+    for name in names:
+        data_type = df.schema[name].dataType
+        used += state_size(data_type)
+        if used >= limit and parts[-1] and not df.isStreaming:
+            parts.append([])
+            used = state_size(data_type)
+        parts[-1].append(row(name, quoted(name), data_type))
+    return reduce(DataFrame.union, map(aggregate, parts))

@@ -23,6 +23,13 @@ def null_percentage_sql(value_count: str, row_count: str = "count(*)") -> str:
     return f"try_divide(100D * ({row_count} - {value_count}), {row_count})"
 
 
+def statistics_state_size(data_type: T.DataType) -> int:
+    """The running values behind a column's count, mean, standard deviation and range."""
+    if isinstance(data_type, T.StringType):
+        return 8
+    return 7 if isinstance(data_type, T.NumericType) else 1
+
+
 def stddev_sql(df: DataFrame, names: Sequence[str]) -> Callable[[str, str], str]:
     """A function from a column's SQL, and that of its values as doubles, to their deviation.
 
@@ -76,13 +83,13 @@ def number_statistics(
             "row_count": "count(*)",
             "null_percentage": null_percentage_sql(f"count({number})"),
             "value_count": f"count({number})",
-            "mean": f"avg({number})",
+            "mean": f"try_divide(sum({number}), count({number}))",
             "stddev": stddev(value, number),
             "min_value": f"min({number})",
             "max_value": f"max({number})",
         }
 
-    return measure_columns(df, names, measures, by)
+    return measure_columns(df, names, measures, by, statistics_state_size)
 
 
 def merge_statistics(parts: DataFrame, by: Sequence[str] = ()) -> DataFrame:

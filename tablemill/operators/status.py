@@ -22,7 +22,7 @@ def current_status(log: DataFrame) -> DataFrame:
 
 
 def status_table(spark: SparkSession, path: str) -> KeyedTable:
-    """A stored table that holds each job's latest entry as batches of the log are upserted."""
+    """A stored table of each job's latest entry. Upsert each batch's ``current_status``."""
     return KeyedTable(spark, path, ["job_id"], ENTRY_ORDER)
 
 

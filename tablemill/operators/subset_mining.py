@@ -12,7 +12,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablemill.frames import join_groups
+from tablemill.frames import join_groups, task_slots
 from tablemill.functions.columns import quoted
 from tablemill.functions.shares import reaches_share_sql
 from tablemill.storage.workspace import materialize
@@ -35,25 +35,29 @@ def mine_subsets(
     """
     keys = [quoted(name) for name in by]
     stride = _stride(width)
-    frontier = baskets.selectExpr(
-        *keys,
-        "CAST(array() AS ARRAY<STRING>) AS items",
-        "sort_array(array_distinct(items)) AS rest",
-        "weight",
+    added = [f"added_{i}" for i in range(stride)]
+    items = F.expr(f"concat(prefix, array_compact(array({', '.join(added)})))").alias("items")
+    frontier = materialize(
+        baskets.selectExpr(
+            *keys,
+            "CAST(array() AS ARRAY<STRING>) AS prefix",
+            "sort_array(array_distinct(items)) AS rest",
+            "weight",
+        )
     )
-    if by or stride < width:
-        frontier = materialize(frontier)
     totals = frontier.groupBy(*keys).agg(F.sum("weight").alias("rows_used"))
     found, length = None, 0
     while True:
-        grown = _extend(frontier, keys, width - length, stride)
+        grown = _extend(frontier, keys, width - length, added)
         length += stride
-        counts = grown.groupBy(*keys, "items").agg(F.sum("weight").alias("freq"))
+        counts = grown.groupBy(*keys, "prefix", *added).agg(F.sum("weight").alias("freq"))
         if by:
             counts = join_groups(counts, totals, by)
         else:
             counts = counts.withColumn("rows_used", totals.scalar())
-        frequent = counts.where(reaches_share_sql("freq", "rows_used", min_support))
+        frequent = counts.where(reaches_share_sql("freq", "rows_used", min_support)).select(
+            *keys, items, "freq", "rows_used"
+        )
         found = frequent if found is None else frequent.unionByName(found.drop("place"))
         if top is not None:
             found = _keep_top(found, keys, top)
@@ -61,13 +65,13 @@ def mine_subsets(
             return found
 
         found = materialize(found)
-        survivors = found.where(F.size("items") == length)
+        survivors = found.where(F.size("items") == length).selectExpr(*keys, "items AS prefix")
         if survivors.isEmpty():
             return found
-        extensible = grown.where(f"size(items) = {length} AND size(rest) > 0")
+        longest = grown.where(f"{added[-1]} IS NOT NULL AND size(rest) > 0")
         frontier = materialize(
-            join_groups(extensible, survivors, [*by, "items"], "left_semi")
-            .groupBy(*keys, "items", "rest")
+            join_groups(longest.withColumn("prefix", items), survivors, [*by, "prefix"], "semi")
+            .groupBy(*keys, "prefix", "rest")
             .agg(F.sum("weight").alias("weight"))
         )
 
@@ -84,19 +88,24 @@ def _subsets(width: int, largest: int) -> int:
     return sum(math.comb(width, size) for size in range(1, largest + 1))
 
 
-def _extend(frontier: DataFrame, keys: list[str], width: int, stride: int) -> DataFrame:
-    """Move each choice of up to ``stride`` tokens from ``rest`` to ``items``; later tokens stay."""
+def _extend(frontier: DataFrame, keys: list[str], width: int, added: list[str]) -> DataFrame:
+    """One row per way to fill the first few ``added`` columns from ``rest``; later tokens stay."""
     choices = ", ".join(
         f"array({', '.join(map(str, positions))})"
-        for size in range(1, stride + 1)
+        for size in range(1, len(added) + 1)
         for positions in combinations(range(max(width, 1)), size)
     )
+    if keys:
+        # Ranges keep a group's baskets together, so that their subsets merge before the shuffle,
+        # and still divide a large group.
+        frontier = frontier.repartitionByRange(task_slots(frontier.sparkSession), *keys, "rest")
     return (
         frontier.selectExpr("*", f"explode(array({choices})) AS chosen")
         .where("array_max(chosen) < size(rest)")
         .selectExpr(
             *keys,
-            "concat(items, transform(chosen, position -> rest[position])) AS items",
+            "prefix",
+            *(f"get(rest, get(chosen, {i})) AS {name}" for i, name in enumerate(added)),
             "slice(rest, array_max(chosen) + 2, size(rest)) AS rest",
             "weight",
         )

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tablemill.errors import NoUsableRows
 from tablemill.frames import local_frame
 from tablemill.functions.columns import as_double_sql, column, double_sql, unused_name
+from tablemill.operators.ordered import MIN_PIECE_ROWS
 from tablemill.operators.prepare import check_regression, model_rows
 from tablemill.operators.statistics import quantile_cuts
 from tablemill.operators.tree_splits import best_splits, midpoint_sql, value_order
@@ -111,7 +112,7 @@ def tree_fit(
             F.expr("count(*) AS weight"), F.expr("sum(y) AS total"), F.expr("var_pop(y) AS spread")
         )
     )
-    nodes = _grow(cells, inputs, max_depth, few_values=max_bins is not None)
+    nodes = _grow(cells, inputs, max_depth, is_binned=max_bins is not None)
     nodes = _with_impurities(nodes, cells, inputs)
     if max_bins is None:
         nodes = _with_midpoints(nodes, cells, inputs)
@@ -161,15 +162,15 @@ def _snap_to_quantiles(rows: DataFrame, inputs: list[str], bins: int) -> DataFra
 
 
 def _grow(
-    cells: DataFrame, inputs: dict[str, str], max_depth: int, few_values: bool
+    cells: DataFrame, inputs: dict[str, str], max_depth: int, is_binned: bool
 ) -> dict[int, Node]:
     """The nodes, each threshold still being the largest value that goes left."""
-    row_count, total = cells.selectExpr("sum(weight)", "sum(total)").first()
+    cell_count, row_count, total = cells.selectExpr("count(*)", "sum(weight)", "sum(total)").first()
     if not row_count:
         raise NoUsableRows("There is no complete row to fit.")
     nodes = {ROOT: Node(row_count=row_count, prediction=total / row_count)}
     cells = cells.selectExpr("*", f"array({', '.join(inputs.values())}) AS features")
-    order = value_order(None if few_values else cells)
+    order = value_order(None if is_binned or cell_count <= MIN_PIECE_ROWS else cells)
     names = list(inputs)
     for depth in range(max_depth):
         level = cells.withColumn("node_id", _leaf_id(nodes, inputs)).where(f"node_id >= {2**depth}")

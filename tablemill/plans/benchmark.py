@@ -2,6 +2,8 @@
 
 import time
 from collections.abc import Sequence
+from functools import cache
+from itertools import product
 
 from pyspark.sql import DataFrame
 
@@ -23,23 +25,28 @@ def scaling_benchmark(
 
     A running application cannot resize its cluster, so a node is an equal share of its task slots,
     and the largest count is all of them. A run is held to its share by the number of partitions in
-    its scans and shuffles. Runs go from the most nodes to the fewest, so that whatever warms up on
-    the way favours the one-node baseline, and speedups are never flattered.
+    its scans and shuffles. An untimed run of each job comes first, so that no timed one pays for
+    compiling code or starting workers.
     """
     spark = df.sparkSession
     slots_per_node = max(1, spark.sparkContext.defaultParallelism // max(node_counts))
-    copy = str(shared_root(spark).new_temporary_child("benchmark"))
-    df.repartition(slots_per_node * max(node_counts)).write.parquet(copy, mode="append")
+    all_slots = slots_per_node * max(node_counts)
+    even_files = str(shared_root(spark).new_temporary_child("benchmark"))
+    df.repartition(all_slots).write.parquet(even_files, mode="append")
 
-    runs = []
-    for rank, nodes in reversed(list(enumerate(sorted(node_counts)))):
-        slots = nodes * slots_per_node
+    @cache
+    def table_on(slots: int) -> DataFrame:
         session = spark.newSession()
         session.conf.set("spark.sql.shuffle.partitions", slots)
-        session.conf.set("spark.sql.files.maxPartitionNum", slots)
-        table = session.read.schema(df.schema).parquet(copy).coalesce(slots)
-        for run_id, job in enumerate(jobs, start=rank * len(jobs) + 1):
-            started = time.perf_counter()
-            rows_used = job.run(table).rows_used
-            runs.append((run_id, job.name, nodes, slots, rows_used, time.perf_counter() - started))
+        return session.read.schema(df.schema).parquet(even_files).coalesce(slots)
+
+    for job in jobs:
+        job.run(table_on(all_slots))
+    runs = []
+    for run_id, (nodes, job) in enumerate(product(sorted(node_counts), jobs)):
+        slots = nodes * slots_per_node
+        table = table_on(slots)
+        started = time.perf_counter()
+        rows_used = job.run(table).rows_used
+        runs.append((run_id, job.name, nodes, slots, rows_used, time.perf_counter() - started))
     return scaling_metrics(local_frame(spark, runs, RUN_SCHEMA)).drop("run_id", "baseline_run_id")

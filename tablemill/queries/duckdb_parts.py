@@ -74,7 +74,8 @@ def itemset_counts(source: str, columns: Sequence[str], group: str = "0") -> str
 def frequent_sets(baskets: str, one_in: int) -> str:
     """The itemsets that one in so many rows of ``basket`` lists hold, grown token by token."""
     return f"""(
-        WITH RECURSIVE baskets AS MATERIALIZED (SELECT row_number() OVER () AS id, * FROM {baskets}),
+        WITH RECURSIVE
+        baskets AS MATERIALIZED (SELECT row_number() OVER () AS id, * FROM {baskets}),
         total AS (SELECT count(*) AS rows_used FROM baskets),
         holders AS (SELECT DISTINCT id, unnest(basket) AS token FROM baskets),
         grown AS (
@@ -91,8 +92,9 @@ def frequent_sets(baskets: str, one_in: int) -> str:
 def runs_with_baseline(by: str) -> str:
     """The run timings, each with the ``baseline`` of its group as a struct of id and duration."""
     return f"""(
-        SELECT *, last_value(if(nodes = 1, {{'id': run_id, 'sec': duration_sec}}, NULL) IGNORE NULLS)
-                  OVER (PARTITION BY {by} ORDER BY finished_at, run_id) AS baseline
+        SELECT *,
+               last_value(if(nodes = 1, {{'id': run_id, 'sec': duration_sec}}, NULL) IGNORE NULLS)
+               OVER (PARTITION BY {by} ORDER BY finished_at, run_id) AS baseline
         FROM run_timings
     )"""
 

@@ -13,7 +13,7 @@ def job_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     log = read_table(spark, data_dir, "status_log")
     table = status.status_table(spark, new_folder(spark, "job_status"))
     for month, entries in monthly_loads(log, "logged_on"):
-        table.upsert(month, entries)
+        table.upsert(month, status.current_status(entries))
     table.compact()
     stored = table.read()
     current = log if stored is None else stored

@@ -94,6 +94,10 @@ def resumed_analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return second_start.report()
 
 
+@empty_without_rows(
+    """job string, nodes int, task_slots int, rows_used bigint, duration_sec double,
+    speedup double, efficiency double"""
+)
 def scaling_benchmark_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time the five jobs on the deliveries with 1, 2, 4 and 8 eighths of the cluster."""
     deliveries = read_table(spark, data_dir, "deliveries")

@@ -78,14 +78,16 @@ def rule_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RULE_PREDICTIONS_SQL = f"""
 WITH sets AS (
-    FROM {duck.itemset_counts(duck.COMPLETE_ANSWERS, HOUSEHOLD_TRAITS)} WHERE 10 * freq >= rows_used),
+    FROM {duck.itemset_counts(duck.COMPLETE_ANSWERS, HOUSEHOLD_TRAITS)}
+    WHERE 10 * freq >= rows_used),
 rules AS (
     SELECT a.items AS antecedent, consequent, r.freq / a.freq AS confidence
     FROM (SELECT *, unnest(items) AS consequent FROM sets) r
     JOIN sets a ON a.items = list_filter(r.items, lambda token: token != consequent)
     WHERE 2 * r.freq >= a.freq),
 cells AS (
-    SELECT response_id, items, unnest({list(HOUSEHOLD_TRAITS)}) AS column_name, unnest(items) AS token
+    SELECT response_id, items, unnest({list(HOUSEHOLD_TRAITS)}) AS column_name,
+           unnest(items) AS token
     FROM (SELECT response_id, {duck.tokens(HOUSEHOLD_TRAITS)} AS items FROM survey_answers))
 SELECT response_id, column_name, consequent[len(column_name) + 2:] AS suggestion, confidence
 FROM (FROM cells WHERE token IS NULL)

@@ -106,7 +106,8 @@ def tree_depth_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The shallower trees are the upper levels of the deepest, so only that one is fitted.
     """
-    forms = _keyed_rows(spark, data_dir, "survey_answers", "response_id", [*ANSWERS, "satisfaction"])
+    used = [*ANSWERS, "satisfaction"]
+    forms = _keyed_rows(spark, data_dir, "survey_answers", "response_id", used)
     held_out = is_held_out("response_id")
     depths = range(2, 6)
     try:

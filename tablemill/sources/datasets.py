@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tablemill.errors import UnsupportedFormat
 from tablemill.sources.delimited import read_csv, read_tsv
 from tablemill.sources.json_files import read_json
-from tablemill.sources.pdf import read_pdf_pages
+from tablemill.sources.pdf import PageExtractor, any_page_texts, read_pdf_pages
 from tablemill.sources.sinks import write_csv, write_json_arrays
 
 
-def _read_pdf_content(spark: SparkSession, path: str, **options) -> DataFrame:
-    return read_pdf_pages(spark, path, **options).select("pdf_content")
+def _read_pdf_content(
+    spark: SparkSession, path: str, extract: PageExtractor = any_page_texts
+) -> DataFrame:
+    return read_pdf_pages(spark, path, extract).select("pdf_content")
 
 
 def _read_parquet(spark: SparkSession, path: str, **options) -> DataFrame:

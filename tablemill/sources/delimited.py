@@ -1,6 +1,8 @@
 """Comma- and tab-separated files with a header line."""
 
-from pyspark.errors import AnalysisException
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -63,19 +65,20 @@ def stream_csv(
 
 def infer_csv_schema(spark: SparkSession, path: str, **options) -> T.StructType:
     """Names from the header and types from all values. Empty if no file has a header."""
-    try:
-        text = spark.read.options(**DIALECT | options).csv(path)
-    except AnalysisException as error:
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-            raise
-        return T.StructType()
-    names = text.columns
-    if not names:
+    lines = spark.read.text(path).where(F.col("value").rlike(r"[^\x00-\x20]"))
+    first_line = lines.select("_metadata.file_path").first()
+    if first_line is None:
         return T.StructType()
-    cells = text.select(F.posexplode(F.array("*")).alias("position", "value"))
+    options = DIALECT | options
+    # Given the whole folder, Spark would list each of its files again just to read one header.
+    one_file = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(first_line.file_path))
+    header = spark.read.options(**options).csv(one_file).schema
+    fields = _text_schema(header)
+    text = spark.read.schema(fields).options(**options).csv(path)
+    cells = text.select(F.posexplode(F.array(fields.names)).alias("position", "value"))
     types = dict(cells.groupBy("position").agg(inferred_type("value")).collect())
-    fields = (f"{quoted(name)} {types.get(i, 'string')}" for i, name in enumerate(names))
-    return as_struct(", ".join(fields))
+    typed = (f"{quoted(name)} {types.get(i, 'string')}" for i, name in enumerate(header.names))
+    return as_struct(", ".join(typed))
 
 
 def read_checked_csv(spark: SparkSession, path: str, schema: Schema, sep: str = ",") -> DataFrame:

@@ -1,10 +1,11 @@
 """JSON files that each hold one array of objects, or one object."""
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablemill.frames import task_slots
+from tablemill.functions.columns import let
 from tablemill.functions.delimited import decode_text
 from tablemill.sources.schemas import Schema, as_struct, pin_types
 from tablemill.sources.whole_files import read_whole_files
@@ -35,24 +36,18 @@ def read_json(
     """
     if schema is None:
         schema = pin_types(infer_json_schema(spark, path, multiline), expected)
-    if multiline:
-        documents = read_whole_files(spark, path)
-    else:
-        documents = spark.read.text(path).selectExpr("_metadata.file_path path", "value file_text")
-    records = _records(F.col("file_text"), as_struct(schema))
+    records = F.explode(_records(F.col("file_text"), as_struct(schema))).alias("record")
     source = [F.col("path").alias(path_column)] if path_column else []
-    return documents.select("path", F.explode(records).alias("record")).select(*source, "record.*")
+    return _documents(spark, path, multiline).select("path", records).select(*source, "record.*")
 
 
 def infer_json_schema(spark: SparkSession, path: str, multiline: bool = True) -> T.StructType:
     """The union of the keys of all readable documents, sorted by name."""
-    reader = spark.read.options(**_STRICT, multiLine=multiline, mode="DROPMALFORMED")
-    try:
-        return reader.json(path).schema
-    except AnalysisException as error:
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-            raise
-        return T.StructType()
+    # Given a path, Spark's multi-line inference can put every file into one task. Given texts, it
+    # keeps their partitioning.
+    texts = _documents(spark, path, multiline).select(decode_text(F.col("file_text")))
+    reader = spark.read.options(**_STRICT, mode="DROPMALFORMED")
+    return reader.json(texts.coalesce(task_slots(spark)).rdd.keys()).schema
 
 
 def unreadable_json(files: DataFrame) -> DataFrame:
@@ -65,9 +60,13 @@ def unreadable_json(files: DataFrame) -> DataFrame:
     return unreadable.withColumn("error", error).drop("file_text")
 
 
+def _documents(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
+    if multiline:
+        return read_whole_files(spark, path)
+    return spark.read.text(path).selectExpr("_metadata.file_path AS path", "value AS file_text")
+
+
 def _records(text: Column, schema: T.StructType) -> Column:
     """The objects of a document, or null if it is unreadable."""
     parsed = F.from_json(decode_text(text), T.ArrayType(schema), _STRICT)
-    # The one-element array lets the parsed value be both tested and returned in a single parse.
-    only_objects = F.filter(F.array(parsed), lambda records: F.forall(records, F.isnotnull))
-    return F.get(only_objects, 0)
+    return let(parsed, lambda records: F.when(F.forall(records, F.isnotnull), records))

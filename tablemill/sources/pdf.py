@@ -11,16 +11,26 @@ from pyspark.sql import functions as F
 
 PageExtractor = Callable[[bytes], list[str]]
 
-_STREAM_PARTS = re.compile(
-    rb"(?P<start>\bstream\r?\n)|\((?P<text>(?:[^\\()]++|\\.)*+)\)\s*+Tj", re.DOTALL
+_PLAIN_PARTS = re.compile(
+    rb"""
+      \( (?P<text> (?: [^\\()]++ | \\. )*+ ) \) \s*+ Tj
+    | (?P<page> \b stream \r? \n )
+    | (?P<not_plain> / (?: Filter | Encrypt | ToUnicode ) \b | \] \s*+ TJ | > \s*+ Tj )
+    """,
+    re.DOTALL | re.VERBOSE,
 )
 
 
 def plain_page_texts(document: bytes) -> list[str]:
-    """Extractor for uncompressed documents with one stream of Latin-1 text lines per page."""
+    """Extractor for uncompressed documents with one stream of Latin-1 text lines per page.
+
+    Raises ``ValueError`` for one that is compressed, encrypted or typeset in another way.
+    """
     pages: list[list[bytes]] = []
-    for part in _STREAM_PARTS.finditer(document):
-        if part["start"]:
+    for part in _PLAIN_PARTS.finditer(document):
+        if part["not_plain"]:
+            raise ValueError("only plain PDF files can be read without pypdf")
+        if part["page"]:
             pages.append([])
         elif pages:
             pages[-1].append(re.sub(rb"\\([\\()])", rb"\1", part["text"]))
@@ -34,6 +44,12 @@ def pypdf_page_texts(document: bytes) -> list[str]:
     return [page.extract_text() or "" for page in PdfReader(io.BytesIO(document)).pages]
 
 
+def any_page_texts(document: bytes) -> list[str]:
+    """Extractor that uses ``pypdf`` where it is installed, and otherwise reads plain documents."""
+    has_pypdf = importlib.util.find_spec("pypdf") is not None
+    return pypdf_page_texts(document) if has_pypdf else plain_page_texts(document)
+
+
 def require_extractor(extract: PageExtractor | None) -> PageExtractor:
     """The caller's extractor, or else ``pypdf``; fails before any task starts if there is none."""
     if extract is not None:

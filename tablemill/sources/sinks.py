@@ -8,23 +8,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablemill.functions.columns import column
+from tablemill.functions.text_types import EXACT_TIME_FORMATS
 from tablemill.sources.delimited import DIALECT
 from tablemill.sources.schemas import Schema
 
 JSON_ARRAY_BYTES = 16 * 2**20
 
-# Spark's default formats stop at milliseconds.
-_TIME_FORMATS = {
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-}
 _CSV_OPTIONS = {
     **DIALECT,
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_JSON_OPTIONS = {**_TIME_FORMATS, "ignoreNullFields": "false"}
+_JSON_OPTIONS = {**EXACT_TIME_FORMATS, "ignoreNullFields": "false"}
 _NESTED_TYPES = (T.ArrayType, T.MapType, T.StructType)
 
 
@@ -35,7 +31,7 @@ def write_csv(df: DataFrame, path: str, mode: str = "error", sep: str = ",") ->
     """
     nested = [field.name for field in df.schema if isinstance(field.dataType, _NESTED_TYPES)]
     flat = df.withColumns({name: F.to_json(column(name), _JSON_OPTIONS) for name in nested})
-    writer = flat.write.options(**_CSV_OPTIONS, **_TIME_FORMATS, sep=sep, emptyValue="")
+    writer = flat.write.options(**_CSV_OPTIONS, **EXACT_TIME_FORMATS, sep=sep, emptyValue="")
     writer.csv(path, mode=mode)
 
 

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablemill.storage.paths import SharedPath
 
-# However much one task produces, its output can be read back by many.
-ROWS_PER_FILE = 500_000
+# With small row groups, whatever one task writes can be read back by many.
+ROW_GROUP_BYTES = 8 * 2**20
 
 
 def shared_root(spark: SparkSession) -> SharedPath:
@@ -37,7 +37,7 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = str(shared_root(spark).new_temporary_child("intermediate"))
-    df.write.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(path, mode="append")
+    df.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path, mode="append")
     return spark.read.schema(df.schema).parquet(path)
 
 

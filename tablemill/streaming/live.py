@@ -39,14 +39,20 @@ class LiveResult:
 def for_each_batch(
     stream: DataFrame, root: str, mode: str, handle: Callable[[int, DataFrame], None]
 ) -> DataStreamWriter:
-    """A writer that calls ``handle`` with each micro-batch's id and rows, computed only once."""
+    """A writer that calls ``handle`` with each micro-batch's id and rows."""
 
-    def handle_once(rows: DataFrame, batch_id: int) -> None:
+    def on_batch(rows: DataFrame, batch_id: int) -> None:
+        if mode == "append":
+            handle(batch_id, rows)
+            return
+        # An aggregate's state advances when the batch is computed. That has to happen once, whether
+        # ``handle`` reads the rows many times or, for a batch it has stored already, not at all.
         with cached(rows):
+            rows.write.format("noop").mode("append").save()
             handle(batch_id, rows)
 
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{root}/checkpoint")
-    return writer.foreachBatch(handle_once)
+    return writer.foreachBatch(on_batch)
 
 
 def live_snapshot(

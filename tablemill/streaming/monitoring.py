@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tablemill.frames import join_groups
 from tablemill.functions.columns import column
 from tablemill.operators.scaling import RUN_ORDER, scaling_metrics
-from tablemill.operators.status import ENTRY_ORDER, status_counts, status_table
+from tablemill.operators.status import ENTRY_ORDER, current_status, status_counts, status_table
 from tablemill.storage.batch_tables import BatchTable, KeyedTable
 from tablemill.storage.workspace import cached
 from tablemill.streaming.live import LiveResult, for_each_batch
@@ -25,7 +25,7 @@ def live_status_counts(entries: DataFrame, root: str) -> LiveResult:
     counts = BatchTable(spark, f"{root}/table")
 
     def update(batch_id: int, rows: DataFrame) -> None:
-        jobs.upsert(batch_id, rows)
+        jobs.upsert(batch_id, current_status(rows))
         counts.replace(batch_id, status_counts(jobs.read()))
 
     needed = entries.select("job_id", "status", *ENTRY_ORDER)

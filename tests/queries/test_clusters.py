@@ -53,7 +53,8 @@ def test_kmeans_assign_rows(data, forms):
     assert set(labels) == {0, 1, 2, 3}
     means = np.array([points[labels == label].mean(axis=0) for label in range(4)])
     within = ((points - means[labels]) ** 2).sum()
-    assert sum(row["squared_distance"] for row in result.values()) == pytest.approx(within, rel=0.01)
+    reported = sum(row["squared_distance"] for row in result.values())
+    assert reported == pytest.approx(within, rel=0.01)
     assert nearest(points, means)[1].sum() >= 0.99 * within
 
 

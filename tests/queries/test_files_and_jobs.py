@@ -75,18 +75,19 @@ def test_csv_schema_quarantine(data):
     def counts(file: dict) -> tuple:
         records = plain_files.record_fields(file["file_text"])[1:]
         whole = [fields for fields in records if len(fields) == len(types)]
-        bad = sum(plain_files.typed(fields, types).count(None) > fields.count("") for fields in whole)
+        bad = sum(plain_files.typed(texts, types).count(None) > texts.count("") for texts in whole)
         return file["file_id"], len(records), len(whole) - bad, len(records) - len(whole), bad
 
-    assert_same_rows(data.run(files.csv_schema_quarantine), map(counts, data.records("ticket_files")))
+    expected = map(counts, data.records("ticket_files"))
+    assert_same_rows(data.run(files.csv_schema_quarantine), expected)
 
 
 def test_stream_file_ingest(data, listings):
     def report(file: dict) -> tuple:
         rows = [row for row in listings if row["file_id"] == file["file_id"]]
-        days = [row["listed_on"] for row in rows if row["listed_on"]]
+        days = [row["listed_on"] for row in rows if row["listed_on"]] or [None]
         complete = sum(not any(map(is_missing, row.values())) for row in rows)
-        return file["file_id"], len(rows), complete, min(days, default=None), max(days, default=None)
+        return file["file_id"], len(rows), complete, min(days), max(days)
 
     expected = map(report, data.records("listing_files"))
     assert_same_rows(data.run(streams.stream_file_ingest), expected)

@@ -140,5 +140,6 @@ def test_model_comparison(data):
     expected = []
     for model, predicted in predictions.items():
         error, mae = rmse(y[test], predicted), np.abs(y[test] - predicted).mean()
-        expected.append((model, (~test).sum(), test.sum(), error, mae, 1 - error**2 / y[test].var()))
+        r2 = 1 - error**2 / y[test].var()
+        expected.append((model, (~test).sum(), test.sum(), error, mae, r2))
     assert_same_rows(data.run(regressions.model_comparison), expected)

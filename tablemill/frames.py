@@ -43,10 +43,10 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return df.groupBy(*map(column, keys)).agg(row.alias(latest)).selectExpr(*picked)
 
 
-def spread(df: DataFrame, key: str) -> DataFrame:
-    """Share a scan out by a unique ``key`` if it has too few parts to keep the cores busy."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores, column(key)) if df.rdd.getNumPartitions() < cores else df
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal a scan's rows out before costly work, only if it has too few parts for the cores."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
 
 
 def task_slots(spark: SparkSession) -> int:

@@ -52,7 +52,7 @@ class Blocks:
 
     def sum(self, measure: Callable[[np.ndarray], np.ndarray], length: int) -> np.ndarray:
         """The sum, over all blocks, of a vector of ``length`` numbers."""
-        few_tasks = self.packed.coalesce(4 * task_slots(self.packed.sparkSession))
+        few_tasks = self.packed.coalesce(2 * task_slots(self.packed.sparkSession))
         return sum_over_batches(few_tasks, lambda batch: sum(map(measure, _unpack(batch))), length)
 
     def pick(self, choose: Callable[[np.ndarray], np.ndarray]) -> DataFrame:

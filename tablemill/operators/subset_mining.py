@@ -12,7 +12,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablemill.frames import join_groups, task_slots
+from tablemill.frames import join_groups
 from tablemill.functions.columns import quoted
 from tablemill.functions.shares import reaches_share_sql
 from tablemill.storage.workspace import materialize
@@ -98,7 +98,9 @@ def _extend(frontier: DataFrame, keys: list[str], width: int, added: list[str])
     if keys:
         # Ranges keep a group's baskets together, so that their subsets merge before the shuffle,
         # and still divide a large group.
-        frontier = frontier.repartitionByRange(task_slots(frontier.sparkSession), *keys, "rest")
+        cores = frontier.sparkSession.sparkContext.defaultParallelism
+        ranges = max(cores, frontier.rdd.getNumPartitions())
+        frontier = frontier.repartitionByRange(ranges, *keys, "rest")
     return (
         frontier.selectExpr("*", f"explode(array({choices})) AS chosen")
         .where("array_max(chosen) < size(rest)")

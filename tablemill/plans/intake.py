@@ -22,7 +22,7 @@ def take_in(uploads: DataFrame, root: str) -> DataFrame:
     """
     statuses = BatchTable(uploads.sparkSession, f"{root}/status")
     recorded = statuses.read()
-    pending = spread(uploads, "job_id")
+    pending = spread(uploads)
     if recorded is not None:
         pending = pending.join(recorded, "job_id", "left_anti")
         if pending.isEmpty():

@@ -35,7 +35,8 @@ def read_json(
         path_column: If given, a column of this name says which file each row came from.
     """
     if schema is None:
-        schema = pin_types(infer_json_schema(spark, path, multiline), expected)
+        pinned = pin_types(infer_json_schema(spark, path, multiline), expected)
+        schema = T.StructType(sorted(pinned, key=lambda field: field.name))
     records = F.explode(_records(F.col("file_text"), as_struct(schema))).alias("record")
     source = [F.col("path").alias(path_column)] if path_column else []
     return _documents(spark, path, multiline).select("path", records).select(*source, "record.*")

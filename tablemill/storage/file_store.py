@@ -1,5 +1,6 @@
 """Writing the rows of a table as separate files, from the executors."""
 
+import re
 import uuid
 from collections.abc import Iterator
 
@@ -20,7 +21,7 @@ def store_files(files: DataFrame, folder: str, name: Column, content: Column) ->
     """
     target = SharedPath(files.sparkSession, folder)
     target.make_folder()
-    uri = target.uri()
+    uri = re.sub(r"^s3[an]:", "s3:", target.uri())
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = arrow_fs.FileSystem.from_uri(uri)

@@ -8,7 +8,7 @@ are no watermarks: late rows always count.
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tablemill.storage.batch_tables import BatchTable
@@ -17,24 +17,40 @@ from tablemill.storage.workspace import cached
 
 @dataclass(frozen=True)
 class LiveResult:
-    """``read`` gives the result as stored right now, or None if no batch has come yet."""
+    """A stream's writer, and a way to ``read`` what it has stored: None before the first batch.
 
+    Spark opens one state store per shuffle partition for every micro-batch. ``state_partitions``
+    spares a small state the thousands that suit a large cluster's shuffles.
+    """
+
+    spark: SparkSession
     writer: DataStreamWriter
     read: Callable[[], DataFrame | None]
+    state_partitions: int | None = None
 
     def start(self, every: str = "1 minute") -> StreamingQuery:
         """Keep the result current until the returned query is stopped."""
-        return self.writer.trigger(processingTime=every).start()
+        return self._start(processingTime=every)
 
     def catch_up(self) -> DataFrame | None:
         """Take in all that has arrived since the last run, then stop and return the result."""
-        query = self.writer.trigger(availableNow=True).start()
+        query = self._start(availableNow=True)
         try:
             query.awaitTermination()
         finally:
             query.stop()
         return self.read()
 
+    def _start(self, **trigger) -> StreamingQuery:
+        # A query copies the session's settings as it starts.
+        setting = "spark.sql.shuffle.partitions"
+        usual = self.spark.conf.get(setting)
+        self.spark.conf.set(setting, self.state_partitions or usual)
+        try:
+            return self.writer.trigger(**trigger).start()
+        finally:
+            self.spark.conf.set(setting, usual)
+
 
 def for_each_batch(
     stream: DataFrame, root: str, mode: str, handle: Callable[[int, DataFrame], None]
@@ -56,7 +72,10 @@ def for_each_batch(
 
 
 def live_snapshot(
-    aggregate: DataFrame, root: str, finish: Callable[[DataFrame], DataFrame] = lambda df: df
+    aggregate: DataFrame,
+    root: str,
+    finish: Callable[[DataFrame], DataFrame] = lambda state: state,
+    state_partitions: int = 1,
 ) -> LiveResult:
     """After every micro-batch, store what ``finish`` makes of a streaming aggregate's state."""
     table = BatchTable(aggregate.sparkSession, f"{root}/table")
@@ -64,13 +83,14 @@ def live_snapshot(
     def store(batch_id: int, state: DataFrame) -> None:
         table.replace(batch_id, finish(state))
 
-    return LiveResult(for_each_batch(aggregate, root, "complete", store), table.read)
+    writer = for_each_batch(aggregate, root, "complete", store)
+    return LiveResult(aggregate.sparkSession, writer, table.read, state_partitions)
 
 
 def live_rows(stream: DataFrame, root: str) -> LiveResult:
     """Append every row of a stream to a Parquet table, exactly once."""
-    path = f"{root}/table"
+    spark, path = stream.sparkSession, f"{root}/table"
     writer = stream.writeStream.format("parquet").options(
         path=path, checkpointLocation=f"{root}/checkpoint"
     )
-    return LiveResult(writer, lambda: stream.sparkSession.read.schema(stream.schema).parquet(path))
+    return LiveResult(spark, writer, lambda: spark.read.schema(stream.schema).parquet(path))

@@ -1,6 +1,7 @@
 """Models that learn from a stream, or score one. None of them reads a row a second time."""
 
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -42,16 +43,22 @@ def live_linear_regression(
 
 
 def live_itemsets(
-    stream: DataFrame, cols: Sequence[str], root: str, min_support: float = MIN_SUPPORT
+    stream: DataFrame,
+    cols: Sequence[str],
+    root: str,
+    min_support: float = MIN_SUPPORT,
+    state_partitions: int = 4,
 ) -> LiveResult:
     """The exact frequent itemsets of all complete rows so far.
 
     The state counts every distinct combination of values, frequent or not, so an itemset that
-    becomes frequent late still has its full count.
+    becomes frequent late still has its full count. Columns with many values need more
+    ``state_partitions``.
     """
     check_columns(stream, cols, numeric=False)
     baskets = count_baskets(drop_incomplete(stream), cols)
-    return live_snapshot(baskets, root, lambda state: mine_subsets(state, len(cols), min_support))
+    mine = partial(mine_subsets, width=len(cols), min_support=min_support)
+    return live_snapshot(baskets, root, mine, state_partitions)
 
 
 def live_kmeans(
@@ -85,7 +92,7 @@ def live_kmeans(
         return None if stored is None else stored.select(F.inline("clusters"))
 
     points = model_rows(stream, cols).select(*map(column, cols))
-    return LiveResult(for_each_batch(points, root, "append", update), read)
+    return LiveResult(spark, for_each_batch(points, root, "append", update), read)
 
 
 def live_tree_scores(

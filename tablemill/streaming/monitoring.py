@@ -29,7 +29,7 @@ def live_status_counts(entries: DataFrame, root: str) -> LiveResult:
         counts.replace(batch_id, status_counts(jobs.read()))
 
     needed = entries.select("job_id", "status", *ENTRY_ORDER)
-    return LiveResult(for_each_batch(needed, root, "append", update), counts.read)
+    return LiveResult(spark, for_each_batch(needed, root, "append", update), counts.read)
 
 
 def live_scaling_metrics(runs: DataFrame, by: Sequence[str], root: str) -> LiveResult:
@@ -58,4 +58,4 @@ def live_scaling_metrics(runs: DataFrame, by: Sequence[str], root: str) -> LiveR
         stored = table.read()
         return None if stored is None else stored.drop("revision")
 
-    return LiveResult(for_each_batch(runs, root, "append", update), read)
+    return LiveResult(runs.sparkSession, for_each_batch(runs, root, "append", update), read)

@@ -50,4 +50,4 @@ def live_daily_nulls(stream: DataFrame, time_column: str, day: str, root: str) -
     # A day's row count only grows, so it tells which version of its figures is the latest.
     table = KeyedTable(stream.sparkSession, f"{root}/table", [day, "column_name"], ["row_count"])
     writer = for_each_batch(null_percentage(dated, by=[day]), root, "update", table.upsert)
-    return LiveResult(writer, table.read)
+    return LiveResult(stream.sparkSession, writer, table.read, state_partitions=1)

@@ -44,7 +44,7 @@ def measure_columns(
     limit = int(df.sparkSession.conf.get("spark.sql.codegen.maxFields"))
     parts: list[list[str]] = [[]]
     used = 0
-    for name in names:
+    for name in sorted(names, key=lambda name: state_size(df.schema[name].dataType)):
         data_type = df.schema[name].dataType
         used += state_size(data_type)
         if used >= limit and parts[-1] and not df.isStreaming:

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,7 +62,32 @@ def best_splits(cells: DataFrame, order: OrderedGroups) -> DataFrame:
     return useful.where("gain > 0").groupBy(*nodes).agg(best).select(*nodes, "best.*").drop("rank")
 
 
-def midpoint_sql(below: str, above: str) -> str:
+def best_split_in_block(features: np.ndarray, targets: np.ndarray) -> tuple[int, float] | None:
+    """The feature and threshold that ``best_splits`` picks, for a node whose rows a task holds."""
+    rows = len(targets)
+    if rows < 2:
+        return None
+    values = np.sort(features.T)
+    totals = np.cumsum(targets[np.argsort(features.T)], axis=1)
+    left_rows = np.arange(1, rows)
+    left = totals[:, :-1] / left_rows
+    right = (totals[:, -1:] - totals[:, :-1]) / (rows - left_rows)
+    is_boundary = values[:, :-1] < values[:, 1:]
+    is_useful = is_boundary & (abs(left - right) > _SAME_MEAN * (abs(left) + abs(right)))
+    if not is_useful.any():
+        return None
+    gains = np.where(is_useful, (left - right) ** 2 * left_rows * (rows - left_rows), -1.0)
+    feature, place = divmod(int(np.argmax(gains >= gains.max() * (1 - _SAME_GAIN))), rows - 1)
+    return feature, midpoint(*values[feature, place : place + 2])
+
+
+def midpoint(below: float, above: float) -> float:
     """A threshold midway between two values, which never reaches the upper one."""
+    middle = below / 2 + above / 2
+    return middle if middle < above else below
+
+
+def midpoint_sql(below: str, above: str) -> str:
+    """``midpoint`` as an expression."""
     middle = f"{below} / 2 + {above} / 2"
     return f"IF({middle} < {above}, {middle}, {below})"

@@ -19,7 +19,7 @@ from tablemill.functions.columns import as_double_sql, column, double_sql, unuse
 from tablemill.operators.ordered import MIN_PIECE_ROWS
 from tablemill.operators.prepare import check_regression, model_rows
 from tablemill.operators.statistics import quantile_cuts
-from tablemill.operators.tree_splits import best_splits, midpoint_sql, value_order
+from tablemill.operators.tree_splits import best_splits, midpoint, value_order
 from tablemill.storage.paths import SharedPath
 from tablemill.storage.workspace import materialize
 
@@ -113,9 +113,14 @@ def tree_fit(
         )
     )
     nodes = _grow(cells, inputs, max_depth, is_binned=max_bins is not None)
-    nodes = _with_impurities(nodes, cells, inputs)
-    if max_bins is None:
-        nodes = _with_midpoints(nodes, cells, inputs)
+    variances, next_values = _measure_leaves(nodes, cells, inputs)
+    for node_id, node in sorted(nodes.items(), reverse=True):
+        if node.feature is None:
+            nodes[node_id] = replace(node, impurity=variances[node_id])
+            continue
+        above = next_values[node_id] if max_bins is None else node.threshold
+        impurity = _pooled_variance(node, nodes[2 * node_id], nodes[2 * node_id + 1])
+        nodes[node_id] = replace(node, threshold=midpoint(node.threshold, above), impurity=impurity)
     return Tree(tuple(features), nodes)
 
 
@@ -186,41 +191,36 @@ def _grow(
     return nodes
 
 
-def _with_impurities(
-    nodes: dict[int, Node], cells: DataFrame, inputs: dict[str, str]
-) -> dict[int, Node]:
-    """Measure the variance in each leaf, and pool it upwards."""
-    means = {node_id: double_sql(node.prediction) for node_id, node in nodes.items()}
-    deviation = f"total / weight - {_walk_sql(nodes, inputs, means)}"
-    variance = F.expr(f"sum(weight * (spread + pow({deviation}, 2))) / sum(weight)")
-    variances = dict(cells.groupBy(_leaf_id(nodes, inputs)).agg(variance).collect())
-    for node_id, node in sorted(nodes.items(), reverse=True):
-        if node.feature is not None:
-            variances[node_id] = sum(
-                (variances[child] + (nodes[child].prediction - node.prediction) ** 2)
-                * (nodes[child].row_count / node.row_count)
-                for child in (2 * node_id, 2 * node_id + 1)
-            )
-    return {node_id: replace(node, impurity=variances[node_id]) for node_id, node in nodes.items()}
+def _measure_leaves(
+    nodes: Mapping[int, Node], cells: DataFrame, inputs: Mapping[str, str]
+) -> tuple[dict[int, float], dict[int, float]]:
+    """The variance in each leaf and, for each split, its feature's next value among all rows."""
 
+    def next_value(node: Node) -> str:
+        value = inputs[node.feature]
+        return f"min(IF({value} > {double_sql(node.threshold)}, {value}, {double_sql(math.inf)}))"
 
-def _with_midpoints(
-    nodes: dict[int, Node], cells: DataFrame, inputs: dict[str, str]
-) -> dict[int, Node]:
-    """Move each threshold halfway to its feature's next value among all training rows."""
+    inner = {node_id: node for node_id, node in nodes.items() if node.feature is not None}
+    means = {node_id: double_sql(node.prediction) for node_id, node in nodes.items()}
+    deviation = f"total / weight - {_walk_sql(nodes, inputs, means)}"
+    leaves = (
+        cells.groupBy(_leaf_id(nodes, inputs).alias("node_id"))
+        .agg(
+            F.expr(f"sum(weight * (spread + pow({deviation}, 2))) / sum(weight) AS variance"),
+            F.expr(f"array({', '.join(map(next_value, inner.values()))}) AS next_values"),
+        )
+        .collect()
+    )
+    next_values = map(min, zip(*(leaf.next_values for leaf in leaves)))
+    return {leaf.node_id: leaf.variance for leaf in leaves}, dict(zip(inner, next_values))
 
-    def midpoint(node: Node) -> str:
-        value, below = inputs[node.feature], double_sql(node.threshold)
-        return midpoint_sql(below, f"min(IF({value} > {below}, {value}, NULL))")
 
-    inner = {node_id: node for node_id, node in nodes.items() if node.feature is not None}
-    if not inner:
-        return nodes
-    thresholds = cells.selectExpr(*map(midpoint, inner.values())).first()
-    return nodes | {
-        node_id: replace(node, threshold=threshold)
-        for (node_id, node), threshold in zip(inner.items(), thresholds)
-    }
+def _pooled_variance(parent: Node, *children: Node) -> float:
+    squared_errors = (
+        child.row_count * (child.impurity + (child.prediction - parent.prediction) ** 2)
+        for child in children
+    )
+    return sum(squared_errors) / parent.row_count
 
 
 def _leaf_id(nodes: Mapping[int, Node], inputs: Mapping[str, str]) -> Column:

@@ -63,11 +63,12 @@ class StatisticsJob:
             raise NoUsableRows("The data set has no columns.")
         described = describe_columns(df)
         columns = described.collect()
+        nulls = {row.column_name: row.null_percentage for row in columns}
         summary = {
             "rows": columns[0].row_count,
             "columns": len(columns),
             "dtypes": [{"column": name, "dtype": dtype} for name, dtype in df.dtypes],
-            "null_percentage": {row.column_name: row.null_percentage for row in columns},
+            "null_percentage": {name: nulls[name] for name in df.columns},
         }
         table = statistics_table(local_frame(df.sparkSession, columns, described.schema), df.schema)
         return JobResult(table, summary, summary["rows"])

@@ -181,8 +181,10 @@ def test_grouped_trees_stay_exact_when_a_large_group_is_cut_into_pieces(spark):
     ] + [("untrained", 0, [1.0], 1.0, True, 2)]
     schema = "name string, i int, features array<double>, target double, held_out boolean"
     df = local_frame(spark, rows, f"{schema}, max_depth int")
-    scored = tree_scores_by(df, "name", piece_rows=100).toPandas()
+    scored = tree_scores_by(df, "name", block_rows=100).toPandas()
     assert len(scored) == len(rows) - 1
+    in_tasks = tree_scores_by(df, "name").select("name", "i", "leaf_id", "prediction")
+    assert_same_rows(in_tasks, scored[in_tasks.columns].itertuples(index=False))
     for name, train in scored[~scored.held_out].groupby("name"):
         x = np.stack(train.features)
         expected = plain_models.greedy_tree(x, train.target.values, groups[name][1])(x)

@@ -5,9 +5,9 @@ import json
 import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
-from tablemill.errors import InvalidColumns, NoUsableRows, UnsupportedFormat
 from tablemill.plans import jobs
 from tablemill.plans.service import JobService
 
@@ -22,7 +22,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = builder.getOrCreate()
     try:
         saved = JobService(spark, root, nodes).submit_path(path, job_type(**settings), file_format)
-    except (InvalidColumns, NoUsableRows, UnsupportedFormat, ImportError) as error:
+    except (AnalysisException, ValueError) as error:
         print(f"tablemill: {error}", file=sys.stderr)
         return 1
     saved.table().show(n=1000, truncate=40)

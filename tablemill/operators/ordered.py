@@ -109,7 +109,7 @@ class OrderedGroups:
                 F.coalesce(own + earlier, own, earlier) if is_sum else F.greatest(own, earlier)
             )
             combined[f"{name}_overall"] = F.coalesce(f"carried.{name}_overall", f"{name}_overall")
-        joined = join_groups(local, carried, [*keys, "piece"], "left")
+        joined = join_groups(local, materialize(carried), [*keys, "piece"], "left")
         return joined.withColumns(combined).drop("piece", "carried")
 
     def _position(self) -> Column:

@@ -5,13 +5,13 @@ from dataclasses import dataclass
 from typing import Any, ClassVar, Protocol
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tablemill.errors import NoUsableRows
 from tablemill.frames import local_frame
 from tablemill.functions.columns import column, unused_name
 from tablemill.operators.itemsets import MIN_SUPPORT, most_frequent_itemsets
 from tablemill.operators.kmeans import TOLERANCE, fit_kmeans
-from tablemill.operators.prepare import check_regression, drop_incomplete, model_rows
+from tablemill.operators.prepare import check_columns, check_regression, drop_incomplete, model_rows
 from tablemill.operators.profiling import describe_columns, statistics_table
 from tablemill.operators.regression import fit_linear
 from tablemill.operators.rules import MIN_CONFIDENCE
@@ -59,8 +59,7 @@ class StatisticsJob:
         return {}
 
     def run(self, df: DataFrame) -> JobResult:
-        if not df.columns:
-            raise NoUsableRows("The data set has no columns.")
+        check_columns(df, df.columns, numeric=False)
         described = describe_columns(df)
         columns = described.collect()
         nulls = {row.column_name: row.null_percentage for row in columns}
@@ -119,8 +118,8 @@ class LinearRegressionJob:
 class DecisionTreeJob:
     """A regression tree fitted on 80% of the rows, and a sample of its held-out predictions.
 
-    With a ``key``, that column decides the split and orders the sample; without one the split is
-    random. See ``tree_fit`` for ``max_bins``.
+    With a ``key``, that column decides the split and orders the sample; without one, both are
+    left to chance. See ``tree_fit`` for ``max_bins``.
     """
 
     target: str
@@ -139,14 +138,16 @@ class DecisionTreeJob:
     def run(self, df: DataFrame) -> JobResult:
         check_regression(df, self.target, self.features)
         used = [*self.features, self.target]
-        order = [] if self.key is None else [self.key]
-        rows = materialize(model_rows(df, used).select(*map(column, dict.fromkeys(used + order))))
+        kept = used if self.key in (None, *used) else [*used, self.key]
+        rows = materialize(model_rows(df, used).select(*map(column, kept)))
         train, test = train_test_split(rows, key=self.key)
         tree = tree_fit(train, self.target, self.features, self.max_depth, max_bins=self.max_bins)
-        prediction = unused_name("prediction", rows.columns)
-        scored = tree_predict(tree, test, prediction)
+
+        prediction, rank = (unused_name(name, kept) for name in ("prediction", "rank"))
+        order = F.xxhash64(*map(column, used)) if self.key is None else column(self.key)
+        scored = tree_predict(tree, test, prediction).withColumn(rank, order)
         sample = prediction_sample(
-            scored, self.target, self.features, SAMPLE_ROWS, order, prediction
+            scored, self.target, self.features, SAMPLE_ROWS, [rank], prediction
         )
         table = local_frame(df.sparkSession, sample.collect(), sample.schema)
         return JobResult(table, {"max_depth": self.max_depth}, rows.count())

@@ -20,6 +20,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablemill.errors import NoUsableRows
 from tablemill.operators.scaling import scaling_metrics
 from tablemill.plans.jobs import Job
 from tablemill.plans.saved_results import SavedResult
@@ -137,6 +138,8 @@ class JobService:
         self.record(job_id, "VALIDATING")
         with self._recording_failure(job_id):
             df = load_dataset(self.spark, path, format, **options)
+            if not df.columns:
+                raise NoUsableRows(f"{path} holds no readable table.")
         self.record(job_id, "READY")
         return self.run(job_id, job, df)
 

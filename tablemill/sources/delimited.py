@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from tablemill.functions.columns import quoted
 from tablemill.functions.delimited import decode_text, split_fields, split_records
 from tablemill.functions.text_types import inferred_type, parse_text_sql
-from tablemill.sources.schemas import Schema, as_struct, pin_types
+from tablemill.sources.schemas import Schema, as_struct, pin_types, text_schema
 from tablemill.sources.whole_files import read_whole_files
 
 # A quote inside a quoted field is doubled, and a backslash is an ordinary character.
@@ -45,7 +45,7 @@ def read_csv(
     if schema is None:
         schema = pin_types(infer_csv_schema(spark, path, **options), expected)
     schema = as_struct(schema)
-    text = spark.read.schema(_text_schema(schema)).options(**options).csv(path)
+    text = spark.read.schema(text_schema(schema.names)).options(**options).csv(path)
     return _typed(text, schema, path_column)
 
 
@@ -59,26 +59,21 @@ def stream_csv(
 ) -> DataFrame:
     """The rows of the CSV files that arrive in a folder, typed as ``read_csv`` types them."""
     schema = as_struct(schema)
-    reader = spark.readStream.schema(_text_schema(schema)).options(**DIALECT | options)
+    reader = spark.readStream.schema(text_schema(schema.names)).options(**DIALECT | options)
     return _typed(reader.csv(folder), schema, path_column)
 
 
 def infer_csv_schema(spark: SparkSession, path: str, **options) -> T.StructType:
     """Names from the header and types from all values. Empty if no file has a header."""
-    lines = spark.read.text(path).where(F.col("value").rlike(r"[^\x00-\x20]"))
-    first_line = lines.select("_metadata.file_path").first()
-    if first_line is None:
-        return T.StructType()
     options = DIALECT | options
-    # Given the whole folder, Spark would list each of its files again just to read one header.
-    one_file = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(first_line.file_path))
-    header = spark.read.options(**options).csv(one_file).schema
-    fields = _text_schema(header)
-    text = spark.read.schema(fields).options(**options).csv(path)
-    cells = text.select(F.posexplode(F.array(fields.names)).alias("position", "value"))
+    names = _header(spark, path, options)
+    if not names:
+        return T.StructType()
+    text = spark.read.schema(text_schema(names)).options(**options).csv(path)
+    cells = text.selectExpr("posexplode(array(*)) AS (position, value)")
     types = dict(cells.groupBy("position").agg(inferred_type("value")).collect())
-    typed = (f"{quoted(name)} {types.get(i, 'string')}" for i, name in enumerate(header.names))
-    return as_struct(", ".join(typed))
+    fields = (f"{quoted(name)} {types.get(i, 'string')}" for i, name in enumerate(names))
+    return as_struct(", ".join(fields))
 
 
 def read_checked_csv(spark: SparkSession, path: str, schema: Schema, sep: str = ",") -> DataFrame:
@@ -109,15 +104,20 @@ def read_checked_csv(spark: SparkSession, path: str, schema: Schema, sep: str =
     return typed.withColumn("problem", problem).drop("fields")
 
 
-def _text_schema(schema: T.StructType) -> T.StructType:
-    width = max(len(schema), 1)
-    return T.StructType([T.StructField(f"field_{i}", T.StringType()) for i in range(width)])
+def _header(spark: SparkSession, path: str, options: dict) -> list[str]:
+    """The column names in one file. Given them all, Spark would list each of them again."""
+    lines = spark.read.text(path).where(F.col("value").rlike(r"[^\x00-\x20]"))
+    first_line = lines.select("_metadata.file_path").first()
+    if first_line is None:
+        return []
+    not_a_pattern = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(first_line.file_path))
+    return spark.read.options(**options).csv(not_a_pattern).columns
 
 
 def _typed(text: DataFrame, schema: T.StructType, path_column: str | None) -> DataFrame:
     source = [f"_metadata.file_path AS {quoted(path_column)}"] if path_column else []
     values = [
-        f"{parse_text_sql(f'field_{i}', field.dataType)} AS {quoted(field.name)}"
-        for i, field in enumerate(schema)
+        f"{parse_text_sql(quoted(field.name), field.dataType)} AS {quoted(field.name)}"
+        for field in schema
     ]
     return text.selectExpr(*source, *values)

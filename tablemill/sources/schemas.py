@@ -1,6 +1,7 @@
 """Reconciling the schema inferred from files with the one their readers rely on."""
 
 import logging
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,11 @@ def as_struct(schema: Schema) -> T.StructType:
     return T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
 
+def text_schema(names: Iterable[str]) -> T.StructType:
+    """A string column for each name."""
+    return T.StructType([T.StructField(name, T.StringType()) for name in names])
+
+
 def pin_types(inferred: T.StructType, expected: Schema | None) -> T.StructType:
     """The inferred schema, with known columns held to their expected types.
 

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from tablemill.__main__ import main
-from tablemill.errors import InvalidColumns
+from tablemill.errors import InvalidColumns, NoUsableRows
 from tablemill.frames import local_frame
 from tablemill.plans import intake, queued_models, service
 from tablemill.plans.batch import JobBatch
@@ -82,6 +82,15 @@ def test_a_refused_job_is_recorded_as_failed(spark, files, tmp_path):
     assert not (tmp_path / "results").exists()
 
 
+def test_unreadable_files_fail_validation(spark, files, tmp_path):
+    jobs = JobService(spark, str(tmp_path))
+    with pytest.raises(NoUsableRows):
+        jobs.submit_files(files, "json", StatisticsJob())
+    assert statuses(jobs) == ["RECEIVED", "STORED", "VALIDATING", "FAILED"]
+    reported = spark.read.json(str(tmp_path / "unreadable"), recursiveFileLookup=True)
+    assert_same_rows(reported.select("file_id"), [(1,), (2,)])
+
+
 def test_speedup_is_measured_against_an_earlier_one_node_run(spark, tmp_path):
     def summary_on(nodes: int) -> dict:
         jobs = JobService(spark, str(tmp_path), nodes)

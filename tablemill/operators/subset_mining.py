@@ -50,17 +50,20 @@ def mine_subsets(
     while True:
         grown = _extend(frontier, keys, width - length, added)
         length += stride
-        counts = grown.groupBy(*keys, "prefix", *added).agg(F.sum("weight").alias("freq"))
+        counts = (
+            grown.groupBy(*keys, "prefix", *added)
+            .agg(F.sum("weight").alias("freq"))
+            .select(*keys, items, "freq")
+        )
+        if found is not None:
+            counts = counts.union(found.select(*keys, "items", "freq"))
+        if top is not None:
+            counts = _keep_top(counts, keys, top)
         if by:
             counts = join_groups(counts, totals, by)
         else:
             counts = counts.withColumn("rows_used", totals.scalar())
-        frequent = counts.where(reaches_share_sql("freq", "rows_used", min_support)).select(
-            *keys, items, "freq", "rows_used"
-        )
-        found = frequent if found is None else frequent.unionByName(found.drop("place"))
-        if top is not None:
-            found = _keep_top(found, keys, top)
+        found = counts.where(reaches_share_sql("freq", "rows_used", min_support))
         if length >= width:
             return found
 
@@ -115,10 +118,11 @@ def _extend(frontier: DataFrame, keys: list[str], width: int, added: list[str])
 
 
 def _keep_top(itemsets: DataFrame, keys: list[str], top: int) -> DataFrame:
+    """Each task keeps only its own top of a group, so a large group shrinks before the shuffle."""
     order = (F.desc("freq"), "items")
     if not keys:
         best = itemsets.orderBy(*order).limit(top)
-        ranked = "sort_array(collect_list(struct(-freq AS rank, items, freq, rows_used)))"
+        ranked = "sort_array(collect_list(struct(-freq AS rank, items, freq)))"
         numbered = best.selectExpr(f"posexplode({ranked}) AS (position, itemset)")
         return numbered.selectExpr("itemset.*", "position + 1 AS place").drop("rank")
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))

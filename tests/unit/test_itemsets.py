@@ -58,7 +58,7 @@ def test_the_top_of_a_wide_row_is_found_without_listing_all_its_subsets(spark):
     names = [f"c{i:02}" for i in range(40)]
     df = spark.range(1).selectExpr("int(NULL) AS owner", *(f"1 AS {name}" for name in names))
     top = itemsets.most_frequent_itemsets(df, names, by=["owner"], n=3, subset=names)
-    expected = [(None, [f"{name}-1" for name in names[:place]], 1, 1, place) for place in (1, 2, 3)]
+    expected = [(None, [f"{name}-1" for name in names[:place]], 1, place, 1) for place in (1, 2, 3)]
     assert_same_rows(top, expected)
 
 

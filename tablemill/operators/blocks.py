@@ -1,11 +1,12 @@
 """Sums over all rows of a table, computed block by block with numpy.
 
-Clustering, least squares and support counting all reduce a table to a vector of sums whose length
-depends on the model and not on the number of rows. Tasks compute that vector for their own blocks
-of rows, and Spark adds the vectors up.
+Clustering, least squares, tree histograms and support counting all reduce a table to a vector of
+sums whose length depends on the model and not on the number of rows. Tasks compute that vector for
+their own blocks of rows, and Spark adds the vectors up.
 """
 
 import io
+import zlib
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -24,6 +25,11 @@ def as_matrix(batch: pa.RecordBatch) -> np.ndarray:
     return np.stack([values.to_numpy(zero_copy_only=False) for values in batch.columns])
 
 
+def block_random(block: np.ndarray, seed: int) -> np.random.Generator:
+    """Random numbers that depend on a block's contents, so that a retried task draws the same."""
+    return np.random.default_rng([seed, zlib.crc32(block.tobytes())])
+
+
 def sum_over_batches(
     df: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray], length: int
 ) -> np.ndarray:
@@ -52,8 +58,9 @@ class Blocks:
 
     def sum(self, measure: Callable[[np.ndarray], np.ndarray], length: int) -> np.ndarray:
         """The sum, over all blocks, of a vector of ``length`` numbers."""
-        few_tasks = self.packed.coalesce(2 * task_slots(self.packed.sparkSession))
-        return sum_over_batches(few_tasks, lambda batch: sum(map(measure, _unpack(batch))), length)
+        return sum_over_batches(
+            self._in_few_tasks(), lambda batch: sum(map(measure, _unpack(batch))), length
+        )
 
     def pick(self, choose: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
         """The lines of the matrices that ``choose`` takes from the blocks, as ``values`` arrays."""
@@ -63,7 +70,10 @@ class Blocks:
                 lines = [line for block in _unpack(batch) for line in choose(block).tolist()]
                 yield pa.record_batch({"values": pa.array(lines, pa.list_(pa.float64()))})
 
-        return self.packed.mapInArrow(picked, "values array<double>")
+        return self._in_few_tasks().mapInArrow(picked, "values array<double>")
+
+    def _in_few_tasks(self) -> DataFrame:
+        return self.packed.coalesce(2 * task_slots(self.packed.sparkSession))
 
 
 @contextmanager

@@ -5,7 +5,6 @@ cannot start from given centres, promise that no cluster is empty, or let severa
 share their passes; the jobs here need all three.
 """
 
-import zlib
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
@@ -19,7 +18,7 @@ from tablemill.errors import NoUsableRows
 from tablemill.frames import local_frame
 from tablemill.functions.columns import as_double_sql, double_sql, quoted, unused_name
 from tablemill.operators import centroids
-from tablemill.operators.blocks import Blocks, as_matrix, packed_blocks
+from tablemill.operators.blocks import Blocks, as_matrix, block_random, packed_blocks
 from tablemill.operators.prepare import check_columns, model_rows, numeric_names
 
 MAX_ITER = 20
@@ -218,8 +217,7 @@ def _start_sample(blocks: Blocks, rows: int, seed: int) -> tuple[np.ndarray, np.
         spread = centroids.squared_distances(points, points.mean(axis=1)[None])[0]
         importance = np.nan_to_num(spread / (spread.mean() or 1.0))
         chances = np.minimum(1.0, START_SAMPLE / rows * (1 + importance) / 2)
-        random = np.random.default_rng([seed, zlib.crc32(points.tobytes())])
-        drawn = random.random(len(chances)) < chances
+        drawn = block_random(points, seed).random(len(chances)) < chances
         return np.column_stack([1 / chances[drawn], points.T[drawn]])
 
     drawn = blocks.pick(draw).toArrow()["values"].to_pylist()

@@ -1,6 +1,7 @@
-"""The best split of every node on one level of one or many regression trees."""
+"""Choosing the best split of a regression tree's nodes, over a table or within one histogram."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -13,15 +14,23 @@ _SAME_MEAN = 1e-12
 _SAME_GAIN = 1e-10
 
 
+class Split(NamedTuple):
+    """Rows with the feature at this position up to the threshold go left, and the others right."""
+
+    feature: int
+    threshold: float
+    left_rows: int
+    left_mean: float
+    right_rows: int
+    right_mean: float
+
+
 def value_order(
-    cells: DataFrame | None, by: Sequence[str] = (), piece_rows: int = MIN_PIECE_ROWS
+    cells: DataFrame, by: Sequence[str] = (), piece_rows: int = MIN_PIECE_ROWS
 ) -> OrderedGroups:
-    """How ``best_splits`` goes through each feature's values. None: they are known to be few."""
-    keys, order = [*by, "feature"], ["value"]
-    if cells is None:
-        return OrderedGroups(keys, order)
+    """How ``best_splits`` goes through the values of each feature of each ``by`` group."""
     values = cells.select(*by, F.posexplode("features").alias("feature", "value"))
-    return OrderedGroups.of(values, keys, order, piece_rows)
+    return OrderedGroups.of(values, [*by, "feature"], ["value"], piece_rows)
 
 
 def best_splits(cells: DataFrame, order: OrderedGroups) -> DataFrame:
@@ -62,23 +71,25 @@ def best_splits(cells: DataFrame, order: OrderedGroups) -> DataFrame:
     return useful.where("gain > 0").groupBy(*nodes).agg(best).select(*nodes, "best.*").drop("rank")
 
 
-def best_split_in_block(features: np.ndarray, targets: np.ndarray) -> tuple[int, float] | None:
-    """The feature and threshold that ``best_splits`` picks, for a node whose rows a task holds."""
-    rows = len(targets)
-    if rows < 2:
-        return None
-    values = np.sort(features.T)
-    totals = np.cumsum(targets[np.argsort(features.T)], axis=1)
-    left_rows = np.arange(1, rows)
-    left = totals[:, :-1] / left_rows
-    right = (totals[:, -1:] - totals[:, :-1]) / (rows - left_rows)
-    is_boundary = values[:, :-1] < values[:, 1:]
-    is_useful = is_boundary & (abs(left - right) > _SAME_MEAN * (abs(left) + abs(right)))
-    if not is_useful.any():
+def best_boundary(
+    weights: np.ndarray, totals: np.ndarray, allowed: np.ndarray | bool = True
+) -> tuple[int, int, int, float, int, float] | None:
+    """The rules of ``best_splits`` for one node's histogram, which has a line of bins per feature.
+
+    Returns the feature, its last bin on the left, and the rows and mean of each side; or None.
+    """
+
+    def sides(bins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return bins[:, :-1].cumsum(axis=1), bins[:, :0:-1].cumsum(axis=1)[:, ::-1]
+
+    (left_rows, right_rows), (left_total, right_total) = sides(weights), sides(totals)
+    left, right = left_total / np.maximum(left_rows, 1), right_total / np.maximum(right_rows, 1)
+    is_useful = allowed & (abs(left - right) > _SAME_MEAN * (abs(left) + abs(right)))
+    gains = np.where(is_useful, (left - right) ** 2 * left_rows * right_rows, 0)
+    if not gains.any():
         return None
-    gains = np.where(is_useful, (left - right) ** 2 * left_rows * (rows - left_rows), -1.0)
-    feature, place = divmod(int(np.argmax(gains >= gains.max() * (1 - _SAME_GAIN))), rows - 1)
-    return feature, midpoint(*values[feature, place : place + 2])
+    best = divmod(int(np.argmax(gains >= gains.max() * (1 - _SAME_GAIN))), gains.shape[1])
+    return *best, int(left_rows[best]), float(left[best]), int(right_rows[best]), float(right[best])
 
 
 def midpoint(below: float, above: float) -> float:

@@ -1,82 +1,28 @@
-"""Regression trees on one table.
+"""Regression trees on one table, grown a level per pass.
 
-A tree grows a level at a time from histograms that Spark aggregates. MLlib's trees draw their
-thresholds from a sample, so they miss rare values and change with the partitioning; these try
-every threshold, unless bins are asked for.
+MLlib's trees always draw their thresholds from a sample, so they miss rare values and change with
+the partitioning. These try every threshold, unless bins are asked for.
 """
 
-import math
-from collections.abc import Mapping, Sequence
-from dataclasses import astuple, dataclass, replace
+from collections.abc import Callable, Sequence
+from dataclasses import replace
+from functools import partial
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablemill.errors import NoUsableRows
-from tablemill.frames import local_frame
 from tablemill.functions.columns import as_double_sql, column, double_sql, unused_name
-from tablemill.operators.ordered import MIN_PIECE_ROWS
+from tablemill.operators import tree_histograms
+from tablemill.operators.blocks import Blocks, as_matrix, packed_blocks
 from tablemill.operators.prepare import check_regression, model_rows
-from tablemill.operators.statistics import quantile_cuts
-from tablemill.operators.tree_splits import best_splits, midpoint, value_order
-from tablemill.storage.paths import SharedPath
+from tablemill.operators.tree_histograms import TOTAL, WEIGHT
+from tablemill.operators.tree_model import MAX_DEPTH, ROOT, Node, Tree
+from tablemill.operators.tree_splits import Split, best_splits, midpoint, value_order
 from tablemill.storage.workspace import materialize
 
-ROOT = 1
-
-# A tree is evaluated as one nested expression, which doubles in size with every level.
-MAX_DEPTH = 10
-
-NODE_SCHEMA = (
-    "node_id int, feature string, threshold double,"
-    " row_count bigint, prediction double, impurity double"
-)
-
-
-@dataclass(frozen=True, kw_only=True)
-class Node:
-    """A node's split, if any, and the count, mean and variance of its training targets."""
-
-    feature: str | None = None
-    threshold: float | None = None
-    row_count: int
-    prediction: float
-    impurity: float | None = None
-
-
-@dataclass(frozen=True)
-class Tree:
-    """Nodes by id. Node n sends rows with ``feature <= threshold`` to 2n and others to 2n + 1."""
-
-    features: Sequence[str]
-    nodes: Mapping[int, Node]
-
-    def prediction(self, max_depth: int = MAX_DEPTH) -> Column:
-        """The mean training target in a row's leaf; null if a feature is null or NaN.
-
-        Growth is greedy, so stopping at ``max_depth`` gives the tree fitted to that depth.
-        """
-        values = {name: as_double_sql(name) for name in self.features}
-        known = " AND ".join(f"NOT isnan(coalesce({v}, 'NaN'))" for v in values.values())
-        means = {node_id: double_sql(node.prediction) for node_id, node in self.nodes.items()}
-        return F.expr(f"IF({known}, {_walk_sql(self.nodes, values, means, max_depth)}, NULL)")
-
-    def table(self, spark: SparkSession) -> DataFrame:
-        """One row per node, with the columns of ``NODE_SCHEMA``."""
-        rows = ((node_id, *astuple(node)) for node_id, node in sorted(self.nodes.items()))
-        return local_frame(spark, rows, NODE_SCHEMA)
-
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Write the tree as one new JSON file."""
-        nodes = [{"node_id": node_id, **vars(node)} for node_id, node in self.nodes.items()]
-        SharedPath(spark, path).write_json({"features": list(self.features), "nodes": nodes})
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "Tree":
-        saved = SharedPath(spark, path).read_json()
-        nodes = {fields.pop("node_id"): Node(**fields) for fields in saved["nodes"]}
-        return cls(tuple(saved["features"]), nodes)
+# From a tree and the depth of its lowest nodes to the splits of those nodes, by node id.
+SplitSearch = Callable[[Tree, int], dict[int, Split]]
 
 
 def tree_fit(
@@ -84,44 +30,53 @@ def tree_fit(
     target: str,
     features: Sequence[str],
     max_depth: int = 3,
+    seed: int = 1,
     *,
     max_bins: int | None = None,
     subset: Sequence[str] | None = None,
 ) -> Tree:
-    """Grow a tree on the complete rows, judging completeness on ``subset`` if it is given.
+    """Grow a tree on the complete rows. Raises ``InvalidColumns`` or ``NoUsableRows``.
 
     Each node takes the split that lowers squared error most, or stays a leaf if none lowers it.
-    Thresholds lie midway between a feature's neighbouring values among all training rows. With
-    ``max_bins`` they are approximate quantiles instead, which is much cheaper for continuous
-    features. Raises ``InvalidColumns`` or ``NoUsableRows``.
+    Thresholds lie midway between a feature's neighbouring values among all training rows. Ties go
+    to the earlier feature, then the lower threshold.
+
+    Args:
+        max_bins: Try only quantiles, of a sample drawn with ``seed``, as thresholds. That is much
+            cheaper for continuous features, and all rows still decide between them.
+        subset: The only columns that have to be complete.
     """
     check_regression(train, target, features)
     if not 0 <= max_depth <= MAX_DEPTH:
         raise ValueError(f"max_depth must lie between 0 and {MAX_DEPTH}, not {max_depth}.")
-    inputs = {name: f"x{i}" for i, name in enumerate(features)}
+    names = {f"x{i}": name for i, name in enumerate(features)}
     rows = model_rows(train, [*features, target], subset).selectExpr(
-        *(f"{as_double_sql(name)} AS {alias}" for name, alias in inputs.items()),
+        *(f"{as_double_sql(name)} AS {alias}" for alias, name in names.items()),
         f"{as_double_sql(target)} AS y",
     )
-    if max_bins is not None:
-        rows = _snap_to_quantiles(rows, list(inputs.values()), max_bins)
-
-    # Rows with equal features always travel together, so they are merged once and for all.
-    cells = materialize(
-        rows.groupBy(*inputs.values()).agg(
-            F.expr("count(*) AS weight"), F.expr("sum(y) AS total"), F.expr("var_pop(y) AS spread")
-        )
-    )
-    nodes = _grow(cells, inputs, max_depth, is_binned=max_bins is not None)
-    variances, next_values = _measure_leaves(nodes, cells, inputs)
-    for node_id, node in sorted(nodes.items(), reverse=True):
-        if node.feature is None:
-            nodes[node_id] = replace(node, impurity=variances[node_id])
-            continue
-        above = next_values[node_id] if max_bins is None else node.threshold
-        impurity = _pooled_variance(node, nodes[2 * node_id], nodes[2 * node_id + 1])
-        nodes[node_id] = replace(node, threshold=midpoint(node.threshold, above), impurity=impurity)
-    return Tree(tuple(features), nodes)
+    if max_bins is None:
+        # Rows with equal features always travel together, so they are merged once and for all.
+        figures = ("double(count(*)) AS weight", "sum(y) AS total", "var_pop(y) AS variance")
+        cells = materialize(rows.groupBy(*names).agg(*map(F.expr, figures)))
+    else:
+        cells = rows.selectExpr(*names, "1D AS weight", "y AS total", "0D AS variance")
+
+    with packed_blocks(cells, as_matrix) as blocks:
+        count, total = blocks.sum(lambda block: block[[WEIGHT, TOTAL]].sum(axis=1), 2).tolist()
+        if not count:
+            raise NoUsableRows("There is no complete row to fit.")
+        stump = Tree(tuple(names), {ROOT: Node(row_count=int(count), prediction=total / count)})
+        if max_bins is None:
+            thresholds = tree_histograms.all_thresholds(blocks, len(names), max_depth)
+        else:
+            thresholds = tree_histograms.quantile_thresholds(blocks, count, max_bins, seed)
+        if thresholds is None:
+            search = _search_by_sorting(cells, stump.features)
+        else:
+            search = partial(tree_histograms.splits_from_histograms, blocks, thresholds)
+        nodes = _with_impurities(_grow(stump, search, max_depth), blocks)
+    named = {key: replace(node, feature=names.get(node.feature)) for key, node in nodes.items()}
+    return Tree(tuple(features), named)
 
 
 def tree_predict(model: Tree, df: DataFrame, output: str = "prediction") -> DataFrame:
@@ -143,104 +98,56 @@ def prediction_sample(
     return first.select(*map(column, features), column(prediction).alias(label))
 
 
-def _snap_to_quantiles(rows: DataFrame, inputs: list[str], bins: int) -> DataFrame:
-    """Replace each value by the lowest quantile cut at or above it, or else by infinity."""
-    cuts: dict[str, set[float]] = {name: set() for name in inputs}
-    for cut in quantile_cuts(rows, inputs, bins).collect():
-        cuts[cut.column_name].add(cut.cut_value)
-    if not all(cuts.values()):
-        return rows
-    edges = {name: sorted(values) for name, values in cuts.items()}
-    # A bucket excludes its upper bound, so the bound has to lie just above the cut.
-    splits = [
-        [-math.inf, *(math.nextafter(edge, math.inf) for edge in edges[name]), math.inf]
-        for name in inputs
-    ]
-    bucketizer = Bucketizer(
-        splitsArray=splits, inputCols=inputs, outputCols=[f"{name}_bin" for name in inputs]
-    )
-    snapped = (
-        f"array({', '.join(map(double_sql, [*edges[name], math.inf]))})[int({name}_bin)] AS {name}"
-        for name in inputs
-    )
-    return bucketizer.transform(rows).selectExpr(*snapped, "y")
-
-
-def _grow(
-    cells: DataFrame, inputs: dict[str, str], max_depth: int, is_binned: bool
-) -> dict[int, Node]:
-    """The nodes, each threshold still being the largest value that goes left."""
-    cell_count, row_count, total = cells.selectExpr("count(*)", "sum(weight)", "sum(total)").first()
-    if not row_count:
-        raise NoUsableRows("There is no complete row to fit.")
-    nodes = {ROOT: Node(row_count=row_count, prediction=total / row_count)}
-    cells = cells.selectExpr("*", f"array({', '.join(inputs.values())}) AS features")
-    order = value_order(None if is_binned or cell_count <= MIN_PIECE_ROWS else cells)
-    names = list(inputs)
+def _grow(tree: Tree, search: SplitSearch, max_depth: int) -> Tree:
     for depth in range(max_depth):
-        level = cells.withColumn("node_id", _leaf_id(nodes, inputs)).where(f"node_id >= {2**depth}")
-        splits = best_splits(level, order).collect()
+        splits = search(tree, depth)
         if not splits:
             break
-        for split in splits:
-            parent = split.node_id
-            feature = names[split.feature]
-            nodes[parent] = replace(nodes[parent], feature=feature, threshold=split.below)
+        nodes = dict(tree.nodes)
+        for parent, split in splits.items():
+            feature = tree.features[split.feature]
+            nodes[parent] = replace(nodes[parent], feature=feature, threshold=split.threshold)
             nodes[2 * parent] = Node(row_count=split.left_rows, prediction=split.left_mean)
             nodes[2 * parent + 1] = Node(row_count=split.right_rows, prediction=split.right_mean)
-    return nodes
-
-
-def _measure_leaves(
-    nodes: Mapping[int, Node], cells: DataFrame, inputs: Mapping[str, str]
-) -> tuple[dict[int, float], dict[int, float]]:
-    """The variance in each leaf and, for each split, its feature's next value among all rows."""
-
-    def next_value(node: Node) -> str:
-        value = inputs[node.feature]
-        return f"min(IF({value} > {double_sql(node.threshold)}, {value}, {double_sql(math.inf)}))"
-
-    inner = {node_id: node for node_id, node in nodes.items() if node.feature is not None}
-    means = {node_id: double_sql(node.prediction) for node_id, node in nodes.items()}
-    deviation = f"total / weight - {_walk_sql(nodes, inputs, means)}"
-    leaves = (
-        cells.groupBy(_leaf_id(nodes, inputs).alias("node_id"))
-        .agg(
-            F.expr(f"sum(weight * (spread + pow({deviation}, 2))) / sum(weight) AS variance"),
-            F.expr(f"array({', '.join(map(next_value, inner.values()))}) AS next_values"),
-        )
-        .collect()
-    )
-    next_values = map(min, zip(*(leaf.next_values for leaf in leaves)))
-    return {leaf.node_id: leaf.variance for leaf in leaves}, dict(zip(inner, next_values))
-
-
-def _pooled_variance(parent: Node, *children: Node) -> float:
-    squared_errors = (
-        child.row_count * (child.impurity + (child.prediction - parent.prediction) ** 2)
-        for child in children
-    )
-    return sum(squared_errors) / parent.row_count
-
-
-def _leaf_id(nodes: Mapping[int, Node], inputs: Mapping[str, str]) -> Column:
-    ids = {node_id: f"int({node_id})" for node_id in nodes}
-    return F.expr(_walk_sql(nodes, inputs, ids))
-
-
-def _walk_sql(
-    nodes: Mapping[int, Node],
-    values: Mapping[str, str],
-    results: Mapping[int, str],
-    max_depth: int = MAX_DEPTH,
-) -> str:
-    """The entry of ``results`` for the node where a row ends, given SQL for its feature values."""
-
-    def walk(node_id: int) -> str:
-        node = nodes[node_id]
-        if node.feature is None or node_id >= 2**max_depth:
-            return results[node_id]
-        goes_left = f"{values[node.feature]} <= {double_sql(node.threshold)}"
-        return f"IF({goes_left}, {walk(2 * node_id)}, {walk(2 * node_id + 1)})"
-
-    return walk(ROOT)
+        tree = replace(tree, nodes=nodes)
+    return tree
+
+
+def _search_by_sorting(cells: DataFrame, features: Sequence[str]) -> SplitSearch:
+    """An exact search for features with any number of values, which stay distributed."""
+    cells = cells.withColumn("features", F.array(*features))
+    order = value_order(cells)
+
+    def search(tree: Tree, depth: int) -> dict[int, Split]:
+        level = cells.withColumn("node_id", tree.leaf_id()).where(f"node_id >= {2**depth}")
+        best = best_splits(level, order).collect()
+        if not best:
+            return {}
+        bounds = ((features[row.feature], double_sql(row.below)) for row in best)
+        next_values = cells.selectExpr(*(f"min({x}) FILTER (WHERE {x} > {b})" for x, b in bounds))
+        return {
+            row.node_id: Split(
+                row.feature,
+                midpoint(row.below, above),
+                int(row.left_rows),
+                row.left_mean,
+                int(row.right_rows),
+                row.right_mean,
+            )
+            for row, above in zip(best, next_values.first())
+        }
+
+    return search
+
+
+def _with_impurities(tree: Tree, blocks: Blocks) -> dict[int, Node]:
+    """Measure the squared error in each leaf, and pool it upwards."""
+    errors = tree_histograms.squared_errors(blocks, tree).tolist()
+    for node_id, node in sorted(tree.nodes.items(), reverse=True):
+        if node_id != ROOT:
+            shift = node.prediction - tree.nodes[node_id // 2].prediction
+            errors[node_id // 2] += errors[node_id] + node.row_count * shift**2
+    return {
+        node_id: replace(node, impurity=errors[node_id] / node.row_count)
+        for node_id, node in tree.nodes.items()
+    }

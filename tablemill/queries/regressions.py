@@ -9,7 +9,8 @@ from tablemill.operators.evaluation import holdout_errors
 from tablemill.operators.prepare import model_rows
 from tablemill.operators.regression import fit_linear, linear_regression_by
 from tablemill.operators.splits import is_held_out
-from tablemill.operators.trees import NODE_SCHEMA, tree_fit, tree_predict
+from tablemill.operators.tree_model import NODE_SCHEMA
+from tablemill.operators.trees import tree_fit, tree_predict
 from tablemill.plans.jobs import LinearRegressionJob
 from tablemill.plans.saved_results import load_linear_model
 from tablemill.plans.service import JobService

@@ -16,7 +16,8 @@ from tablemill.operators.kmeans import MAX_ITER, fit_kmeans
 from tablemill.operators.prepare import check_columns, check_regression, drop_incomplete, model_rows
 from tablemill.operators.regression import column_moments, solve_moments
 from tablemill.operators.subset_mining import mine_subsets
-from tablemill.operators.trees import Tree, tree_predict
+from tablemill.operators.tree_model import Tree
+from tablemill.operators.trees import tree_predict
 from tablemill.storage.batch_tables import BatchTable
 from tablemill.streaming.live import LiveResult, for_each_batch, live_rows, live_snapshot
 

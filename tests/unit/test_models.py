@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from tablemill.errors import InvalidColumns, NoUsableRows
 from tablemill.frames import local_frame
-from tablemill.operators import kmeans, regression, trees
+from tablemill.operators import kmeans, regression, tree_histograms, trees
 from tablemill.operators.grouped_kmeans import kmeans_by
 from tablemill.operators.grouped_trees import tree_scores_by
 from tablemill.operators.prepare import assemble_features
+from tablemill.operators.tree_model import Tree
 from tests.support import plain_models
-from tests.support.tables import assert_same_rows
+from tests.support.tables import assert_same_rows, records
 
 
 @pytest.fixture(scope="module")
@@ -150,7 +151,7 @@ def test_a_tree_finds_planted_steps_and_stops_there(spark, grid, tmp_path):
         ],
     )
     tree.save(spark, str(tmp_path / "tree.json"))
-    assert trees.Tree.load(spark, str(tmp_path / "tree.json")) == tree
+    assert Tree.load(spark, str(tmp_path / "tree.json")) == tree
     sample = trees.prediction_sample(trees.tree_predict(tree, grid), "step", FEATURES, n=8)
     assert sample.columns == [*FEATURES, "Predicted step"]
     assert [tuple(row) for row in sample.collect()] == [(0, i, 10.0 * (i > 6)) for i in range(8)]
@@ -166,6 +167,19 @@ def test_ties_go_to_the_earlier_feature_and_the_lower_threshold(spark):
     assert_same_rows(unknown.select(tree.prediction()), [(None,), (None,)])
 
 
+def test_features_with_too_many_values_for_a_histogram_give_the_same_tree(spark, grid, monkeypatch):
+    expected = records(trees.tree_fit(grid, "linear", ["noisy", "x.1"]).table(spark))
+    monkeypatch.setattr(tree_histograms, "MAX_HISTOGRAM_BINS", 99 * 8)
+    monkeypatch.delattr(tree_histograms, "splits_from_histograms")
+    assert_same_rows(trees.tree_fit(grid, "linear", ["noisy", "x.1"]).table(spark), expected)
+
+
+def test_constant_features_or_targets_give_a_single_leaf(grid):
+    df = grid.withColumn("flat", F.lit(0.1))
+    for target, feature in [("flat", "noisy"), ("noisy", "flat")]:
+        assert len(trees.tree_fit(df, target, [feature]).nodes) == 1
+
+
 def test_binned_trees_count_their_rows_by_their_own_thresholds(grid):
     tree = trees.tree_fit(grid, "linear", ["noisy"], max_depth=1, max_bins=4)
     assert tree.nodes[2].row_count == grid.where(F.col("noisy") <= tree.nodes[1].threshold).count()

@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from tablemill.frames import task_slots
 from tablemill.storage.workspace import cached
 
+_MAX_UNSHUFFLED_VALUES = 2**18
+
 
 def as_matrix(batch: pa.RecordBatch) -> np.ndarray:
     """A batch of double columns as a matrix with one line per column."""
@@ -31,35 +33,43 @@ def block_random(block: np.ndarray, seed: int) -> np.random.Generator:
 
 
 def sum_over_batches(
-    df: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray], length: int
+    df: DataFrame,
+    measure: Callable[[pa.RecordBatch], np.ndarray],
+    length: int,
+    max_tasks: int | None = None,
 ) -> np.ndarray:
-    """The sum, over all batches of rows, of a vector of ``length`` numbers."""
+    """The sum, over all batches of rows, of a vector of ``length`` numbers.
+
+    The tasks' sums are added up by a shuffle, unless ``max_tasks`` proves them to be few.
+    """
 
     def task_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = sum((measure(batch).ravel() for batch in batches), np.zeros(length))
         cells = np.flatnonzero(total)
         yield pa.record_batch({"cell": cells, "value": total[cells]})
 
-    partial = df.mapInArrow(task_sum, "cell bigint, value double")
-    sums = partial.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
-    result = np.zeros(length)
-    result[sums["cell"].to_numpy()] = sums["value"].to_numpy()
-    return result
+    tasks = df if max_tasks is None else df.coalesce(max_tasks)
+    sums = tasks.mapInArrow(task_sum, "cell bigint, value double")
+    if max_tasks is None or max_tasks * length > _MAX_UNSHUFFLED_VALUES:
+        sums = sums.groupBy("cell").agg(F.sum("value"))
+    cells, values = (part.to_numpy() for part in sums.toArrow().columns)
+    return np.bincount(cells, values, length).astype(float)
 
 
 @dataclass(frozen=True)
 class Blocks:
-    """A table packed into arrays of a few thousand rows each, which are cheap to scan again."""
+    """A table packed into arrays of a few thousand rows each, which are cheap to scan again.
 
-    packed: DataFrame
+    A pass takes at most ``max_tasks`` tasks, however many partitions the table has.
+    """
 
-    def row_count(self) -> int:
-        return self.packed.agg(F.sum("rows")).first()[0] or 0
+    packed: DataFrame
+    max_tasks: int
 
     def sum(self, measure: Callable[[np.ndarray], np.ndarray], length: int) -> np.ndarray:
         """The sum, over all blocks, of a vector of ``length`` numbers."""
         return sum_over_batches(
-            self._in_few_tasks(), lambda batch: sum(map(measure, _unpack(batch))), length
+            self.packed, lambda batch: sum(map(measure, _unpack(batch))), length, self.max_tasks
         )
 
     def pick(self, choose: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
@@ -70,10 +80,7 @@ class Blocks:
                 lines = [line for block in _unpack(batch) for line in choose(block).tolist()]
                 yield pa.record_batch({"values": pa.array(lines, pa.list_(pa.float64()))})
 
-        return self._in_few_tasks().mapInArrow(picked, "values array<double>")
-
-    def _in_few_tasks(self) -> DataFrame:
-        return self.packed.coalesce(2 * task_slots(self.packed.sparkSession))
+        return self.packed.coalesce(self.max_tasks).mapInArrow(picked, "values array<double>")
 
 
 @contextmanager
@@ -84,10 +91,10 @@ def packed_blocks(df: DataFrame, pack: Callable[[pa.RecordBatch], np.ndarray]) -
         for batch in batches:
             buffer = io.BytesIO()
             np.save(buffer, pack(batch), allow_pickle=False)
-            yield pa.record_batch({"rows": [batch.num_rows], "block": [buffer.getvalue()]})
+            yield pa.record_batch({"block": [buffer.getvalue()]})
 
-    with cached(df.mapInArrow(pack_all, "rows bigint, block binary")) as packed:
-        yield Blocks(packed)
+    with cached(df.mapInArrow(pack_all, "block binary")) as packed:
+        yield Blocks(packed, 2 * task_slots(df.sparkSession))
 
 
 def _unpack(batch: pa.RecordBatch) -> Iterator[np.ndarray]:

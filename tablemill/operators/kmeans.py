@@ -112,7 +112,7 @@ def fit_kmeans_sweep(
         raise ValueError(f"k must be at least 1, not {min(ks)}.")
     cols = numeric_names(df.schema)[:2] if cols is None else list(cols)
     fitted: dict[int, Clustering] = {}
-    with _point_blocks(df, cols, subset) as (blocks, rows):
+    with _point_blocks(df, cols, subset) as (blocks, rows, _):
         points, weights = _start_sample(blocks, rows, seed)
         moving = {
             k: centroids.fit_block(points, weights, k, seed, _START_ITER, _START_RUNS, 1e-6)[0]
@@ -150,8 +150,8 @@ def fit_kmeans_from_mean(
     ``factors``, and one without rows stays where it is. A centre's rows are those that the last
     iteration gave it.
     """
-    with _point_blocks(df, cols, subset) as (blocks, rows):
-        centers = np.outer(factors, blocks.sum(lambda points: points.sum(axis=1), len(cols)) / rows)
+    with _point_blocks(df, cols, subset) as (blocks, _, mean):
+        centers = np.outer(factors, mean)
         for iteration in range(1, max_iter + 1):
             (totals,) = _tally_all(blocks, [centers])
             centers = centers + centroids.moves(totals)
@@ -197,14 +197,16 @@ def _coordinates_sql(cols: Sequence[str]) -> list[str]:
 @contextmanager
 def _point_blocks(
     df: DataFrame, cols: Sequence[str], subset: Sequence[str] | None
-) -> Iterator[tuple[Blocks, int]]:
+) -> Iterator[tuple[Blocks, int, np.ndarray]]:
+    """The cached points, their number and their mean."""
     check_columns(df, cols, at_least=2)
     points = model_rows(df, cols, subset).selectExpr(*_coordinates_sql(cols))
     with packed_blocks(points, as_matrix) as blocks:
-        rows = blocks.row_count()
+        sums = blocks.sum(lambda block: np.append(block.sum(axis=1), block.shape[1]), len(cols) + 1)
+        rows = int(sums[-1])
         if not rows:
             raise NoUsableRows("There is no complete row to cluster.")
-        yield blocks, rows
+        yield blocks, rows, sums[:-1] / rows
 
 
 def _start_sample(blocks: Blocks, rows: int, seed: int) -> tuple[np.ndarray, np.ndarray]:

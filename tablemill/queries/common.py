@@ -4,11 +4,14 @@ import functools
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablemill.errors import NoUsableRows
-from tablemill.frames import local_frame
+from tablemill.frames import local_frame, spread
+from tablemill.functions.file_names import file_type
+from tablemill.sources.delimited import read_checked_csv
 from tablemill.sources.tables import read_table
-from tablemill.storage.file_store import store_text_files
+from tablemill.storage.file_store import store_text_files, stored_file_id
 from tablemill.storage.workspace import new_folder
 
 Query = Callable[[SparkSession, str], DataFrame]
@@ -48,6 +51,19 @@ def upload_folder(spark: SparkSession, data_dir: str, table: str, extension: str
     return folder
 
 
+def ticket_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of the repair tickets, checked against the declared types."""
+    folder = upload_folder(spark, data_dir, "ticket_files", "csv")
+    records = read_checked_csv(spark, folder, TICKET_FIELDS)
+    return records.withColumn("file_id", stored_file_id("path")).drop("path")
+
+
+def pdf_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The uploads whose name says that they are PDFs."""
+    uploads = read_table(spark, data_dir, "uploads")
+    return spread(uploads.where(file_type(F.col("file_name")) == "pdf"))
+
+
 def empty_without_rows(schema: str) -> Callable[[Query], Query]:
     """Let a query whose model has no rows to learn from return no rows of this schema."""
 

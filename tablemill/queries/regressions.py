@@ -20,8 +20,8 @@ from tablemill.queries.common import (
     TRIP_PLAN,
     TRIP_SIZE,
     empty_without_rows,
+    ticket_records,
 )
-from tablemill.queries.files import ticket_records
 from tablemill.sources.tables import read_table
 from tablemill.storage.workspace import materialize, new_folder
 

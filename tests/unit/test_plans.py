@@ -18,8 +18,10 @@ from tablemill.plans.jobs import (
     LinearRegressionJob,
     StatisticsJob,
 )
+from tablemill.plans.quarantine import load_with_quarantine
 from tablemill.plans.request_queue import RequestQueue
 from tablemill.plans.service import JobService, Stopped
+from tablemill.sources.delimited import read_checked_csv
 from tests.support.tables import assert_same_rows
 
 CSV = "x,prediction,label\n" + "".join(f"{x},{2 * x + 1},{'ab'[x % 2]}\n" for x in range(40))
@@ -178,6 +180,17 @@ def test_the_queue_serves_each_request_once(spark, uploads, tmp_path, monkeypatc
     assert queue.serve(requests, uploads).count() == 7 and snapshot(tmp_path) == everything
 
 
+def test_bad_records_are_set_aside_with_their_text(spark, tmp_path):
+    # A made-up file with one good record and two that are damaged on purpose.
+    (tmp_path / "a.csv").write_text('n,reason\n1,ok\ntwo,"x\ny"\n3\n')
+    records = read_checked_csv(spark, str(tmp_path / "a.csv"), "n int, reason string")
+    counts = load_with_quarantine(records.selectExpr("*", "7L AS file_id"), str(tmp_path))
+    assert_same_rows(counts, [(7, 3, 1, 1, 1)])
+    assert_same_rows(spark.read.parquet(str(tmp_path / "good")), [(7, 1, "ok")])
+    set_aside = [(7, 2, "bad_value", 'two,"x\ny"'), (7, 3, "wrong_width", "3")]
+    assert_same_rows(spark.read.parquet(str(tmp_path / "quarantine")), set_aside)
+
+
 def test_a_load_offered_twice_is_counted_once(spark, tmp_path):
     for name, load in [("a", spark.range(2)), ("b", spark.range(2, 3)), ("a", spark.range(2))]:
         stored = StoredStatistics(spark, str(tmp_path), ["id"])

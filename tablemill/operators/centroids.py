@@ -28,16 +28,19 @@ def nearest(points: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def tally(points: np.ndarray, centers: np.ndarray, weights: np.ndarray | float = 1.0) -> np.ndarray:
+    """Give each point, which stands for ``weights`` rows, to its nearest centre."""
     labels, distances = nearest(points, centers)
     figures = [np.ones_like(distances), distances, *(points - centers.T[:, labels])]
     return np.array([np.bincount(labels, line * weights, len(centers)) for line in figures]).T
 
 
 def row_counts(totals: np.ndarray) -> np.ndarray:
+    """How many rows each centre of a tally has."""
     return totals[:, 0]
 
 
 def costs(totals: np.ndarray) -> np.ndarray:
+    """The sum of each centre's squared distances to its rows."""
     return totals[:, 1]
 
 
@@ -58,6 +61,7 @@ def after_move(totals: np.ndarray) -> np.ndarray:
 
 
 def is_settled(totals: np.ndarray, gain: float = SETTLED_GAIN) -> bool:
+    """Whether moving all centres would lower the cost by at most the share ``gain``."""
     return bool(gains(totals).sum() <= gain * costs(totals).sum())
 
 

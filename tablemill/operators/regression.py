@@ -129,7 +129,7 @@ def column_moments(
         .agg(
             F.count("*").alias("rows_used"),
             F.avg("a").alias("mean"),
-            (F.min("a") < F.max("a")).alias("varies"),
+            F.expr("(min(a) < max(a)) IS TRUE").alias("varies"),
             F.covar_pop("a", "b").alias("covariance"),
         )
     )

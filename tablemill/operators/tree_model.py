@@ -82,6 +82,7 @@ class Tree:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Tree":
+        """Read a tree that ``save`` wrote."""
         saved = SharedPath(spark, path).read_json()
         nodes = {fields.pop("node_id"): Node(**fields) for fields in saved["nodes"]}
         return cls(tuple(saved["features"]), nodes)

@@ -45,6 +45,7 @@ class SavedResult:
         return self.table(schema).select(position.alias(number), "*")
 
     def summary(self) -> dict[str, Any]:
+        """The saved figures of the job and of its timing."""
         return SharedPath(self.folder.spark, self.summary_path).read_json()
 
 

@@ -92,6 +92,7 @@ class JobService:
         return saved
 
     def result(self, job_id: str, job: Job) -> SavedResult:
+        """Where the job's files are, or will be."""
         return SavedResult(self.root / "results" / job_id, job)
 
     def record(self, job_id: str, status: str, **details: Any) -> None:

@@ -115,9 +115,7 @@ def load_upload(upload: dict) -> Table | None:
     if kind in ("csv", "txt"):
         return delimited_table(line_fields(text, "," if kind == "csv" else "\t"))
     if kind == "json" and (objects := json_objects(text)) is not None:
-        names = sorted({key for element in objects for key in element})
-        types = [_json_type([element.get(name) for element in objects]) for name in names]
-        return Table(names, types, [[element.get(name) for name in names] for element in objects])
+        return _json_table(objects)
     if kind == "pdf" and (pages := pdf_pages(content)) is not None:
         return Table(["pdf_content"], ["string"], [[page] for page in pages])
     return None
@@ -148,6 +146,17 @@ def _decimal(numbers) -> str:
     return f"decimal({max(len(str(abs(number))) for number in numbers)},0)"
 
 
+def _json_table(objects: list[dict]) -> Table:
+    names = sorted({key for element in objects for key in element})
+    types = {name: _json_type([element.get(name) for element in objects]) for name in names}
+
+    def cell(element: dict, name: str):
+        value = element.get(name)
+        return float(value) if types[name] == "double" and value is not None else value
+
+    return Table(names, [*types.values()], [[cell(row, name) for name in names] for row in objects])
+
+
 def _json_type(values: list) -> str:
     values = [value for value in values if value is not None]
     kinds = "+".join(sorted({type(value).__name__ for value in values}))

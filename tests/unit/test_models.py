@@ -115,6 +115,7 @@ def test_grouped_fits_are_null_unless_safely_unique(spark):
         "constant": [([0.1, x], x) for x in range(9)],
         "collinear": [([x, 2 * x], x) for x in range(9)],
         "infinite": [([1], 1), ([math.inf], 2)],
+        "unknown": [([None], 1), ([None], 2)],
         None: [([1], 1)],
     }
     rows = [(name, *row) for name, own in groups.items() for row in own]

@@ -36,6 +36,11 @@ class SharedPath:
         file_system, path = self._resolve()
         return file_system.makeQualified(path).toUri().toASCIIString()
 
+    def qualified(self) -> str:
+        """The absolute path with its scheme, unescaped as Spark's readers and tables take it."""
+        file_system, path = self._resolve()
+        return file_system.makeQualified(path).toString()
+
     def names(self) -> list[str]:
         """The sorted names in this folder without hidden ones; none if it does not exist."""
         file_system, path = self._resolve()

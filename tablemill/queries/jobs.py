@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tablemill.operators.prepare import model_rows
 from tablemill.plans.batch import JobBatch
-from tablemill.plans.benchmark import scaling_benchmark
 from tablemill.plans.jobs import (
     DecisionTreeJob,
     ItemsetsJob,
@@ -94,16 +93,6 @@ def resumed_analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return second_start.report()
 
 
-@empty_without_rows(
-    """job string, nodes int, task_slots int, rows_used bigint, duration_sec double,
-    speedup double, efficiency double"""
-)
-def scaling_benchmark_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Time the five jobs on the deliveries with 1, 2, 4 and 8 eighths of the cluster."""
-    deliveries = read_table(spark, data_dir, "deliveries")
-    return scaling_benchmark(deliveries, [StatisticsJob(), *_TRIP_MODELS])
-
-
 def _submit(
     spark: SparkSession, data_dir: str, table: str, file_type: str, job: Job, **options
 ) -> SavedResult:

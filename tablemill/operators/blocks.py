@@ -1,12 +1,11 @@
 """Sums over all rows of a table, computed block by block with numpy.
 
-Clustering, least squares, tree histograms and support counting all reduce a table to a vector of
+Clustering, tree histograms and support counting all reduce a table to a vector of
 sums whose length depends on the model and not on the number of rows. Tasks compute that vector for
 their own blocks of rows, and Spark adds the vectors up.
 """
 
 import io
-import zlib
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -27,35 +26,6 @@ def as_matrix(batch: pa.RecordBatch) -> np.ndarray:
     return np.stack([values.to_numpy(zero_copy_only=False) for values in batch.columns])
 
 
-def block_random(block: np.ndarray, seed: int) -> np.random.Generator:
-    """Random numbers that depend on a block's contents, so that a retried task draws the same."""
-    return np.random.default_rng([seed, zlib.crc32(block.tobytes())])
-
-
-def sum_over_batches(
-    df: DataFrame,
-    measure: Callable[[pa.RecordBatch], np.ndarray],
-    length: int,
-    max_tasks: int | None = None,
-) -> np.ndarray:
-    """The sum, over all batches of rows, of a vector of ``length`` numbers.
-
-    The tasks' sums are added up by a shuffle, unless ``max_tasks`` proves them to be few.
-    """
-
-    def task_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum((measure(batch).ravel() for batch in batches), np.zeros(length))
-        cells = np.flatnonzero(total)
-        yield pa.record_batch({"cell": cells, "value": total[cells]})
-
-    tasks = df if max_tasks is None else df.coalesce(max_tasks)
-    sums = tasks.mapInArrow(task_sum, "cell bigint, value double")
-    if max_tasks is None or max_tasks * length > _MAX_UNSHUFFLED_VALUES:
-        sums = sums.groupBy("cell").agg(F.sum("value"))
-    cells, values = (part.to_numpy() for part in sums.toArrow().columns)
-    return np.bincount(cells, values, length).astype(float)
-
-
 @dataclass(frozen=True)
 class Blocks:
     """A table packed into arrays of a few thousand rows each, which are cheap to scan again.
@@ -66,11 +36,32 @@ class Blocks:
     packed: DataFrame
     max_tasks: int
 
+    def per_task(
+        self, summarise: Callable[[Iterator[np.ndarray]], pa.RecordBatch], schema: str
+    ) -> DataFrame:
+        """The rows that ``summarise`` makes of each task's blocks."""
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield summarise(block for batch in batches for block in _unpack(batch))
+
+        return self.packed.coalesce(self.max_tasks).mapInArrow(run, schema)
+
     def sum(self, measure: Callable[[np.ndarray], np.ndarray], length: int) -> np.ndarray:
-        """The sum, over all blocks, of a vector of ``length`` numbers."""
-        return sum_over_batches(
-            self.packed, lambda batch: sum(map(measure, _unpack(batch))), length, self.max_tasks
-        )
+        """The sum, over all blocks, of a vector of ``length`` numbers.
+
+        The tasks' sums are added up by a shuffle, unless they are provably few.
+        """
+
+        def task_sum(blocks: Iterator[np.ndarray]) -> pa.RecordBatch:
+            total = sum((measure(block).ravel() for block in blocks), np.zeros(length))
+            cells = np.flatnonzero(total)
+            return pa.record_batch({"cell": cells, "value": total[cells]})
+
+        sums = self.per_task(task_sum, "cell bigint, value double")
+        if self.max_tasks * length > _MAX_UNSHUFFLED_VALUES:
+            sums = sums.groupBy("cell").agg(F.sum("value"))
+        cells, values = (part.to_numpy() for part in sums.toArrow().columns)
+        return np.bincount(cells, values, length).astype(float)
 
     def pick(self, choose: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
         """The lines of the matrices that ``choose`` takes from the blocks, as ``values`` arrays."""
@@ -94,6 +85,8 @@ def packed_blocks(df: DataFrame, pack: Callable[[pa.RecordBatch], np.ndarray]) -
             yield pa.record_batch({"block": [buffer.getvalue()]})
 
     with cached(df.mapInArrow(pack_all, "block binary")) as packed:
+        # Filling the cache keeps the scan's own partitions, so that a retry redoes little.
+        packed.write.format("noop").mode("append").save()
         yield Blocks(packed, 2 * task_slots(df.sparkSession))
 
 

@@ -10,7 +10,6 @@ import numpy as np
 # A clustering is settled when moving its centres would lower its cost by at most this share.
 SETTLED_GAIN = 0.001
 _SEED_TRIALS = 4
-_SPARE_STARTS = 2
 
 
 def squared_distances(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
@@ -70,6 +69,23 @@ def in_order(centers: np.ndarray) -> np.ndarray:
     return centers[np.lexsort(centers.T[::-1])]
 
 
+def bids(points: np.ndarray, weights: np.ndarray | float, centers: np.ndarray, seed: int) -> np.ndarray:
+    """Random strengths, of which the greatest marks the next centre as k-means++ would draw it.
+
+    A point's luck comes from a hash of its coordinates, so blocks can bid on their own and the
+    winner does not depend on how the points are dealt out. A centre bids 0.
+    """
+    state = np.full(points.shape[1], hash((seed, len(centers))) % 2**64, np.uint64)
+    for coordinates in points:
+        # The mixing steps of the SplitMix64 generator.
+        state = state + (coordinates + 0.0).view(np.uint64)
+        state = (state ^ (state >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
+        state = (state ^ (state >> 27)) * np.uint64(0x94D049BB133111EB)
+        state ^= state >> 31
+    odds = weights * squared_distances(points, centers).min(axis=0) if len(centers) else weights
+    return odds / -np.log(((state >> 12) + 0.5) * 2.0**-52)
+
+
 def seed_centers(
     points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
 ) -> np.ndarray:
@@ -100,10 +116,7 @@ def fit_block(
     starts: int = 1,
     gain: float = SETTLED_GAIN,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The centres and tally of the cheapest of ``starts`` k-means runs on weighted points.
-
-    If that one has an empty cluster or has not settled, a few more are tried.
-    """
+    """The centres and tally of the cheapest of ``starts`` k-means runs on weighted points."""
     random = np.random.default_rng(seed)
 
     def run() -> tuple[np.ndarray, np.ndarray]:
@@ -116,13 +129,4 @@ def fit_block(
             totals = tally(points, centers, weights)
         return centers, totals
 
-    def rank(result: tuple[np.ndarray, np.ndarray]) -> tuple[bool, float]:
-        totals = result[1]
-        return not (row_counts(totals).all() and is_settled(totals)), costs(totals).sum()
-
-    best = min((run() for _ in range(starts)), key=rank)
-    for _ in range(_SPARE_STARTS):
-        falls_short, _ = rank(best)
-        if falls_short:
-            best = min(best, run(), key=rank)
-    return best
+    return min((run() for _ in range(starts)), key=lambda result: costs(result[1]).sum())

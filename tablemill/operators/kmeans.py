@@ -8,6 +8,7 @@ share their passes; the jobs here need all three.
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -18,14 +19,16 @@ from tablemill.errors import NoUsableRows
 from tablemill.frames import local_frame
 from tablemill.functions.columns import as_double_sql, double_sql, quoted, unused_name
 from tablemill.operators import centroids
-from tablemill.operators.blocks import Blocks, as_matrix, block_random, packed_blocks
+from tablemill.operators.blocks import Blocks, as_matrix, packed_blocks
 from tablemill.operators.prepare import check_columns, model_rows, numeric_names
 
 MAX_ITER = 20
 TOLERANCE = 1e-4
 
-# Starting centres are the best of a few k-means++ runs on a weighted sample of about this size.
-START_SAMPLE = 5_000
+# Seeding draws this many candidates per centre, and at least that many, in each of its passes.
+_SEED_PASSES = 3
+_DRAWS_PER_CENTER = 2
+_MIN_DRAWS = 32
 _START_RUNS = 4
 _START_ITER = 100
 
@@ -79,7 +82,7 @@ def fit_kmeans(
     seed: int = 1,
     *,
     max_iter: int = MAX_ITER,
-    tolerance: float | None = None,
+    tolerance: float = TOLERANCE,
     subset: Sequence[str] | None = None,
 ) -> Clustering:
     """Cluster the complete rows on two or more columns, by default the first two numeric ones.
@@ -88,8 +91,7 @@ def fit_kmeans(
     they are numbered in ascending order of their coordinates.
 
     Args:
-        tolerance: Stop once no centre would move further than this. Without it, stop once moving
-            them would gain next to nothing, which takes far fewer passes and ignores the units.
+        tolerance: Stop once no centre would move further than this.
         subset: The only columns that have to be complete.
     """
     return fit_kmeans_sweep(
@@ -104,7 +106,7 @@ def fit_kmeans_sweep(
     seed: int = 1,
     *,
     max_iter: int = MAX_ITER,
-    tolerance: float | None = None,
+    tolerance: float = TOLERANCE,
     subset: Sequence[str] | None = None,
 ) -> dict[int, Clustering]:
     """``fit_kmeans`` for several values of ``k`` at the price of one: they share every pass."""
@@ -112,8 +114,8 @@ def fit_kmeans_sweep(
         raise ValueError(f"k must be at least 1, not {min(ks)}.")
     cols = numeric_names(df.schema)[:2] if cols is None else list(cols)
     fitted: dict[int, Clustering] = {}
-    with _point_blocks(df, cols, subset) as (blocks, rows, _):
-        points, weights = _start_sample(blocks, rows, seed)
+    with _point_blocks(df, cols, subset) as (blocks, mean):
+        points, weights = _seed_candidates(blocks, mean, max(ks), seed)
         moving = {
             k: centroids.fit_block(points, weights, k, seed, _START_ITER, _START_RUNS, 1e-6)[0]
             for k in ks
@@ -127,7 +129,7 @@ def fit_kmeans_sweep(
                 refilled = _refill(blocks, model, k) if iteration < max_iter + k else None
                 if refilled is not None:
                     moving[k] = refilled
-                elif iteration >= max_iter or (iteration > 0 and _has_converged(totals, tolerance)):
+                elif iteration >= max_iter or _has_converged(totals, tolerance):
                     fitted[k] = _without_empty(model)
                 else:
                     moving[k] = centroids.in_order(model.means)
@@ -150,7 +152,7 @@ def fit_kmeans_from_mean(
     ``factors``, and one without rows stays where it is. A centre's rows are those that the last
     iteration gave it.
     """
-    with _point_blocks(df, cols, subset) as (blocks, _, mean):
+    with _point_blocks(df, cols, subset) as (blocks, mean):
         centers = np.outer(factors, mean)
         for iteration in range(1, max_iter + 1):
             (totals,) = _tally_all(blocks, [centers])
@@ -168,7 +170,7 @@ def kmeans_centers(
     subset: Sequence[str] | None = None,
 ) -> DataFrame:
     """The centres of ``fit_kmeans`` as a table: ``cluster_id`` and one double per column."""
-    model = fit_kmeans(df, cols, k, seed, tolerance=TOLERANCE, subset=subset)
+    model = fit_kmeans(df, cols, k, seed, subset=subset)
     return model.center_table(df.sparkSession)
 
 
@@ -197,36 +199,37 @@ def _coordinates_sql(cols: Sequence[str]) -> list[str]:
 @contextmanager
 def _point_blocks(
     df: DataFrame, cols: Sequence[str], subset: Sequence[str] | None
-) -> Iterator[tuple[Blocks, int, np.ndarray]]:
-    """The cached points, their number and their mean."""
+) -> Iterator[tuple[Blocks, np.ndarray]]:
+    """The cached points and their mean."""
     check_columns(df, cols, at_least=2)
     points = model_rows(df, cols, subset).selectExpr(*_coordinates_sql(cols))
     with packed_blocks(points, as_matrix) as blocks:
         sums = blocks.sum(lambda block: np.append(block.sum(axis=1), block.shape[1]), len(cols) + 1)
-        rows = int(sums[-1])
-        if not rows:
+        if not sums[-1]:
             raise NoUsableRows("There is no complete row to cluster.")
-        yield blocks, rows, sums[:-1] / rows
+        yield blocks, sums[:-1] / sums[-1]
 
 
-def _start_sample(blocks: Blocks, rows: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """A lightweight coreset (Bachem, Lucic and Krause, 2018): points and their weights.
+def _seed_candidates(
+    blocks: Blocks, mean: np.ndarray, k: int, seed: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Parallel k-means++ (Bahmani et al., 2012): candidate centres, and the rows nearest to each.
 
-    Far-out points are likelier to be drawn, so that small distant clusters get a starting centre.
+    In each pass, all rows compete to be drawn by their squared distance from the candidates so far.
     """
+    draws, candidates = max(_MIN_DRAWS, _DRAWS_PER_CENTER * k), np.empty((0, len(mean)))
+    for _ in range(_SEED_PASSES):
+        known = candidates if len(candidates) else mean[None]
+        offers = blocks.pick(partial(_strongest_bids, known, draws, seed))
+        drawn = offers.distinct().orderBy(F.desc("values")).limit(draws).toArrow()["values"].to_pylist()
+        candidates = np.unique(np.vstack([candidates, np.array(drawn)[:, 1:]]), axis=0)
+    (totals,) = _tally_all(blocks, [candidates])
+    return np.ascontiguousarray(candidates.T), centroids.row_counts(totals)
 
-    def draw(points: np.ndarray) -> np.ndarray:
-        spread = centroids.squared_distances(points, points.mean(axis=1)[None])[0]
-        importance = np.nan_to_num(spread / (spread.mean() or 1.0))
-        chances = np.minimum(1.0, START_SAMPLE / rows * (1 + importance) / 2)
-        drawn = block_random(points, seed).random(len(chances)) < chances
-        return np.column_stack([1 / chances[drawn], points.T[drawn]])
 
-    drawn = blocks.pick(draw).toArrow()["values"].to_pylist()
-    if not drawn:
-        drawn = [blocks.pick(lambda points: np.array([[1.0, *points[:, 0]]])).first()[0]]
-    sample = centroids.in_order(np.array(drawn))
-    return np.ascontiguousarray(sample[:, 1:].T), sample[:, 0]
+def _strongest_bids(centers: np.ndarray, draws: int, seed: int, points: np.ndarray) -> np.ndarray:
+    strengths, places = np.unique(centroids.bids(points, 1.0, centers, seed), return_index=True)
+    return np.column_stack([strengths[-draws:], points.T[places[-draws:]]])
 
 
 def _tally_all(blocks: Blocks, models: list[np.ndarray]) -> list[np.ndarray]:
@@ -241,9 +244,7 @@ def _tally_all(blocks: Blocks, models: list[np.ndarray]) -> list[np.ndarray]:
     return np.split(totals, np.cumsum(sizes)[:-1])
 
 
-def _has_converged(totals: np.ndarray, tolerance: float | None) -> bool:
-    if tolerance is None:
-        return centroids.is_settled(totals)
+def _has_converged(totals: np.ndarray, tolerance: float) -> bool:
     return bool(np.linalg.norm(centroids.moves(totals), axis=1).max() <= tolerance)
 
 

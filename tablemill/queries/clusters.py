@@ -27,7 +27,7 @@ _TRIP_CENTER = ("center[0] AS distance_km", "center[1] AS weight_kg")
 def kmeans_many_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten clusters of the deliveries on six measures, with each cluster's size and spread."""
     deliveries = read_table(spark, data_dir, "deliveries")
-    model = kmeans.fit_kmeans(deliveries, TRIP_MEASURES, k=10, tolerance=kmeans.TOLERANCE)
+    model = kmeans.fit_kmeans(deliveries, TRIP_MEASURES, k=10)
     return model.clusters(spark)
 
 

@@ -1,9 +1,9 @@
 """Least squares with an intercept and no penalty.
 
-A fit needs only the count, means and covariances of its columns. Spark gathers those in one pass,
-for one table, for every group of a table or for a stream, and the small system of equations is
-then solved exactly. Unlike MLlib's fallback on an iterative solver, that includes collinear
-features.
+Every fit is one pass that reduces the rows to a small summary, which is then solved exactly. Unlike
+MLlib's fallback on an iterative solver, that includes collinear features. A table or a stream is
+reduced to a QR factor. Groups, which are fitted only where that is well-conditioned, are reduced to
+their covariances by ordinary aggregates.
 """
 
 from collections.abc import Sequence
@@ -11,7 +11,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,15 +18,12 @@ from tablemill.errors import NoUsableRows
 from tablemill.frames import local_frame
 from tablemill.functions.columns import as_double_sql, column, double_sql
 from tablemill.functions.missing import all_finite
-from tablemill.operators.blocks import as_matrix, sum_over_batches
+from tablemill.operators.least_squares import Factored
 from tablemill.operators.prepare import check_regression, model_rows
 
 # A solution is safely unique if the features' correlation matrix has at least this determinant.
 MIN_DETERMINANT = 1e-9
 
-# Directions in which the standardised features vary less than this are rounding noise.
-_RANK_TOLERANCE = 1e-12
-
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -61,6 +57,14 @@ class LinearFit:
     rmse: float
     r2: float | None
 
+    @classmethod
+    def of(cls, summary: Factored, features: Sequence[str]) -> "LinearFit":
+        """The fit of a summary's last column on its others, which have these names."""
+        coefficients, intercept, residual, spread = summary.solve()
+        model = LinearModel(tuple(features), tuple(coefficients.tolist()), intercept)
+        r2 = 1 - residual / spread if spread > 0 else None
+        return cls(model, int(summary.rows), float(np.sqrt(residual / summary.rows)), r2)
+
     def table(self, spark: SparkSession) -> DataFrame:
         """The model's table, with ``rows_used``, ``rmse`` and ``r2`` in every row."""
         return self.model.table(spark).withColumns(
@@ -80,18 +84,21 @@ def fit_linear(
     If several solutions fit equally well, the one with the smallest standardised coefficients is
     returned. Raises ``InvalidColumns`` or ``NoUsableRows``.
     """
+    summary = Factored.of(regression_rows(df, target, features, subset))
+    if summary is None:
+        raise NoUsableRows("There is no complete row to fit.")
+    return LinearFit.of(summary, features)
+
+
+def regression_rows(
+    df: DataFrame, target: str, features: Sequence[str], subset: Sequence[str] | None = None
+) -> DataFrame:
+    """The features and then the target of the complete rows, as doubles. Works on streams."""
     check_regression(df, target, features)
     used = [*features, target]
-    rows = model_rows(df, used, subset).selectExpr(
+    return model_rows(df, used, subset).selectExpr(
         *(f"{as_double_sql(name)} AS x{i}" for i, name in enumerate(used))
     )
-    count, means, covariance = _table_moments(rows)
-    coefficients, intercept, _ = _solve(means, covariance)
-    variance = covariance[-1, -1]
-    residual = max(0.0, variance - coefficients @ covariance[-1, :-1])
-    model = LinearModel(tuple(features), tuple(coefficients.tolist()), intercept)
-    r2 = float(1 - residual / variance) if variance > 0 else None
-    return LinearFit(model, count, float(np.sqrt(residual)), r2)
 
 
 def linear_regression(
@@ -107,27 +114,35 @@ def linear_regression_by(df: DataFrame, by: str, features: Column, target: Colum
     Returns ``by``, ``rows_used``, ``coefficients`` and ``intercept``. The last two are null unless
     the solution is safely unique: no feature is constant, and see ``MIN_DETERMINANT``.
     """
-    return solve_moments(column_moments(df, features, target, [by]), [by], unique_only=True)
 
+    @F.pandas_udf("coefficients array<double>, intercept double")
+    def solve_all(means: pd.Series, varies: pd.Series, triangles: pd.Series) -> pd.DataFrame:
+        solutions = map(_unique_solution, means, varies, triangles)
+        return pd.DataFrame(solutions, columns=["coefficients", "intercept"])
+
+    cells = F.sort_array(F.collect_list(F.struct("i", "j", "mean", "varies", "covariance")))
+    moments = _moments(df, by, F.array_append(features, target.cast("double")))
+    matrices = moments.groupBy("group").agg(F.max("count").alias("rows_used"), cells.alias("cells"))
+    diagonal = F.expr("filter(cells, cell -> cell.i = cell.j)")
+    solution = solve_all(diagonal["mean"], diagonal["varies"], "cells.covariance")
+    solved = matrices.withColumn("solution", solution)
+    return solved.select(F.col("group").alias(by), "rows_used", "solution.*")
 
-def column_moments(
-    df: DataFrame, features: Column, target: Column, by: Sequence[str] = ()
-) -> DataFrame:
+
+def _moments(df: DataFrame, by: str, numbers: Column) -> DataFrame:
     """One row per group and cell (``i``, ``j``) of the covariance matrix's lower triangle.
 
-    These are ordinary aggregates, so large groups shrink before the shuffle and ``df`` may be a
-    stream. The target is the last column of the matrix.
+    These are ordinary aggregates, so large groups shrink before the shuffle.
     """
-    keys = [column(name) for name in by]
-    values = df.select(*keys, F.array_append(features, target.cast("double")).alias("numbers"))
+    values = df.select(column(by).alias("group"), numbers.alias("numbers"))
     cells = values.select("*", F.posexplode("numbers").alias("i", "a")).select(
-        *keys, "i", "a", F.posexplode("numbers").alias("j", "b")
+        "group", "i", "a", F.posexplode("numbers").alias("j", "b")
     )
     return (
         cells.where("j <= i")
-        .groupBy(*keys, "i", "j")
+        .groupBy("group", "i", "j")
         .agg(
-            F.count("*").alias("rows_used"),
+            F.count("*").alias("count"),
             F.avg("a").alias("mean"),
             F.expr("(min(a) < max(a)) IS TRUE").alias("varies"),
             F.covar_pop("a", "b").alias("covariance"),
@@ -135,67 +150,16 @@ def column_moments(
     )
 
 
-def solve_moments(
-    moments: DataFrame, by: Sequence[str] = (), unique_only: bool = False
-) -> DataFrame:
-    """Turn ``column_moments`` into ``rows_used``, ``coefficients`` and ``intercept`` per group."""
-
-    def solve(means: np.ndarray, varies: np.ndarray, triangle: np.ndarray) -> tuple:
-        covariance = np.zeros((len(means), len(means)))
-        covariance[np.tril_indices(len(means))] = triangle
-        covariance = (covariance + np.tril(covariance, -1).T) * np.outer(varies, varies)
-        if not np.isfinite(covariance).all():
-            return None, None
-        coefficients, intercept, determinant = _solve(means, covariance)
-        if unique_only and determinant < MIN_DETERMINANT:
-            return None, None
-        return coefficients, intercept
-
-    @F.pandas_udf("coefficients array<double>, intercept double")
-    def solve_all(means: pd.Series, varies: pd.Series, triangles: pd.Series) -> pd.DataFrame:
-        solutions = map(solve, means, varies, triangles)
-        return pd.DataFrame(solutions, columns=["coefficients", "intercept"])
-
-    keys = [column(name) for name in by]
-    cells = F.sort_array(F.collect_list(F.struct("i", "j", "mean", "varies", "covariance")))
-    matrices = moments.groupBy(*keys).agg(
-        F.max("rows_used").alias("rows_used"), cells.alias("cells")
-    )
-    diagonal = F.expr("filter(cells, cell -> cell.i = cell.j)")
-    solution = solve_all(diagonal["mean"], diagonal["varies"], "cells.covariance")
-    solved = matrices.where("rows_used > 0").select(*keys, "rows_used", solution.alias("solution"))
-    return solved.select(*keys, "rows_used", "solution.*")
-
-
-def _table_moments(rows: DataFrame) -> tuple[int, np.ndarray, np.ndarray]:
-    """The count, means and covariance matrix of a table of doubles, by one matrix product a batch.
-
-    Values are measured from the first row. That keeps the sums from cancelling when a column is
-    far from zero, and makes a constant column's variance exactly zero.
-    """
-    first = rows.first()
-    if first is None:
-        raise NoUsableRows("There is no complete row to fit.")
-    origin = np.array(first)
-    size = len(origin) + 1
-
-    def products(batch: pa.RecordBatch) -> np.ndarray:
-        lines = np.vstack([np.ones(batch.num_rows), as_matrix(batch) - origin[:, None]])
-        return lines @ lines.T
-
-    sums = sum_over_batches(rows, products, size * size).reshape(size, size)
-    count = sums[0, 0]
-    offsets = sums[0, 1:] / count
-    return int(count), origin + offsets, sums[1:, 1:] / count - np.outer(offsets, offsets)
-
-
-def _solve(means: np.ndarray, covariance: np.ndarray) -> tuple[np.ndarray, float, float]:
-    """Coefficients, intercept and the determinant of the features' correlation matrix."""
-    variances = np.diag(covariance)[:-1]
-    scales = np.sqrt(np.where(variances > 0, variances, 1.0))
+def _unique_solution(means: np.ndarray, varies: np.ndarray, triangle: np.ndarray) -> tuple:
+    """One group's coefficients and intercept, or twice None if they are not safely unique."""
+    covariance = np.zeros((len(means), len(means)))
+    covariance[np.tril_indices(len(means))] = triangle
+    covariance = (covariance + np.tril(covariance, -1).T) * np.outer(varies, varies)
+    if not np.isfinite(covariance).all() or not (np.diag(covariance)[:-1] > 0).all():
+        return None, None
+    scales = np.sqrt(np.diag(covariance)[:-1])
     correlation = covariance[:-1, :-1] / np.outer(scales, scales)
-    standardised, _, _, spectrum = np.linalg.lstsq(
-        correlation, covariance[-1, :-1] / scales, rcond=_RANK_TOLERANCE
-    )
-    coefficients = standardised / scales
-    return coefficients, float(means[-1] - coefficients @ means[:-1]), float(spectrum.prod())
+    if np.linalg.det(correlation) < MIN_DETERMINANT:
+        return None, None
+    coefficients = np.linalg.solve(correlation, covariance[-1, :-1] / scales) / scales
+    return coefficients, float(means[-1] - coefficients @ means[:-1])

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from tablemill.errors import NoUsableRows
 from tablemill.frames import local_frame
-from tablemill.functions.columns import column, double_array
+from tablemill.functions.columns import column
 from tablemill.operators import centroids
 from tablemill.operators.itemsets import MIN_SUPPORT, count_baskets
 from tablemill.operators.kmeans import MAX_ITER, fit_kmeans
-from tablemill.operators.prepare import check_columns, check_regression, drop_incomplete, model_rows
-from tablemill.operators.regression import column_moments, solve_moments
+from tablemill.operators.least_squares import Factored
+from tablemill.operators.prepare import check_columns, drop_incomplete, model_rows
+from tablemill.operators.regression import LinearFit, regression_rows
 from tablemill.operators.subset_mining import mine_subsets
 from tablemill.operators.tree_model import Tree
 from tablemill.operators.trees import tree_predict
@@ -22,25 +23,41 @@ from tablemill.storage.batch_tables import BatchTable
 from tablemill.streaming.live import LiveResult, for_each_batch, live_rows, live_snapshot
 
 MICRO_CLUSTERS_PER_CENTER = 16
-_MICRO_ITER = 1
 _CLUSTER_STARTS = 8
 _CLUSTERS = "array<struct<cluster_id: int, center: array<double>, row_count: bigint>>"
+_TERMS = "array<struct<feature: string, coefficient: double, intercept: double, rows_used: bigint>>"
 
 
 def live_linear_regression(
     stream: DataFrame, target: str, features: Sequence[str], root: str
 ) -> LiveResult:
-    """The exact least-squares fit of all complete rows so far. The state is their moments."""
-    check_regression(stream, target, features)
-    rows = model_rows(stream, [*features, target])
+    """The exact least-squares fit of all complete rows so far. The state is their QR factor.
 
-    def solve(moments: DataFrame) -> DataFrame:
-        named = F.posexplode(F.lit(list(features))).alias("position", "feature")
-        coefficient = F.get("coefficients", "position").alias("coefficient")
-        terms = solve_moments(moments).select("*", named)
-        return terms.select("feature", coefficient, "intercept", "rows_used")
+    Gives one row per ``feature``: its ``coefficient``, the ``intercept`` and ``rows_used``.
+    """
+    spark = stream.sparkSession
+    table = BatchTable(spark, f"{root}/table")
+
+    def update(batch_id: int, rows: DataFrame) -> None:
+        stored = table.read()
+        earlier = [] if stored is None else stored.first().summaries
+        parts = list(filter(None, [*map(Factored.unpack, earlier), Factored.of(rows)]))
+        summaries, terms = [], []
+        if parts:
+            summary = Factored.merge(parts)
+            fit = LinearFit.of(summary, features)
+            named = zip(features, fit.model.coefficients)
+            summaries = [summary.packed()]
+            terms = [(*term, fit.model.intercept, fit.rows_used) for term in named]
+        schema = f"summaries array<array<double>>, terms {_TERMS}"
+        table.replace(batch_id, local_frame(spark, [(summaries, terms)], schema))
+
+    def read() -> DataFrame | None:
+        stored = table.read()
+        return None if stored is None else stored.select(F.inline("terms"))
 
-    return live_snapshot(column_moments(rows, double_array(features), column(target)), root, solve)
+    rows = regression_rows(stream, target, features)
+    return LiveResult(spark, for_each_batch(rows, root, "append", update), read)
 
 
 def live_itemsets(
@@ -78,7 +95,7 @@ def live_kmeans(
 
     def update(batch_id: int, rows: DataFrame) -> None:
         try:
-            fresh = fit_kmeans(rows, cols, micro_k, seed, max_iter=_MICRO_ITER)
+            fresh = fit_kmeans(rows, cols, micro_k, seed)
         except NoUsableRows:
             return
         weighted = list(zip(fresh.means.tolist(), fresh.row_counts.tolist()))

@@ -53,13 +53,22 @@ def test_rows_go_to_their_nearest_centre_or_to_none(blobs):
 
 
 def test_there_is_one_centre_per_distinct_point_even_if_the_start_misses_some(spark, monkeypatch):
-    monkeypatch.setattr(kmeans, "START_SAMPLE", 0)
+    for name, value in {"_SEED_PASSES": 1, "_DRAWS_PER_CENTER": 0, "_MIN_DRAWS": 1}.items():
+        monkeypatch.setattr(kmeans, name, value)
     df = spark.range(3000).selectExpr("IF(id < 2, id + 1, 0.1D) AS x", "0.7D AS y")
     model = kmeans.fit_kmeans(df, k=5)
     np.testing.assert_allclose(model.centers, [[0.1, 0.7], [1, 0.7], [2, 0.7]])
     assert model.row_counts.tolist() == [2998, 1, 1]
 
 
+def test_seeding_sees_every_row_however_they_are_partitioned(spark):
+    df = spark.range(60_000).selectExpr("IF(id = 31337, 1e6, sin(id)) AS x", "20D * (id % 2) AS y")
+    one, many = (kmeans.fit_kmeans(df.repartition(n)) for n in (1, 5))
+    np.testing.assert_allclose(one.centers, many.centers, atol=1e-9)
+    assert sorted(one.row_counts) == [1, 29_999, 30_000]
+    assert np.linalg.norm(one.means - one.centers, axis=1).max() <= kmeans.TOLERANCE
+
+
 def test_a_fixed_start_ignores_partitioning_and_leaves_empty_centres(blobs):
     one, many = (
         kmeans.fit_kmeans_from_mean(blobs.repartition(n), FEATURES, [0, 1, 50]) for n in (1, 5)
@@ -94,6 +103,24 @@ def test_a_group_larger_than_a_block_is_clustered_on_all_its_rows(spark):
         own = [(row.center, row.row_count) for row in result if row.name == name]
         centers, counts = zip(*own)
         plain_models.assert_good_clustering(points, centers, 3, counts)
+    assert_same_rows(kmeans_by(df, "name", F.col("point")), result)
+
+
+def test_infinite_points_count_for_the_first_centre_and_move_none(spark):
+    rows = [("a", [0.0]), ("a", [9.0]), ("a", [math.inf]), ("a", [-math.inf]), ("b", [math.inf])]
+    clusters = kmeans_by(local_frame(spark, rows, "name string, x array<double>"), "name", F.col("x"), 2)
+    assert_same_rows(clusters, [("a", 0, [0.0], 3), ("a", 1, [9.0], 1), ("b", 0, [math.inf], 1)])
+
+
+@pytest.mark.parametrize("extreme_row", [0, 99_999])
+def test_one_extreme_row_does_not_disturb_least_squares(spark, extreme_row):
+    a, b = (f"IF(id = {extreme_row}, 99999999, {wave}(id))" for wave in ("sin", "cos"))
+    df = spark.range(100_000).selectExpr(f"{a} AS a", f"{b} AS b", "3 * a - 2 * b + 5 + sin(id * id) / 7 AS y")
+    table = df.toPandas().to_numpy()
+    coefficients, intercept = plain_models.least_squares(table[:, :2], table[:, 2])
+    fit = regression.fit_linear(df, "y", ["a", "b"])
+    assert [*fit.model.coefficients, fit.model.intercept] == pytest.approx([*coefficients, intercept])
+    assert fit.rmse == pytest.approx(np.std(table[:, 2] - table[:, :2] @ coefficients))
 
 
 def test_least_squares_recovers_a_planted_plane(grid):

@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablemill.functions.columns import column, double_sql, quoted
+from tablemill.functions.columns import column, quoted
 from tablemill.functions.missing import finite_or_null_sql
 from tablemill.functions.text_types import number_in_text_sql
 from tablemill.operators.per_column import measure_columns
 
-_WIDE_TYPES = (T.LongType, T.DecimalType)
+# A running variance in doubles stays accurate for numbers of up to this many digits.
+SAFE_DIGITS = 9
 
 
 def null_percentage_sql(value_count: str, row_count: str = "count(*)") -> str:
@@ -34,19 +35,31 @@ def stddev_sql(df: DataFrame, names: Sequence[str]) -> Callable[[str, str], str]
     """A function from a column's SQL, and that of its values as doubles, to their deviation.
 
     Ids tend to be huge and close together, which costs a running variance most of its digits. So
-    bigint and decimal columns are measured from one of their own values, found in the first rows.
+    bigint and wide decimal columns are measured from their minimum, which takes a pass over just
+    those columns, and become doubles only after that exact subtraction.
     """
-    wide = [name for name in names if isinstance(df.schema[name].dataType, _WIDE_TYPES)]
-    first_rows = df.select(*map(column, wide)).take(10) if wide and not df.isStreaming else []
-    origins = {quoted(name): value for row in first_rows for name, value in zip(wide, row) if value}
+    wide = [
+        field
+        for field in (df.schema[name] for name in names)
+        if field.dataType == T.LongType() or getattr(field.dataType, "precision", 0) > SAFE_DIGITS
+    ]
+    origins = {}
+    if wide and not df.isStreaming:
+        minima = df.agg(*(F.min(column(field.name)) for field in wide)).first()
+        for field, minimum in zip(wide, minima):
+            origins[quoted(field.name)] = f"CAST('{minimum or 0}' AS {field.dataType.simpleString()})"
 
     def deviation(value: str, number: str) -> str:
-        offset = f" - {double_sql(origins[value])}" if value in origins else ""
-        return f"stddev_samp({number}{offset})"
+        return f"stddev_samp({offset_sql(value, origins[value]) if value in origins else number})"
 
     return deviation
 
 
+def offset_sql(value: str, origin: str) -> str:
+    """The difference of two exact numbers as a double. It is rounded first only if it overflows."""
+    return f"coalesce(double(try_subtract({value}, {origin})), double({value}) - double({origin}))"
+
+
 def null_percentage(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``row_count``, ``null_count`` and ``null_percentage`` of every column but the ``by`` ones."""
 

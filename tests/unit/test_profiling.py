@@ -137,3 +137,16 @@ def test_splits_are_disjoint_and_complete(spark, key):
 def test_a_keyed_split_ignores_partitioning(spark):
     one, many = (splits.label_split(spark.range(500).repartition(n), key="id") for n in (1, 7))
     assert_same_rows(one, records(many))
+
+
+@pytest.mark.parametrize("nulls", ["id < 10", "id >= 1000"])
+def test_the_deviation_of_huge_close_numbers_is_exact_in_any_row_order(spark, nulls):
+    df = spark.range(1010).selectExpr(
+        f"IF({nulls}, NULL, id + {2**62}) AS ids",
+        f"IF({nulls}, NULL, id + {10**30}BD) AS serials",
+        f"IF(id % 2 = 0, {2**63 - 1}, {1 - 2**63}) AS extremes",
+    )
+    exact = [math.sqrt(1000 * 1001 / 12)] * 2 + [2**63 * math.sqrt(1010 / 1009)]
+    assert_same_rows(statistics.number_statistics(df)["column_name", "stddev"], zip(df.columns, exact))
+    described = profiling.describe_table(df).where("summary = 'stddev'").first()
+    assert list(map(float, described[1:])) == pytest.approx(exact)

@@ -8,8 +8,10 @@ from collections.abc import Sequence
 from itertools import pairwise
 
 import numpy as np
+from pyspark.sql import DataFrame
 
-from tablemill.operators.blocks import Blocks, block_random
+from tablemill.operators.blocks import Blocks
+from tablemill.operators.statistics import quantile_cuts
 from tablemill.operators.tree_model import Tree
 from tablemill.operators.tree_splits import Split, best_boundary, midpoint
 
@@ -17,7 +19,6 @@ WEIGHT, TOTAL, VARIANCE = -3, -2, -1
 
 # The most bins, over all nodes and features of a level, that every task may have to report.
 MAX_HISTOGRAM_BINS = 2**17
-QUANTILE_SAMPLE = 20_000
 
 
 def all_thresholds(blocks: Blocks, features: int, max_depth: int) -> list[list[float]] | None:
@@ -36,16 +37,10 @@ def all_thresholds(blocks: Blocks, features: int, max_depth: int) -> list[list[f
     return [[midpoint(*neighbours) for neighbours in pairwise(own)] for own in values]
 
 
-def quantile_thresholds(blocks: Blocks, rows: int, bins: int, seed: int) -> list[list[float]]:
-    """For each feature, up to ``bins - 1`` of its values that cut a sample into equal counts."""
-
-    def draw(block: np.ndarray) -> np.ndarray:
-        drawn = block_random(block, seed).random(block.shape[1]) < QUANTILE_SAMPLE / rows
-        return block[:WEIGHT, drawn].T
-
-    sample = np.array(blocks.pick(draw).toArrow()["values"].to_pylist())
-    cuts = np.quantile(sample, np.arange(1, bins) / bins, axis=0, method="inverted_cdf")
-    return [np.unique(own).tolist() for own in cuts.T]
+def quantile_thresholds(rows: DataFrame, features: Sequence[str], bins: int) -> list[list[float]]:
+    """For each feature, up to ``bins - 1`` of its values that cut all rows into equal counts."""
+    cuts = quantile_cuts(rows, features, bins).select("column_name", "cut_value").collect()
+    return [sorted({value for name, value in cuts if name == feature}) for feature in features]
 
 
 def splits_from_histograms(

@@ -62,6 +62,7 @@ def best_splits(cells: DataFrame, order: OrderedGroups) -> DataFrame:
     )
     useful = candidates.where(
         f"abs(left_mean - right_mean) > {_SAME_MEAN} * (abs(left_mean) + abs(right_mean))"
+        " AND NOT isnan(left_mean - right_mean)"
     ).selectExpr("*", "pow(left_mean - right_mean, 2) / (1 / left_rows + 1 / right_rows) AS gain")
     best = F.expr(
         f"""min(struct(

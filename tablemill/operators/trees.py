@@ -30,7 +30,6 @@ def tree_fit(
     target: str,
     features: Sequence[str],
     max_depth: int = 3,
-    seed: int = 1,
     *,
     max_bins: int | None = None,
     subset: Sequence[str] | None = None,
@@ -42,8 +41,8 @@ def tree_fit(
     to the earlier feature, then the lower threshold.
 
     Args:
-        max_bins: Try only quantiles, of a sample drawn with ``seed``, as thresholds. That is much
-            cheaper for continuous features, and all rows still decide between them.
+        max_bins: Try only quantiles of all rows as thresholds, which is much cheaper for
+            continuous features.
         subset: The only columns that have to be complete.
     """
     check_regression(train, target, features)
@@ -69,7 +68,7 @@ def tree_fit(
         if max_bins is None:
             thresholds = tree_histograms.all_thresholds(blocks, len(names), max_depth)
         else:
-            thresholds = tree_histograms.quantile_thresholds(blocks, count, max_bins, seed)
+            thresholds = tree_histograms.quantile_thresholds(rows, list(names), max_bins)
         if thresholds is None:
             search = _search_by_sorting(cells, stump.features)
         else:

@@ -4,92 +4,74 @@ FP-growth shuffles every basket once per item and builds each item's tree in one
 seldom repeat make those trees as large as the data. Count distribution (Agrawal and Shafer, 1996)
 leaves the rows where they are, as one bit per row and frequent item, and shuffles only counts.
 
-The candidates go to every task, so their number is checked. Beyond ``MAX_CANDIDATES``, MLlib's
-FP-growth takes over, which keeps the itemsets themselves distributed. Both ways are exact.
+Each size of frequent itemsets is a stored table, whose self-join gives the candidates of the next
+size. Those go to the counting tasks in chunks of a fixed size, one pass over the bitmaps per chunk.
 """
 
-from collections.abc import Iterator
-from functools import partial
-from itertools import combinations, groupby, islice
+from collections.abc import Iterator, Sequence
+from functools import partial, reduce
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tablemill.frames import local_frame, task_slots
+from tablemill.frames import local_frame
+from tablemill.functions.columns import text_sql
 from tablemill.functions.shares import min_count
 from tablemill.operators.blocks import Blocks, packed_blocks
+from tablemill.storage.workspace import materialize
 
-MAX_CANDIDATES = 500_000
-MAX_FREQUENT_ITEMS = 1_000
-
-# A pass also counts the next sizes on speculation, as long as it stays below this many candidates.
-_CHEAP_PASS = 20_000
-_CANDIDATES_PER_CHUNK = 512
-
-Itemset = tuple[int, ...]
+CANDIDATES_PER_PASS = 250_000
+_CANDIDATES_AT_ONCE = 512
+_COUNTED = "items array<int>, freq bigint"
 
 
 def mine_bitmaps(
-    baskets: DataFrame, min_support: float, max_candidates: int = MAX_CANDIDATES
+    baskets: DataFrame, min_support: float, candidates_per_pass: int = CANDIDATES_PER_PASS
 ) -> DataFrame:
     """The frequent itemsets of an ``items`` column: ``items``, ``freq`` and ``rows_used``.
 
     Null and repeated tokens within a basket are ignored.
     """
-    rows_used, occurrences = _commonest_items(baskets)
-    needed = min_count(min_support, rows_used)
-    tokens = sorted(token for token, count in occurrences.items() if count >= needed)
-    if len(tokens) > MAX_FREQUENT_ITEMS:
-        return _fp_growth(baskets, needed, rows_used)
-
-    frequent: dict[Itemset, int] = {}
-    candidates = [(item,) for item in range(len(tokens))]
+    rows_used, occurrences = _frequent_items(baskets, min_support)
+    needed, tokens = min_count(min_support, rows_used), sorted(occurrences)
+    singles = (([item], occurrences[token]) for item, token in enumerate(tokens))
+    found = [local_frame(baskets.sparkSession, singles, _COUNTED)]
     with packed_blocks(baskets.select("items"), partial(_bitmaps, tokens)) as blocks:
-        while candidates:
-            if len(frequent) + len(candidates) > max_candidates:
-                return _fp_growth(baskets, needed, rows_used)
-            sizes = _with_cheap_successors(candidates)
-            frequent |= {itemset: n for itemset, n in _count(blocks, sizes) if n >= needed}
-            level = [itemset for itemset in sizes[-1] if itemset in frequent]
-            candidates = list(islice(_larger_itemsets(level), max_candidates + 1))
-
-    rows = (([tokens[i] for i in itemset], count, rows_used) for itemset, count in frequent.items())
-    schema = "items array<string>, freq bigint, rows_used bigint"
-    return local_frame(baskets.sparkSession, rows, schema)
-
-
-def _commonest_items(baskets: DataFrame) -> tuple[int, dict[str, int]]:
-    """The number of baskets, and how often the ``MAX_FREQUENT_ITEMS + 1`` top tokens occur."""
-    # A null put in front of every basket counts the baskets in the same aggregation.
-    tokens = baskets.selectExpr("posexplode(array_prepend(items, string(NULL))) AS (i, token)")
-    counts = tokens.where("i = 0 OR token IS NOT NULL").groupBy("token").count()
-    commonest = counts.orderBy(F.col("token").isNotNull(), F.desc("count"))
-    occurrences = dict(commonest.take(MAX_FREQUENT_ITEMS + 2))
-    return occurrences.pop(None, 0), occurrences
-
-
-def _larger_itemsets(level: list[Itemset]) -> Iterator[Itemset]:
-    """In order, the itemsets with one more item whose subsets all are in the sorted ``level``."""
-    known = set(level)
-    for prefix, siblings in groupby(level, key=lambda itemset: itemset[:-1]):
-        for pair in combinations([itemset[-1] for itemset in siblings], 2):
-            larger = prefix + pair
-            if all(larger[:i] + larger[i + 1 :] in known for i in range(len(prefix))):
-                yield larger
-
-
-def _with_cheap_successors(candidates: list[Itemset]) -> list[list[Itemset]]:
-    sizes = [candidates]
-    while (room := _CHEAP_PASS - sum(map(len, sizes))) > 0:
-        successors = list(islice(_larger_itemsets(sizes[-1]), room + 1))
-        if not 0 < len(successors) <= room:
-            break
-        sizes.append(successors)
-    return sizes
+        level = found
+        while level:
+            candidates = _larger_itemsets(reduce(DataFrame.union, level)).toLocalIterator()
+            counted = (_count(blocks, chunk) for chunk in batched(candidates, candidates_per_pass))
+            level = [materialize(chunk.where(F.col("freq") >= needed)) for chunk in counted]
+            found = found + level
+
+    spelled = f"CAST(array({', '.join(map(text_sql, tokens))}) AS ARRAY<STRING>)"
+    return reduce(DataFrame.union, found).selectExpr(
+        f"transform(items, item -> {spelled}[item]) AS items", "freq", f"{rows_used}L AS rows_used"
+    )
+
+
+def _frequent_items(baskets: DataFrame, min_support: float) -> tuple[int, dict[str, int]]:
+    """The number of baskets, and how many hold each frequent token.
+
+    Those tokens are at most the mean size of a basket divided by ``min_support``.
+    """
+    # A null put into every basket counts the baskets in the same aggregation.
+    tokens = baskets.selectExpr("explode(array_union(items, array(string(NULL)))) AS token")
+    counts = materialize(tokens.groupBy("token").count())
+    rows_used = counts.agg(F.max("count")).first()[0] or 0
+    frequent = counts.where(F.col("count") >= min_count(min_support, rows_used))
+    return rows_used, dict(frequent.dropna().collect())
+
+
+def _larger_itemsets(level: DataFrame) -> DataFrame:
+    """The unions of each two itemsets of a level that differ in their last item only."""
+    split = level.selectExpr("slice(items, 1, size(items) - 1) AS prefix", "array_max(items) AS last")
+    siblings = split.join(split.withColumnRenamed("last", "next"), "prefix").where("last < next")
+    return siblings.selectExpr("concat(prefix, array(last, next)) AS items").hint("rebalance")
 
 
 def _bitmaps(tokens: list[str], batch: pa.RecordBatch) -> np.ndarray:
@@ -102,27 +84,19 @@ def _bitmaps(tokens: list[str], batch: pa.RecordBatch) -> np.ndarray:
     return np.packbits(holds[:-1], axis=1).view(np.uint64)
 
 
-def _count(blocks: Blocks, sizes: list[list[Itemset]]) -> Iterator[tuple[Itemset, int]]:
-    """One pass that counts the baskets holding each candidate."""
-    chunks = [
-        np.array(candidates[start : start + _CANDIDATES_PER_CHUNK], dtype=np.int16).T
-        for candidates in sizes
-        for start in range(0, len(candidates), _CANDIDATES_PER_CHUNK)
-    ]
+def _count(blocks: Blocks, chunk: Sequence[Row]) -> DataFrame:
+    """One pass that counts the baskets holding each candidate, leaving out those that none holds."""
+    candidates = np.array([items for (items,) in chunk], np.int32)
 
     def count(bitmaps: np.ndarray) -> np.ndarray:
-        holders = (np.bitwise_and.reduce(bitmaps[chunk]) for chunk in chunks)
-        return np.concatenate([np.bitwise_count(words).sum(axis=1) for words in holders])
+        parts = np.array_split(candidates, 1 + len(candidates) // _CANDIDATES_AT_ONCE)
+        holders = (np.bitwise_and.reduce(bitmaps[part.T]) for part in parts)
+        return np.concatenate([np.bitwise_count(words).sum(1, np.int64) for words in holders])
 
-    itemsets = [itemset for candidates in sizes for itemset in candidates]
-    return zip(itemsets, map(int, blocks.sum(count, len(itemsets))))
+    def count_task(own_blocks: Iterator[np.ndarray]) -> pa.RecordBatch:
+        counts = sum(map(count, own_blocks), np.zeros(len(candidates), np.int64))
+        offsets = np.arange(0, candidates.size + 1, candidates.shape[1])
+        items = pa.ListArray.from_arrays(offsets, candidates.ravel())
+        return pa.record_batch({"items": items, "freq": counts}).filter(counts > 0)
 
-
-def _fp_growth(baskets: DataFrame, needed: int, rows_used: int) -> DataFrame:
-    # MLlib takes the ceiling of support times rows; half a row less makes that exactly ``needed``.
-    miner = FPGrowth(
-        minSupport=(needed - 0.5) / rows_used, numPartitions=task_slots(baskets.sparkSession)
-    )
-    sets = baskets.selectExpr("array_distinct(array_compact(items)) AS items")
-    itemsets = miner.fit(sets).freqItemsets
-    return itemsets.selectExpr("sort_array(items) AS items", "freq", f"{rows_used}L AS rows_used")
+    return blocks.per_task(count_task, _COUNTED).groupBy("items").agg(F.sum("freq").alias("freq"))

@@ -41,10 +41,10 @@ def test_a_tenth_of_the_rows_is_enough(shirts):
     "mine",
     [
         lambda df: mine_bitmaps(df, 0.1),
-        lambda df: mine_bitmaps(df, 0.1, max_candidates=3),
+        lambda df: mine_bitmaps(df, 0.1, candidates_per_pass=25),
         lambda df: mine_subsets(df.withColumn("weight", F.lit(1)), 12, 0.1),
     ],
-    ids=["bitmaps", "too many candidates", "subsets in steps"],
+    ids=["bitmaps", "several passes a level", "subsets in steps"],
 )
 def test_miners_agree_with_brute_force(spark, mine):
     chance = random.Random(1)
@@ -102,3 +102,18 @@ def test_rules_fill_the_gaps_that_they_can(spark, shirts):
     unknown = [(2, "weight"), (3, "color"), (3, "weight")]
     expected = [(1, "color", "blue", 0.6), *((*gap, None, None) for gap in unknown)]
     assert_same_rows(rules.suggest_missing(df, "id", shirts.columns, mined), expected)
+
+
+def test_thousands_of_frequent_items_are_mined_into_a_stored_result(spark):
+    df = spark.range(1100).selectExpr("array(string(id), string((id + 1) % 1100)) AS items")
+    found = mine_bitmaps(df, 1 / 2000)
+    assert_same_rows(found.groupBy(F.size("items"), "freq").count(), [(1, 2, 1100), (2, 1, 1100)])
+    assert found.inputFiles()
+
+
+def test_a_sample_of_a_large_table_gives_supports_within_the_error(spark):
+    df = spark.range(1_000_000).selectExpr("id % 2 AS a", "id % 3 AS b")
+    rows = itemsets.approx_frequent_itemsets(df, ["a", "b"]).collect()
+    estimates = sorted(row.support_estimate for row in rows)
+    assert estimates == pytest.approx([1 / 6] * 6 + [1 / 3] * 3 + [1 / 2] * 2, abs=0.01)
+    assert estimates[-1] != 1 / 2

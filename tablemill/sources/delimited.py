@@ -1,24 +1,31 @@
 """Comma- and tab-separated files with a header line."""
 
-import re
-from urllib.parse import unquote
+import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
 
 from tablemill.functions.columns import quoted
-from tablemill.functions.delimited import decode_text, split_fields, split_records
+from tablemill.functions.delimited import decode_text, header_names, split_fields, split_records
 from tablemill.functions.text_types import inferred_type, parse_text_sql
-from tablemill.sources.schemas import Schema, as_struct, pin_types, text_schema
+from tablemill.sources.schemas import Schema, as_struct, pin_positions, text_schema
 from tablemill.sources.whole_files import read_whole_files
 
+logger = logging.getLogger(__name__)
+
 # A quote inside a quoted field is doubled, and a backslash is an ordinary character.
 DIALECT = {"header": True, "escape": '"'}
 
 WRONG_WIDTH = "wrong_width"
 BAD_VALUE = "bad_value"
 
+# With two non-characters as the separator and no quotes, the CSV reader yields whole lines.
+_WHOLE_LINES = {"sep": "\uffff\ufffe", "quote": "", "lineSep": "\n"}
+_LINE_WITHOUT_CR = r"IF(endswith(value, '\r'), left(value, length(value) - 1), value)"
+_HEADERS_TO_REPORT = 5
+
 
 def read_csv(
     spark: SparkSession,
@@ -35,18 +42,16 @@ def read_csv(
     empty or does not fit its column's type is null. Large files are split between tasks.
 
     Args:
-        schema: Declared names and types. Without it, names come from the header and types from
-            one extra pass over all values.
-        expected: Types to hold known columns to when the schema is inferred.
+        schema: Declared names and types. Without it, names come from the commonest header and
+            types from all values, at the price of a pass each.
+        expected: Names and types to hold the leading columns to when the schema is inferred.
         path_column: If given, a column of this name says which file each row came from.
         options: Options of Spark's CSV reader, such as ``multiline=True`` for quoted line breaks.
     """
-    options = DIALECT | options
     if schema is None:
-        schema = pin_types(infer_csv_schema(spark, path, **options), expected)
+        schema = pin_positions(infer_csv_schema(spark, path, **options), expected)
     schema = as_struct(schema)
-    text = spark.read.schema(text_schema(schema.names)).options(**options).csv(path)
-    return _typed(text, schema, path_column)
+    return _typed(_fields(spark.read, path, len(schema), options), schema, path_column)
 
 
 def read_tsv(spark: SparkSession, path: str, schema: Schema | None = None, **options) -> DataFrame:
@@ -59,17 +64,15 @@ def stream_csv(
 ) -> DataFrame:
     """The rows of the CSV files that arrive in a folder, typed as ``read_csv`` types them."""
     schema = as_struct(schema)
-    reader = spark.readStream.schema(text_schema(schema.names)).options(**DIALECT | options)
-    return _typed(reader.csv(folder), schema, path_column)
+    return _typed(_fields(spark.readStream, folder, len(schema), options), schema, path_column)
 
 
 def infer_csv_schema(spark: SparkSession, path: str, **options) -> T.StructType:
-    """Names from the header and types from all values. Empty if no file has a header."""
-    options = DIALECT | options
-    names = _header(spark, path, options)
+    """Names from the commonest header and types from all values. Empty without any header."""
+    names = _commonest_header(spark, path, options.get("sep", ","))
     if not names:
         return T.StructType()
-    text = spark.read.schema(text_schema(names)).options(**options).csv(path)
+    text = _fields(spark.read, path, len(names), options).drop("path")
     cells = text.selectExpr("posexplode(array(*)) AS (position, value)")
     types = dict(cells.groupBy("position").agg(inferred_type("value")).collect())
     fields = (f"{quoted(name)} {types.get(i, 'string')}" for i, name in enumerate(names))
@@ -104,20 +107,45 @@ def read_checked_csv(spark: SparkSession, path: str, schema: Schema, sep: str =
     return typed.withColumn("problem", problem).drop("fields")
 
 
-def _header(spark: SparkSession, path: str, options: dict) -> list[str]:
-    """The column names in one file. Given them all, Spark would list each of them again."""
-    lines = spark.read.text(path).where(F.col("value").rlike(r"[^\x00-\x20]"))
-    first_line = lines.select("_metadata.file_path").first()
-    if first_line is None:
-        return []
-    not_a_pattern = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(first_line.file_path))
-    return spark.read.options(**options).csv(not_a_pattern).columns
+def _commonest_header(spark: SparkSession, path: str, sep: str) -> list[str]:
+    """The column names that most files have; of equally common ones, the first by code point."""
+    starts = spark.read.text(path, lineSep="\n").where("_metadata.file_block_start = 0")
+    lines = starts.where(F.col("value").rlike(r"[^\x00-\x20]")).selectExpr(
+        "xxhash64(_metadata.file_path) AS file",
+        "monotonically_increasing_id() AS place",
+        f"{_LINE_WITHOUT_CR} AS line",
+    )
+    firsts = lines.groupBy("file").agg(F.min_by("line", "place").alias("line"))
+    names = header_names(split_fields(decode_text(F.col("line")), sep)).alias("names")
+    ranked = firsts.select(names).groupBy("names").count().orderBy(F.desc("count"), "names")
+    headers = ranked.take(1 + _HEADERS_TO_REPORT)
+    for other, files in headers[1:]:
+        logger.warning("%d of the files have the header %s; loading them by position.", files, other)
+    return headers[0].names if headers else []
+
+
+def _fields(
+    reader: DataFrameReader | DataStreamReader, path: str, width: int, options: dict
+) -> DataFrame:
+    """Each record's ``path``, and its first ``width`` fields as text: ``field_0`` and so on.
+
+    Spark would end a line at a lone CR too. So lines are cut at LF only, and parsed one by one.
+    """
+    options = DIALECT | options
+    fields = text_schema(f"field_{position}" for position in range(max(width, 1)))
+    if any(name.lower() == "multiline" and value for name, value in options.items()):
+        records = reader.schema(fields).options(**options).csv(path)
+        return records.selectExpr("_metadata.file_path AS path", "*")
+    lines = reader.schema("value string").options(**options | _WHOLE_LINES).csv(path)
+    parsed = F.from_csv(F.expr(_LINE_WITHOUT_CR), fields.simpleString(), options)
+    # Behind a generator, a line is parsed once however many of its fields a later filter uses.
+    return lines.select(F.col("_metadata.file_path").alias("path"), F.inline(F.array(parsed)))
 
 
 def _typed(text: DataFrame, schema: T.StructType, path_column: str | None) -> DataFrame:
-    source = [f"_metadata.file_path AS {quoted(path_column)}"] if path_column else []
+    source = [f"path AS {quoted(path_column)}"] if path_column else []
     values = [
-        f"{parse_text_sql(quoted(field.name), field.dataType)} AS {quoted(field.name)}"
-        for field in schema
+        f"{parse_text_sql(f'field_{position}', field.dataType)} AS {quoted(field.name)}"
+        for position, field in enumerate(schema)
     ]
     return text.selectExpr(*source, *values)

@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablemill.frames import task_slots
 from tablemill.functions.columns import let
 from tablemill.functions.delimited import decode_text
 from tablemill.sources.schemas import Schema, as_struct, pin_types
@@ -44,11 +43,12 @@ def read_json(
 
 def infer_json_schema(spark: SparkSession, path: str, multiline: bool = True) -> T.StructType:
     """The union of the keys of all readable documents, sorted by name."""
-    # Given a path, Spark's multi-line inference can put every file into one task. Given texts, it
-    # keeps their partitioning.
+    # Given a path, Spark's multi-line inference can put every file into one task. Given a Dataset of
+    # texts, it keeps their partitioning. PySpark has no such overload, so the JVM's is called.
     texts = _documents(spark, path, multiline).select(decode_text(F.col("file_text")))
+    strings = getattr(texts._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())
     reader = spark.read.options(**_STRICT, mode="DROPMALFORMED")
-    return reader.json(texts.coalesce(task_slots(spark)).rdd.keys()).schema
+    return DataFrame(reader._jreader.json(strings), spark).schema
 
 
 def unreadable_json(files: DataFrame) -> DataFrame:

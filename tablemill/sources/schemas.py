@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablemill.functions.columns import column
+from tablemill.functions.columns import column, unused_name
 
 logger = logging.getLogger(__name__)
 
@@ -40,6 +40,18 @@ def pin_types(inferred: T.StructType, expected: Schema | None) -> T.StructType:
     return T.StructType([T.StructField(name, data_type) for name, data_type in types.items()])
 
 
+def pin_positions(inferred: T.StructType, expected: Schema | None) -> T.StructType:
+    """``pin_types`` for fields that map by position: the leading columns take the expected names."""
+    names = as_struct(expected).names if expected else []
+    fields = []
+    for position, field in enumerate(inferred):
+        name = names[position] if position < len(names) else unused_name(field.name, names)
+        if name != field.name:
+            logger.warning("Column %r is called %r in the files.", name, field.name)
+        fields.append(T.StructField(name, field.dataType))
+    return pin_types(T.StructType(fields), expected)
+
+
 def convert_columns(df: DataFrame, schema: Schema) -> DataFrame:
     """The schema's columns of ``df``, by name. An absent or inconvertible value is null."""
 

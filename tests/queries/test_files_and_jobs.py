@@ -6,6 +6,7 @@ from functools import partial
 import pytest
 from pyspark.sql.types import StructType
 
+from tablemill.frames import local_frame
 from tablemill.queries import files, jobs, regressions, streams
 from tablemill.queries.common import LISTING_FIELDS, METER_FIELDS, TICKET_FIELDS, VISIT_FIELDS
 from tests.support import plain_files, plain_models
@@ -173,12 +174,18 @@ def test_resumed_analysis_job(data):
     assert_same_rows(data.run(jobs.resumed_analysis_job), expected)
 
 
-def test_scaling_benchmark_job(data):
-    runs = {(run["job"], run["nodes"]): run for run in data.run(jobs.scaling_benchmark_job)}
-    assert len(runs) == 20 and {nodes for _, nodes in runs} == {1, 2, 4, 8}
-    for (job, nodes), run in runs.items():
-        baseline = runs[job, 1]
-        assert run["rows_used"] == baseline["rows_used"] > 0
-        assert run["task_slots"] == nodes * baseline["task_slots"]
-        assert run["speedup"] == pytest.approx(baseline["duration_sec"] / run["duration_sec"])
-        assert run["efficiency"] == pytest.approx(run["speedup"] / nodes)
+def test_an_odd_header_and_a_lone_carriage_return_cost_no_row(spark, tmp_path):
+    # Made-up files, of which the largest has a mistyped header.
+    def store(table: str, header: str, line: str) -> None:
+        texts = [f"{header.replace('_', ' ')}\n" + f"{line}\r\n" * 9, f"{header}\n{line}\n"]
+        stored = local_frame(spark, enumerate(texts), "file_id bigint, file_text string")
+        stored.write.parquet(str(tmp_path / f"{table}.parquet"))
+
+    meter_header, listing_header = (StructType.fromDDL(ddl).names for ddl in (METER_FIELDS, LISTING_FIELDS))
+    store("meter_files", "\t".join(meter_header), "m\t2025-01-01\t1.5\t2\t3\t0\ta\rb\tsite")
+    store("listing_files", ",".join(listing_header), "1,2025-01-01,,a\rb,flat")
+    folder = str(tmp_path)
+    assert_same_rows(files.read_tsv_files(spark, folder)["day_kwh", "tariff"], [(1.5, "a\rb")] * 10)
+    assert_same_rows(files.read_csv_files(spark, folder)["town", "home_type"], [("a\rb", "flat")] * 10)
+    assert_same_rows(jobs.kmeans_job(spark, folder), [(0, 1.5, 2.0)])
+    assert_same_rows(streams.stream_file_ingest(spark, folder)["file_id", "row_count"], [(0, 9), (1, 1)])

@@ -13,7 +13,7 @@ class StoredStatistics:
     """The ``number_statistics`` of all rows loaded so far, stored under ``path``."""
 
     def __init__(self, spark: SparkSession, path: str, columns: Sequence[str]):
-        self._table = BatchTable(spark, path)
+        self._table = BatchTable(spark, path, keep_history=True)
         self._columns = columns
 
     def merge(self, load: str, rows: DataFrame) -> None:

@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -49,6 +50,17 @@ class SharedPath:
         names = (status.getPath().getName() for status in file_system.listStatus(path))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def count_numbered(self, at_least: int = 0) -> int:
+        """How many of ``0.json``, ``1.json`` and so on this folder holds, by a few probes."""
+
+        def is_absent(number: int) -> bool:
+            return not (self / f"{number}.json").exists()
+
+        reach = 1
+        while not is_absent(at_least + reach - 1):
+            reach *= 2
+        return at_least + bisect_left(range(at_least, at_least + reach - 1), True, key=is_absent)
+
     def make_folder(self) -> None:
         file_system, path = self._resolve()
         file_system.mkdirs(path)
@@ -63,6 +75,12 @@ class SharedPath:
         if not file_system.rename(path, target_path):
             raise OSError(f"Could not move {self} to {target}.")
 
+    def remove(self) -> None:
+        """Delete this folder. Use it only on one that the caller itself has made under a new name."""
+        file_system, path = self._resolve()
+        file_system.delete(path, True)
+        file_system.cancelDeleteOnExit(path)
+
     def write_json(self, record: dict[str, Any]) -> None:
         """Create this file with one line of UTF-8 JSON. Readers see all of it or nothing."""
         draft = self._hidden_sibling()

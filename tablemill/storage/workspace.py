@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,8 @@ from tablemill.storage.paths import SharedPath
 # With small row groups, whatever one task writes can be read back by many.
 ROW_GROUP_BYTES = 8 * 2**20
 
+_short_lived: ContextVar[list[SharedPath]] = ContextVar("short_lived")
+
 
 def shared_root(spark: SparkSession) -> SharedPath:
     """The session's shared folder. Only a single-machine session falls back on a temporary one."""
@@ -36,9 +39,22 @@ def materialize(df: DataFrame) -> DataFrame:
     This cuts lineage in a way that survives lost executors, and gives the optimizer real sizes.
     """
     spark = df.sparkSession
-    path = str(shared_root(spark).new_temporary_child("intermediate"))
-    df.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path, mode="append")
-    return spark.read.schema(df.schema).parquet(path)
+    folder = shared_root(spark).new_temporary_child("intermediate")
+    _short_lived.get([]).append(folder)
+    df.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(str(folder), mode="append")
+    return spark.read.schema(df.schema).parquet(str(folder))
+
+
+@contextmanager
+def releasing_intermediates() -> Iterator[None]:
+    """At the end of the block, remove the tables that ``materialize`` has written within it."""
+    token = _short_lived.set(folders := [])
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for folder in folders:
+            folder.remove()
 
 
 @contextmanager

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tablemill.storage.batch_tables import BatchTable
-from tablemill.storage.workspace import cached
+from tablemill.storage.workspace import cached, releasing_intermediates
 
 
 @dataclass(frozen=True)
@@ -57,6 +57,7 @@ def for_each_batch(
 ) -> DataStreamWriter:
     """A writer that calls ``handle`` with each micro-batch's id and rows."""
 
+    @releasing_intermediates()
     def on_batch(rows: DataFrame, batch_id: int) -> None:
         if mode == "append":
             handle(batch_id, rows)

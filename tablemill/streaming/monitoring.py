@@ -9,7 +9,7 @@ from tablemill.frames import join_groups
 from tablemill.functions.columns import column
 from tablemill.operators.scaling import RUN_ORDER, scaling_metrics
 from tablemill.operators.status import ENTRY_ORDER, current_status, status_counts, status_table
-from tablemill.storage.batch_tables import BatchTable, KeyedTable
+from tablemill.storage.batch_tables import KeyedTable
 from tablemill.storage.workspace import cached
 from tablemill.streaming.live import LiveResult, for_each_batch
 
@@ -18,31 +18,32 @@ def live_status_counts(entries: DataFrame, root: str) -> LiveResult:
     """The ``status_counts`` of a stream of status entries.
 
     Each job's current entry is kept in a stored table, which a late or repeated entry leaves as
-    it is.
+    it is. A micro-batch writes only its own entries, and the jobs are counted when they are read.
     """
-    spark = entries.sparkSession
-    jobs = status_table(spark, f"{root}/jobs")
-    counts = BatchTable(spark, f"{root}/table")
+    jobs = status_table(entries.sparkSession, f"{root}/jobs")
 
     def update(batch_id: int, rows: DataFrame) -> None:
         jobs.upsert(batch_id, current_status(rows))
-        counts.replace(batch_id, status_counts(jobs.read()))
+
+    def read() -> DataFrame | None:
+        current = jobs.read()
+        return None if current is None else status_counts(current)
 
     needed = entries.select("job_id", "status", *ENTRY_ORDER)
-    return LiveResult(spark, for_each_batch(needed, root, "append", update), counts.read)
+    return LiveResult(entries.sparkSession, for_each_batch(needed, root, "append", update), read)
 
 
 def live_scaling_metrics(runs: DataFrame, by: Sequence[str], root: str) -> LiveResult:
     """The ``scaling_metrics`` of a stream of runs, corrected when a baseline arrives late.
 
-    A micro-batch recomputes only the groups that it has runs for, and writes only its own runs and
-    the stored ones whose baseline it changes.
+    A micro-batch reads and recomputes only the groups that it has runs for, and writes only its own
+    runs and the stored ones whose baseline it changes.
     """
-    table = KeyedTable(runs.sparkSession, f"{root}/table", [*by, "run_id"], ["revision"])
+    table = KeyedTable(runs.sparkSession, f"{root}/table", [*by, "run_id"], ["revision"], by)
 
     def update(batch_id: int, arrived: DataFrame) -> None:
         known = arrived.withColumn("stored", F.lit(None).cast("struct<baseline_run_id: bigint>"))
-        if (stored := table.read()) is not None:
+        if (stored := table.read_like(arrived)) is not None:
             groups = arrived.select(*map(column, by)).distinct()
             affected = join_groups(stored, groups, by, "left_semi")
             known = known.union(

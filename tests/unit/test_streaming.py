@@ -8,6 +8,8 @@ import pytest
 
 from tablemill.operators import itemsets, regression, scaling, statistics, status, trees
 from tablemill.sources.tables import stream_table
+from tablemill.storage.batch_tables import BatchTable
+from tablemill.storage.workspace import shared_root
 from tablemill.streaming import models, monitoring, profiles
 from tests.support.tables import assert_same_rows, records
 
@@ -130,3 +132,28 @@ def test_each_file_is_ingested_once_however_old(spark, tmp_path):
     (folder / "3.csv").write_text("n\n3\n")
     os.utime(folder / "3.csv", (1, 1))
     assert_same_rows(live.catch_up(), [(1, 1), (1, 1), (2, None), (3, 3)])
+
+
+def test_twenty_batches_leave_few_folders_and_never_reread_the_table(spark, tmp_path, monkeypatch):
+    log = spark.range(0, 200, 1, 20).selectExpr(
+        "string(id % 150) AS job_id",
+        "IF(id < 150, 'READY', 'FINISHED') AS status",
+        "timestamp_ntz '2025-01-01' AS written_at",
+        "id AS entry_id",
+        "date '2025-01-01' AS logged_on",
+    )
+    log.write.parquet(str(tmp_path / "feed.parquet"))
+    opened, read = [], BatchTable._read
+    monkeypatch.setattr(BatchTable, "_read", lambda *args: opened.extend(args[1]) or read(*args))
+
+    stream = stream_table(spark, str(tmp_path), "feed", bytes_per_batch=1)
+    counts = monitoring.live_status_counts(stream, str(tmp_path / "live")).catch_up()
+    assert_same_rows(counts["status", "jobs"], [("READY", 100), ("FINISHED", 50)])
+    assert len(opened) == len(set(opened))
+    assert len(list((tmp_path / "live" / "jobs" / "data").iterdir())) <= 8
+
+
+def test_a_batch_leaves_no_intermediate_table(spark, feed, rows):
+    before = shared_root(spark).names()
+    feed(rows, lambda stream, root: models.live_itemsets(stream, ["label"], root))
+    assert shared_root(spark).names() == before

@@ -6,7 +6,14 @@ class InvalidColumns(ValueError):
 
 
 class NoUsableRows(ValueError):
-    """Nothing is left to work on once unreadable files and incomplete rows are set aside."""
+    """Nothing is left to work on once unreadable files and incomplete rows are set aside.
+
+    ``rows_used`` counts the complete rows, all of which a split may have held out.
+    """
+
+    def __init__(self, message: str, rows_used: int = 0):
+        super().__init__(message)
+        self.rows_used = rows_used
 
 
 class UnsupportedFormat(ValueError):

@@ -45,7 +45,7 @@ class JobBatch:
     def _outcome(self, job_id: str, job: Job) -> tuple:
         status = self.service.status(job_id)
         if status != "FINISHED":
-            return job.name, status, None, None, None
+            return job.name, status, None, self.service.details(job_id).get("rows_used"), None
         saved = self.service.result(job_id, job)
         summary = saved.summary()
         return job.name, status, summary["finished_in"], summary["rows_used"], saved.table().count()

@@ -7,10 +7,11 @@ from typing import Any, ClassVar, Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablemill.errors import NoUsableRows
 from tablemill.frames import local_frame
 from tablemill.functions.columns import column, unused_name
 from tablemill.operators.itemsets import MIN_SUPPORT, most_frequent_itemsets
-from tablemill.operators.kmeans import TOLERANCE, fit_kmeans
+from tablemill.operators.kmeans import fit_kmeans
 from tablemill.operators.prepare import check_columns, check_regression, drop_incomplete, model_rows
 from tablemill.operators.profiling import describe_columns, statistics_table
 from tablemill.operators.regression import fit_linear
@@ -88,7 +89,7 @@ class KMeansJob:
         return {"k": self.k, "cols": self.columns}
 
     def run(self, df: DataFrame) -> JobResult:
-        model = fit_kmeans(df, self.columns, self.k, tolerance=TOLERANCE)
+        model = fit_kmeans(df, self.columns, self.k)
         table = model.center_table(df.sparkSession, "Cluster ID")
         summary = {"k": self.k, "columns": model.columns}
         return JobResult(table, summary, int(model.row_counts.sum()))
@@ -141,6 +142,8 @@ class DecisionTreeJob:
         kept = used if self.key in (None, *used) else [*used, self.key]
         rows = materialize(model_rows(df, used).select(*map(column, kept)))
         train, test = train_test_split(rows, key=self.key)
+        if train.isEmpty():
+            raise NoUsableRows("There is no training row to fit.", rows.count())
         tree = tree_fit(train, self.target, self.features, self.max_depth, max_bins=self.max_bins)
 
         prediction, rank = (unused_name(name, kept) for name in ("prediction", "rank"))

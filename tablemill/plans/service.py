@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablemill.errors import NoUsableRows
+from tablemill.frames import local_frame
 from tablemill.operators.scaling import scaling_metrics
 from tablemill.plans.jobs import Job
 from tablemill.plans.saved_results import SavedResult
@@ -113,9 +114,11 @@ class JobService:
 
     def status(self, job_id: str) -> str | None:
         """The job's current status, or None if it has never been seen."""
-        entries = self.root / "status" / job_id
-        names = entries.names()
-        return (entries / names[-1]).read_json()["status"] if names else None
+        return self._latest_entry(job_id).get("status")
+
+    def details(self, job_id: str) -> dict[str, Any]:
+        """What was recorded with the job's current status."""
+        return json.loads(self._latest_entry(job_id).get("extra") or "{}")
 
     def status_log(self) -> DataFrame:
         """All entries of all jobs, as the functions of ``operators.status`` take them."""
@@ -127,6 +130,11 @@ class JobService:
         runs = self.spark.read.schema(TIMING_SCHEMA).json(str(self.root / "timings"))
         return scaling_metrics(runs)
 
+    def _latest_entry(self, job_id: str) -> dict[str, Any]:
+        entries = self.root / "status" / job_id
+        names = entries.names()
+        return (entries / names[-1]).read_json() if names else {}
+
     def _receive(self) -> str:
         job_id = f"{dt.datetime.now(dt.UTC):%Y%m%d_%H%M%S}_{uuid.uuid4().hex[:8]}"
         self.record(job_id, "RECEIVED")
@@ -160,8 +168,14 @@ class JobService:
         run_id = time.time_ns()
         run = {"run_id": run_id, "job": job.name, "nodes": self.nodes, "duration_sec": seconds}
         (self.root / "timings" / f"{run_id}.json").write_json(run)
-        this_run = (F.col("job") == job.name) & (F.col("run_id") == run_id)
-        (rated,) = self.timings().where(this_run).collect()
+        baselines = self.root / "baselines" / job.table_name
+        runs, known = [run], baselines.count_numbered()
+        if self.nodes == 1:
+            (baselines / f"{known}.json").write_json(run)
+        elif known:
+            runs.append((baselines / f"{known - 1}.json").read_json())
+        compared = local_frame(self.spark, map(dict.values, runs), TIMING_SCHEMA)
+        (rated,) = scaling_metrics(compared).where(F.col("run_id") == run_id).collect()
         return {
             "execution_time_sec": seconds,
             "nodes_setting": self.nodes,
@@ -173,6 +187,9 @@ class JobService:
     def _recording_failure(self, job_id: str) -> Iterator[None]:
         try:
             yield
+        except NoUsableRows as error:
+            self.record(job_id, "FAILED", error=str(error), rows_used=error.rows_used)
+            raise
         except Exception as error:
             self.record(job_id, "FAILED", error=str(error))
             raise

@@ -9,8 +9,10 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablemill.frames import latest_per_key
+from tablemill.frames import join_groups, latest_per_key
+from tablemill.operators.ordered import MIN_PIECE_ROWS, OrderedGroups, exact_median
 from tablemill.storage.batch_tables import KeyedTable
+from tablemill.storage.workspace import materialize
 
 ENTRY_ORDER = ("written_at", "entry_id", "logged_on")
 UNFINISHED = ("RECEIVED", "STORED", "VALIDATING", "RUNNING")
@@ -68,6 +70,36 @@ def stalled_jobs(log: DataFrame, patience: dt.timedelta = dt.timedelta(hours=1))
     )
 
 
+def stage_times(log: DataFrame, piece_rows: int = MIN_PIECE_ROWS) -> DataFrame:
+    """How long entries last until their job's next one, by ``status``, ``job`` and ``next_status``.
+
+    ``job`` is the one that a RUNNING entry names. A job's last entry has no next status and no
+    duration. Of an entry that came several times, the last arrival counts.
+    """
+    job = F.when(F.col("status") == "RUNNING", _detail("settings", "job", "string")).alias("job")
+    named = log.withColumn("settings", _whole_json("extra")).select("job_id", *ENTRY_ORDER, "status", job)
+    entries = materialize(latest_per_key(named, ["entry_id"], ["logged_on"]))
+
+    order = ["written_at", "entry_id"]
+    packed = entries.withColumn("entry", F.struct(*order, "status", "job"))
+    scanned = OrderedGroups.of(entries, ["job_id"], order, piece_rows).scan(packed, maxima=["entry"])
+    lasted = "timestampdiff(MICROSECOND, entry_before.written_at, written_at) / 1e6"
+    steps = scanned.selectExpr(
+        f"""stack(2, entry_before, status, {lasted},
+            IF(entry_id = entry_overall.entry_id, entry, NULL), NULL, NULL)
+            AS (entry, next_status, seconds)"""
+    )
+    stages = materialize(
+        steps.where("entry IS NOT NULL").select("entry.status", "entry.job", "next_status", "seconds")
+    )
+
+    keys = ["status", "job", "next_status"]
+    figures = ("count(*) AS entries", "avg(seconds) AS mean_sec", "max(seconds) AS max_sec")
+    totals = stages.groupBy(keys).agg(*map(F.expr, figures))
+    joined = join_groups(totals, exact_median(stages, keys, "seconds", piece_rows), keys, "left")
+    return joined.selectExpr(*keys, "entries", "mean_sec", "median AS median_sec", "max_sec")
+
+
 def _whole_json(text: str) -> Column:
     """The text as a variant, or null unless all of it is one JSON value.
 

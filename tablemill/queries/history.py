@@ -55,6 +55,27 @@ WHERE status IN ('RECEIVED', 'STORED', 'VALIDATING', 'RUNNING')
 """
 
 
+def status_stage_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where jobs spend their time, and at which stage they fail or stop."""
+    return status.stage_times(read_table(spark, data_dir, "status_log"))
+
+
+STATUS_STAGE_TIMES_SQL = """
+WITH entries AS (
+    SELECT DISTINCT ON (entry_id) *, try_cast(extra AS JSON) AS e FROM status_log
+    ORDER BY entry_id, logged_on DESC),
+stages AS (
+    SELECT status,
+           if(status = 'RUNNING' AND json_type(e, 'job') = 'VARCHAR', e->>'job', NULL) AS job,
+           lead(status) OVER in_order AS next_status,
+           (epoch_us(lead(written_at) OVER in_order) - epoch_us(written_at)) / 1e6 AS seconds
+    FROM entries WINDOW in_order AS (PARTITION BY job_id ORDER BY written_at, entry_id))
+SELECT status, job, next_status, count(*) AS entries, avg(seconds) AS mean_sec,
+       median(seconds) AS median_sec, max(seconds) AS max_sec
+FROM stages GROUP BY ALL
+"""
+
+
 def scaling_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's speedup and efficiency against its session's latest one-node run of the job."""
     runs = read_table(spark, data_dir, "run_timings")

@@ -86,3 +86,17 @@ def test_stalled_jobs_take_only_whole_and_rightly_typed_details(spark):
     blank = [(job_id, *[None] * 6) for job_id in ("mistyped", "cut", "trailing")]
     expected = [("good", "new", "Tree", None, 4, "p", ["b", "a"]), *blank]
     assert_same_rows(stalled.drop("status", "stalled_since"), expected)
+
+
+def test_stage_times_of_a_hot_job_do_not_depend_on_how_it_is_cut(spark):
+    log = spark.range(900).selectExpr(
+        "id AS entry_id",
+        "IF(id < 600, 'hot', string(id % 50)) AS job_id",
+        "array('READY', 'RUNNING', 'FINISHED')[int(id % 3)] AS status",
+        "timestamp_ntz '2025-01-01' + make_dt_interval(0, 0, 0, id * id % 997 / 4) AS written_at",
+        """IF(id % 2 = 0, '{"job": "K-Means"}', '{"job": "cut') AS extra""",
+        "date '2025-01-01' AS logged_on",
+    )
+    whole = records(status.stage_times(log.union(log)))
+    assert sum(row["entries"] for row in whole) == 900
+    assert_same_rows(status.stage_times(log, piece_rows=20), whole)

@@ -1,13 +1,14 @@
 """Receiving, storing and validating uploads."""
 
+import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablemill.frames import spread
 from tablemill.functions.file_names import file_type, name_on_disk, stored_name
 from tablemill.functions.text_types import NUMERIC_TYPES
+from tablemill.operators.prefilter import prefilter
 from tablemill.sources.uploads import ACCEPTED_TYPES, load_uploads
 from tablemill.storage.batch_tables import BatchTable
 from tablemill.storage.file_store import store_files
@@ -17,40 +18,55 @@ def take_in(uploads: DataFrame, root: str) -> DataFrame:
     """Store and validate the uploads that ``root`` has no status for. Returns all statuses.
 
     An upload of an unknown format is REFUSED. Any other is stored unchanged in ``root/uploads``,
-    and is then READY with its shape, or FAILED with its ``error``. Statuses are committed last, so
-    after a stop the next run stores the files that are still missing and records each upload once.
+    and is then READY with its shape, or FAILED with its ``error``. ``steps`` lists each status on
+    the way with its time. Statuses are committed last, so after a stop the next run stores the
+    files that are still missing and records each upload once. No file's bytes are shuffled.
     """
+    received_at = dt.datetime.now(dt.UTC)
     statuses = BatchTable(uploads.sparkSession, f"{root}/status")
-    recorded = statuses.read()
-    pending = spread(uploads)
-    if recorded is not None:
+    pending = uploads.select("job_id", "file_name")
+    if (recorded := statuses.read()) is not None:
         pending = pending.join(recorded, "job_id", "left_anti")
         if pending.isEmpty():
             return recorded
+        uploads = prefilter(uploads, pending, "job_id")
 
-    store = f"{root}/uploads"
-    kind, name = file_type(F.col("file_name")), F.col("stored_name")
+    kind = file_type(F.col("file_name"))
     is_accepted = kind.isin(*ACCEPTED_TYPES)
-    received = pending.withColumns(
-        {
-            "file_type": kind,
-            "stored_name": F.when(is_accepted, stored_name(F.col("job_id"), F.col("file_name"))),
-        }
-    )
-    store_files(received.where(is_accepted), store, name, F.col("file_bytes"))
+    name = F.when(is_accepted, stored_name(F.col("job_id"), F.col("file_name")))
+    store_files(uploads.where(is_accepted), f"{root}/uploads", name, F.col("file_bytes"))
+    stored_at = dt.datetime.now(dt.UTC)
 
     is_ready = F.col("names").isNotNull()
+    status = F.when(is_ready, "READY").when(is_accepted, "FAILED").otherwise("REFUSED")
+    earlier = {"RECEIVED": received_at, "STORED": stored_at, "VALIDATING": stored_at}
+    last = _step(status, F.current_timestamp())
+    steps = F.when(is_accepted, F.array(*map(_step, earlier, earlier.values()), last))
     numeric = F.filter("dtypes", lambda dtype: dtype.isin(*NUMERIC_TYPES))
-    outcomes = received.join(load_uploads(pending).schemas(), "job_id", "left").select(
+    outcomes = pending.join(load_uploads(uploads).schemas(), "job_id", "left").select(
         "job_id",
-        "file_type",
-        F.when(is_ready, "READY").when(is_accepted, "FAILED").otherwise("REFUSED").alias("status"),
-        "stored_name",
+        kind.alias("file_type"),
+        status.alias("status"),
+        name.alias("stored_name"),
         "row_count",
         F.array_size("names").alias("column_count"),
         F.when(is_ready, F.size(numeric)).alias("numeric_count"),
-        F.concat(F.lit(f"{store}/"), name_on_disk(name)).alias("file_path"),
+        _file_path(root, name).alias("file_path"),
         "error",
+        steps.otherwise(F.array(last)).alias("steps"),
     )
     statuses.append(uuid.uuid4().hex, outcomes)
     return statuses.read()
+
+
+def stored_file_path(spark: SparkSession, root: str, name: str) -> str:
+    """Where the upload with this ``stored_name`` lies, even if no file can bear such a name."""
+    return spark.range(1).select(_file_path(root, F.lit(name))).first()[0]
+
+
+def _file_path(root: str, name: Column) -> Column:
+    return F.concat(F.lit(f"{root}/uploads/"), name_on_disk(name))
+
+
+def _step(status: str | Column, time: dt.datetime | Column) -> Column:
+    return F.struct(F.lit(status).alias("status"), F.lit(time).alias("written_at"))

@@ -23,6 +23,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
+        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.driver.memory", "4g")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
@@ -36,4 +37,6 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data(request, spark) -> DataSet:
-    return DataSet(spark, Path(os.environ["TEST_DATA_DIR"]) / request.config.getoption("data_set"))
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
+    return DataSet(spark, Path(folder) / request.config.getoption("data_set"))

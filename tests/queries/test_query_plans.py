@@ -2,7 +2,9 @@
 
 import pytest
 
+from tablemill.plans.requests import load_requested
 from tablemill.queries import history, preparation, profiles, regressions
+from tablemill.sources.tables import read_table
 
 
 @pytest.fixture
@@ -52,3 +54,15 @@ def test_null_checks_reach_the_scan(plan):
 def test_grouped_regression_aggregates_before_it_shuffles(plan):
     below_first_shuffle = plan(regressions.linear_regression_by_shipper).rpartition("Exchange ")[2]
     assert "partial_covar_pop" in below_first_shuffle and "Python" not in below_first_shuffle
+
+
+def test_requested_uploads_are_scanned_once_and_cut_into_lines_before_any_shuffle(data, capsys):
+    session = data.spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    tables = (read_table(session, str(data.folder), name) for name in ("job_requests", "uploads"))
+    load_requested(*tables).rows.explain()
+    lines = capsys.readouterr().out.splitlines()
+    (scan,) = (n for n, line in enumerate(lines) if "FileScan" in line and "file_bytes" in line)
+    above_the_scan = "".join(lines[:scan])
+    assert "Exchange" not in above_the_scan.partition("Generate posexplode")[2]
+    assert above_the_scan.count("Exchange") == 1 and "SortMergeJoin" not in above_the_scan

@@ -1,13 +1,17 @@
 """What jobs save and record, and how they recover from stops."""
 
 import json
+import math
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tablemill.__main__ import main
 from tablemill.errors import InvalidColumns, NoUsableRows
 from tablemill.frames import local_frame
+from tablemill.operators import regression
+from tablemill.operators.splits import is_held_out
 from tablemill.plans import intake, queued_models, service
 from tablemill.plans.batch import JobBatch
 from tablemill.plans.incremental import StoredStatistics
@@ -20,7 +24,9 @@ from tablemill.plans.jobs import (
 )
 from tablemill.plans.quarantine import load_with_quarantine
 from tablemill.plans.request_queue import RequestQueue
+from tablemill.plans.requests import check_requests
 from tablemill.plans.service import JobService, Stopped
+from tablemill.plans.service_history import serve_with_history
 from tablemill.sources.delimited import read_checked_csv
 from tests.support.tables import assert_same_rows
 
@@ -126,6 +132,14 @@ def test_a_batch_survives_a_stop_and_a_crash_while_saving(spark, tmp_path, monke
     )
 
 
+def test_a_job_without_training_rows_fails_and_reports_its_rows(spark, tmp_path):
+    held_out = spark.range(50).where(is_held_out("id")).limit(2).selectExpr("id", "2 * id AS y")
+    steps = [(KMeansJob(), held_out.limit(0)), (DecisionTreeJob("y", ["id"], key="id"), held_out)]
+    batch = JobBatch(JobService(spark, str(tmp_path)), "batch", steps)
+    batch.start()
+    assert_same_rows(batch.report().drop("job"), [("FAILED", None, rows, None) for rows in (0, 2)])
+
+
 def test_intake_stores_and_records_nothing_twice(uploads, tmp_path, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(intake, "load_uploads", fail)
@@ -143,6 +157,70 @@ def test_intake_stores_and_records_nothing_twice(uploads, tmp_path, monkeypatch)
     )
 
 
+def request_table(spark, rows):
+    schema = "request_id long, job_id string, job string, feature_cols array<string>"
+    return local_frame(spark, rows, f"{schema}, target_col string").selectExpr(
+        "*", "1 AS nodes", "int(NULL) AS k", "int(NULL) AS max_depth"
+    )
+
+
+def upload_table(spark, texts: dict[str, str]):
+    rows = [(job_id, "made-up.csv", text.encode()) for job_id, text in texts.items()]
+    return local_frame(spark, rows, "job_id string, file_name string, file_bytes binary")
+
+
+def test_an_upload_is_found_by_its_stored_name_even_if_no_file_can_bear_it(spark, tmp_path):
+    upload = upload_table(spark, {"1": CSV}).withColumn("file_name", F.lit("é" * 200 + ".csv"))
+    name = intake.take_in(upload, str(tmp_path)).first().stored_name
+    assert Path(intake.stored_file_path(spark, str(tmp_path), name)).read_text() == CSV
+
+
+def test_rows_with_an_infinite_number_are_kept(spark):
+    rows = [(1, "1", "K-Means", None, None), (2, "1", "Decision Tree", ["x"], "prediction")]
+    rows.append((3, "1", "Decision Tree", ["prediction"], "x"))
+    uploads = upload_table(spark, {"1": CSV + "1e999,500,a\n" * 3})
+    checked = check_requests(request_table(spark, rows), uploads)
+    assert sum(row.row_count for row in queued_models.queued_kmeans(checked).collect()) == 43
+    scored = queued_models.queued_decision_trees(checked).where("row_no = 41")
+    assert_same_rows(scored["request_id", "prediction"], [(2, 500.0), (3, math.inf)])
+
+
+def test_a_fit_that_raises_fails_only_its_own_requests(spark, tmp_path, monkeypatch):
+    solve = regression._unique_solution
+
+    def solve_unless_cursed(means, *moments):
+        if means[0] == 666:
+            raise ArithmeticError("a cursed upload")
+        return solve(means, *moments)
+
+    monkeypatch.setattr(regression, "_unique_solution", solve_unless_cursed)
+    uploads = upload_table(spark, {"good": CSV, "bad": "x,prediction\n665,1\n667,2\n"})
+    rows = [(n, name, "Linear Regression", ["x"], "prediction") for n, name in enumerate(["good", "bad", "bad"])]
+    queue = RequestQueue(spark, str(tmp_path))
+    served = queue.serve(request_table(spark, rows), uploads)
+    outcomes = served.selectExpr("request_id", "status", "error LIKE '%a cursed upload%'")
+    assert_same_rows(outcomes, [(0, "FINISHED", None), (1, "FAILED", True), (2, "FAILED", True)])
+    assert queue.result_table(0).count() == 1
+
+
+def test_the_history_survives_a_stop_and_records_nothing_twice(spark, tmp_path, monkeypatch):
+    uploads = upload_table(spark, {"gaps": 'x,"y,""z"""\n1,\n,2\n'})
+    rows = [(1, "gaps", "K-Means", None, None), (2, "gaps", "FPGrowth", ["x"], None)]
+    requests = request_table(spark, [*rows, (3, "gaps", "Statistics", None, None)])
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(queued_models, "fit_kmeans", fail)
+        serve_with_history(uploads, requests, str(tmp_path))
+    history = serve_with_history(uploads, requests, str(tmp_path))
+    expected = [(None, *step) for step in enumerate(["RECEIVED", "STORED", "VALIDATING", "READY"], 1)]
+    for request_id, end in enumerate(["FAILED", "FINISHED", "FINISHED"], 1):
+        expected += [(request_id, 1, "RUNNING"), (request_id, 2, end)]
+    assert_same_rows(history["request_id", "step_no", "status"], expected)
+
+    queue = RequestQueue(spark, str(tmp_path / "queue"))
+    assert queue.result_table(2).columns == ["items", "freq"] and queue.result_table(2).isEmpty()
+    assert queue.result_table(3).columns == ["summary", "x", 'y,"z"']
+
+
 def test_the_queue_serves_each_request_once(spark, uploads, tmp_path, monkeypatch):
     rows = [
         (1, "1", "Statistics", None, None),
@@ -153,15 +231,13 @@ def test_the_queue_serves_each_request_once(spark, uploads, tmp_path, monkeypatc
         (6, "2", "Statistics", None, None),
         (7, "1", "Sorting", None, None),
     ]
-    schema = "request_id long, job_id string, job string, feature_cols array<string>"
-    requests = local_frame(spark, rows, f"{schema}, target_col string").selectExpr(
-        "*", "1 AS nodes", "int(NULL) AS k", "int(NULL) AS max_depth"
-    )
+    requests = request_table(spark, rows)
     queue = RequestQueue(spark, str(tmp_path))
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(queued_models, "queued_kmeans", fail)
+        patch.setattr(queued_models, "fit_kmeans", fail)
         queue.serve(requests, uploads)
-    assert {row.request_id for row in queue.statuses().collect()} == {1, 3, 4, 5, 6, 7}
+    assert_same_rows(queue.statuses().where("status = 'RUNNING'").select("request_id"), [(2,)])
+    assert queue.statuses().count() == 7
     saved = snapshot(tmp_path)
 
     served = queue.serve(requests, uploads)
@@ -171,9 +247,12 @@ def test_the_queue_serves_each_request_once(spark, uploads, tmp_path, monkeypatc
         [(1, "accepted", 5), (2, "accepted", 3), (3, "accepted", 1), (4, "accepted", 2)]
         + [(5, "bad_feature", None), (6, "no_data", None), (7, "unknown_job", None)],
     )
-    assert float(queue.result_table(3).first().coefficient) == pytest.approx(2)
-    maxima = json.loads(queue.result_table(1).where("summary = 'max'").first().figures)
-    assert [figure["value"] for figure in maxima] == ["39", "79", "b"]
+    assert float(queue.result_table(3).first().Coefficient) == pytest.approx(2)
+    maxima = queue.result_table(1).where("summary = 'max'").first().asDict()
+    assert maxima == {"summary": "max", "x": "39", "prediction": "79", "label": "b"}
+    assert queue.result_table(2).columns == ["Cluster ID", "x", "prediction"]
+    summary = spark.read.json(served.where("request_id = 2").first().summary_json).first()
+    assert TIMING < set(summary.asDict()) and summary.execution_time_sec > 0
     with pytest.raises(KeyError):
         queue.result_table(5)
     everything = snapshot(tmp_path)

@@ -34,6 +34,8 @@ _MARKUP = re.compile(
     re.S,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+# Eight digits already name no character, and Python refuses to parse many thousands.
+_LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
 
@@ -143,7 +145,9 @@ class Page:
     def _add_text(self, text: str) -> None:
         if not text or self._stack[-1].hidden:
             return
-        self._pieces.append(text := unescape(text))
+        if "&" in text:
+            text = unescape(_LONG_NUMBER.sub(r"&#\1", text))
+        self._pieces.append(text)
         self._after_break = self._after_break and text.isspace()
         if self._stack[-1].in_link:
             self._link_chars += len(text.strip())

@@ -91,7 +91,8 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 EXACT_COPIES_SQL = r"""
-SELECT doc_id, min(doc_id) OVER same AS keep_id, count(*) OVER same, doc_id = keep_id, sha256(plain)
+SELECT doc_id, min(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size,
+    doc_id = keep_id AS kept, sha256(plain) AS text_sha256
 FROM (SELECT doc_id, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g') AS plain
       FROM documents)
 WINDOW same AS (PARTITION BY plain)
@@ -118,11 +119,11 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ARCHIVED_PAGES_SQL = """
-SELECT page_id, size, sha1(payload), if(is_revisit, 'revisit', 'response'), if(is_revisit, last, NULL)
-FROM (SELECT page_id, coalesce(html, '') AS payload, strlen(payload) AS size,
-          max(page_id) OVER (PARTITION BY payload) AS last,
-          size >= 1000 AND page_id < last AS is_revisit
-      FROM pages)
+SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,
+    if(is_revisit, 'revisit', 'response') AS record_type, if(is_revisit, last, NULL) AS refers_to
+FROM (SELECT *, max(page_id) OVER (PARTITION BY payload) AS last,
+          strlen(payload) >= 1000 AND page_id < last AS is_revisit
+      FROM (SELECT page_id, coalesce(html, '') AS payload FROM pages))
 """
 
 

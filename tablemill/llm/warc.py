@@ -34,15 +34,17 @@ def read_warc(
     """One row per record that meets ``where``, from an archive or a folder of archives.
 
     The header columns are ``record_type``, ``record_id``, ``target_uri``, ``date``,
-    ``content_type``, ``payload_digest``, ``refers_to`` and ``content_length``. Conditions on them
-    are decided before a block is decoded. ``headers`` maps every field's lower-case name to its
+    ``content_type``, ``payload_digest``, ``refers_to`` and ``content_length``. What ``where`` asks
+    of them is decided before a block is decoded. ``headers`` maps every field's lower-case name to its
     value, and ``archive``, ``http_head`` and ``payload`` follow. Absent fields are null, an empty
     folder gives no rows, and a damaged archive fails the read with its name.
     """
     register_warc(spark)
     cores = spark.sparkContext.defaultParallelism
     reader = spark.read.format("warc").options(payloads=payloads, min_partitions=cores)
-    return reader.load(SharedPath(spark, path).uri()).where(where)
+    records = reader.load(SharedPath(spark, path).uri()).where(where)
+    # No later filter is pushed past one that is not deterministic; see ``WarcDataSource`` for why.
+    return records.where(F.spark_partition_id() >= 0)
 
 
 def archive_pages(

@@ -67,6 +67,9 @@ class WarcDataSource(source.DataSource):
     Options for reading: ``payloads`` (false leaves ``http_head`` and ``payload`` null and reads no
     block at all), ``partition_bytes`` and ``min_partitions``. For writing, which takes the columns
     ``headers`` and ``block``: ``compress`` and ``file_bytes``. pyarrow must reach the path.
+
+    Spark 4.1 keeps a single set of pushed filters per loaded Python source, so a DataFrame that is
+    filtered in two ways gives wrong rows. ``read_warc`` returns one that is safe to reuse.
     """
 
     @classmethod

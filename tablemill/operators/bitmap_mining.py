@@ -69,7 +69,8 @@ def _frequent_items(baskets: DataFrame, min_support: float) -> tuple[int, dict[s
 
 def _larger_itemsets(level: DataFrame) -> DataFrame:
     """The unions of each two itemsets of a level that differ in their last item only."""
-    split = level.selectExpr("slice(items, 1, size(items) - 1) AS prefix", "array_max(items) AS last")
+    prefix = "slice(items, 1, size(items) - 1) AS prefix"
+    split = level.selectExpr(prefix, "array_max(items) AS last")
     siblings = split.join(split.withColumnRenamed("last", "next"), "prefix").where("last < next")
     return siblings.selectExpr("concat(prefix, array(last, next)) AS items").hint("rebalance")
 
@@ -85,7 +86,7 @@ def _bitmaps(tokens: list[str], batch: pa.RecordBatch) -> np.ndarray:
 
 
 def _count(blocks: Blocks, chunk: Sequence[Row]) -> DataFrame:
-    """One pass that counts the baskets holding each candidate, leaving out those that none holds."""
+    """One pass that counts the baskets holding each candidate. Counts of 0 are left out."""
     candidates = np.array([items for (items,) in chunk], np.int32)
 
     def count(bitmaps: np.ndarray) -> np.ndarray:

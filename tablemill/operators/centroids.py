@@ -69,7 +69,9 @@ def in_order(centers: np.ndarray) -> np.ndarray:
     return centers[np.lexsort(centers.T[::-1])]
 
 
-def bids(points: np.ndarray, weights: np.ndarray | float, centers: np.ndarray, seed: int) -> np.ndarray:
+def bids(
+    points: np.ndarray, weights: np.ndarray | float, centers: np.ndarray, seed: int
+) -> np.ndarray:
     """Random strengths, of which the greatest marks the next centre as k-means++ would draw it.
 
     A point's luck comes from a hash of its coordinates, so blocks can bid on their own and the

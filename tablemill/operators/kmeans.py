@@ -221,7 +221,8 @@ def _seed_candidates(
     for _ in range(_SEED_PASSES):
         known = candidates if len(candidates) else mean[None]
         offers = blocks.pick(partial(_strongest_bids, known, draws, seed))
-        drawn = offers.distinct().orderBy(F.desc("values")).limit(draws).toArrow()["values"].to_pylist()
+        strongest = offers.distinct().orderBy(F.desc("values")).limit(draws)
+        drawn = strongest.toArrow()["values"].to_pylist()
         candidates = np.unique(np.vstack([candidates, np.array(drawn)[:, 1:]]), axis=0)
     (totals,) = _tally_all(blocks, [candidates])
     return np.ascontiguousarray(candidates.T), centroids.row_counts(totals)

@@ -37,7 +37,8 @@ class Factored(NamedTuple):
             yield from (pa.record_batch({"part": [part.packed()]}) for part in parts)
 
         def merge_tasks(parts: pa.Table) -> pa.Table:
-            return pa.table({"part": [cls.merge(map(cls.unpack, parts["part"].to_numpy())).packed()]})
+            merged = cls.merge(map(cls.unpack, parts["part"].to_numpy()))
+            return pa.table({"part": [merged.packed()]})
 
         schema = "part array<double>"
         per_task = df.mapInArrow(factor_task, schema)
@@ -77,7 +78,9 @@ class Factored(NamedTuple):
         return coefficients, float(intercept), float(residuals @ residuals), float(target @ target)
 
     @classmethod
-    def _from_weighted(cls, rows: np.ndarray, weights: np.ndarray, *factors: np.ndarray) -> "Factored":
+    def _from_weighted(
+        cls, rows: np.ndarray, weights: np.ndarray, *factors: np.ndarray
+    ) -> "Factored":
         # Clipping makes the mean of a constant column exact, so that it has no spread at all.
         means = np.clip(weights / weights.sum() @ rows, rows.min(axis=0), rows.max(axis=0))
         square = np.zeros((len(means), len(means)))

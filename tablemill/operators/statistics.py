@@ -47,7 +47,8 @@ def stddev_sql(df: DataFrame, names: Sequence[str]) -> Callable[[str, str], str]
     if wide and not df.isStreaming:
         minima = df.agg(*(F.min(column(field.name)) for field in wide)).first()
         for field, minimum in zip(wide, minima):
-            origins[quoted(field.name)] = f"CAST('{minimum or 0}' AS {field.dataType.simpleString()})"
+            kind = field.dataType.simpleString()
+            origins[quoted(field.name)] = f"CAST('{minimum or 0}' AS {kind})"
 
     def deviation(value: str, number: str) -> str:
         return f"stddev_samp({offset_sql(value, origins[value]) if value in origins else number})"

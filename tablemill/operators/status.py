@@ -77,21 +77,22 @@ def stage_times(log: DataFrame, piece_rows: int = MIN_PIECE_ROWS) -> DataFrame:
     duration. Of an entry that came several times, the last arrival counts.
     """
     job = F.when(F.col("status") == "RUNNING", _detail("settings", "job", "string")).alias("job")
-    named = log.withColumn("settings", _whole_json("extra")).select("job_id", *ENTRY_ORDER, "status", job)
+    parsed = log.withColumn("settings", _whole_json("extra"))
+    named = parsed.select("job_id", *ENTRY_ORDER, "status", job)
     entries = materialize(latest_per_key(named, ["entry_id"], ["logged_on"]))
 
     order = ["written_at", "entry_id"]
     packed = entries.withColumn("entry", F.struct(*order, "status", "job"))
-    scanned = OrderedGroups.of(entries, ["job_id"], order, piece_rows).scan(packed, maxima=["entry"])
+    jobs = OrderedGroups.of(entries, ["job_id"], order, piece_rows)
+    scanned = jobs.scan(packed, maxima=["entry"])
     lasted = "timestampdiff(MICROSECOND, entry_before.written_at, written_at) / 1e6"
     steps = scanned.selectExpr(
         f"""stack(2, entry_before, status, {lasted},
             IF(entry_id = entry_overall.entry_id, entry, NULL), NULL, NULL)
             AS (entry, next_status, seconds)"""
     )
-    stages = materialize(
-        steps.where("entry IS NOT NULL").select("entry.status", "entry.job", "next_status", "seconds")
-    )
+    known = steps.where("entry IS NOT NULL")
+    stages = materialize(known.select("entry.status", "entry.job", "next_status", "seconds"))
 
     keys = ["status", "job", "next_status"]
     figures = ("count(*) AS entries", "avg(seconds) AS mean_sec", "max(seconds) AS max_sec")

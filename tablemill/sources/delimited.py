@@ -120,7 +120,7 @@ def _commonest_header(spark: SparkSession, path: str, sep: str) -> list[str]:
     ranked = firsts.select(names).groupBy("names").count().orderBy(F.desc("count"), "names")
     headers = ranked.take(1 + _HEADERS_TO_REPORT)
     for other, files in headers[1:]:
-        logger.warning("%d of the files have the header %s; loading them by position.", files, other)
+        logger.warning("%d of the files have the header %s; loading by position.", files, other)
     return headers[0].names if headers else []
 
 

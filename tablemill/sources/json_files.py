@@ -43,8 +43,8 @@ def read_json(
 
 def infer_json_schema(spark: SparkSession, path: str, multiline: bool = True) -> T.StructType:
     """The union of the keys of all readable documents, sorted by name."""
-    # Given a path, Spark's multi-line inference can put every file into one task. Given a Dataset of
-    # texts, it keeps their partitioning. PySpark has no such overload, so the JVM's is called.
+    # Given a path, Spark's multi-line inference can put every file into one task. Given a Dataset
+    # of texts, it keeps their partitioning. PySpark has no such overload, so the JVM's is called.
     texts = _documents(spark, path, multiline).select(decode_text(F.col("file_text")))
     strings = getattr(texts._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())
     reader = spark.read.options(**_STRICT, mode="DROPMALFORMED")

@@ -41,7 +41,7 @@ def pin_types(inferred: T.StructType, expected: Schema | None) -> T.StructType:
 
 
 def pin_positions(inferred: T.StructType, expected: Schema | None) -> T.StructType:
-    """``pin_types`` for fields that map by position: the leading columns take the expected names."""
+    """``pin_types`` where fields map by position: the leading columns take the expected names."""
     names = as_struct(expected).names if expected else []
     fields = []
     for position, field in enumerate(inferred):

@@ -76,7 +76,7 @@ class SharedPath:
             raise OSError(f"Could not move {self} to {target}.")
 
     def remove(self) -> None:
-        """Delete this folder. Use it only on one that the caller itself has made under a new name."""
+        """Delete this folder. It is only for one that the caller has made under a new name."""
         file_system, path = self._resolve()
         file_system.delete(path, True)
         file_system.cancelDeleteOnExit(path)

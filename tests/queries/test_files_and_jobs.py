@@ -181,11 +181,14 @@ def test_an_odd_header_and_a_lone_carriage_return_cost_no_row(spark, tmp_path):
         stored = local_frame(spark, enumerate(texts), "file_id bigint, file_text string")
         stored.write.parquet(str(tmp_path / f"{table}.parquet"))
 
-    meter_header, listing_header = (StructType.fromDDL(ddl).names for ddl in (METER_FIELDS, LISTING_FIELDS))
+    meter_header = StructType.fromDDL(METER_FIELDS).names
+    listing_header = StructType.fromDDL(LISTING_FIELDS).names
     store("meter_files", "\t".join(meter_header), "m\t2025-01-01\t1.5\t2\t3\t0\ta\rb\tsite")
     store("listing_files", ",".join(listing_header), "1,2025-01-01,,a\rb,flat")
     folder = str(tmp_path)
     assert_same_rows(files.read_tsv_files(spark, folder)["day_kwh", "tariff"], [(1.5, "a\rb")] * 10)
-    assert_same_rows(files.read_csv_files(spark, folder)["town", "home_type"], [("a\rb", "flat")] * 10)
+    listings = files.read_csv_files(spark, folder)
+    assert_same_rows(listings["town", "home_type"], [("a\rb", "flat")] * 10)
     assert_same_rows(jobs.kmeans_job(spark, folder), [(0, 1.5, 2.0)])
-    assert_same_rows(streams.stream_file_ingest(spark, folder)["file_id", "row_count"], [(0, 9), (1, 1)])
+    ingested = streams.stream_file_ingest(spark, folder)
+    assert_same_rows(ingested["file_id", "row_count"], [(0, 9), (1, 1)])

@@ -108,18 +108,21 @@ def test_a_group_larger_than_a_block_is_clustered_on_all_its_rows(spark):
 
 def test_infinite_points_count_for_the_first_centre_and_move_none(spark):
     rows = [("a", [0.0]), ("a", [9.0]), ("a", [math.inf]), ("a", [-math.inf]), ("b", [math.inf])]
-    clusters = kmeans_by(local_frame(spark, rows, "name string, x array<double>"), "name", F.col("x"), 2)
+    df = local_frame(spark, rows, "name string, x array<double>")
+    clusters = kmeans_by(df, "name", F.col("x"), 2)
     assert_same_rows(clusters, [("a", 0, [0.0], 3), ("a", 1, [9.0], 1), ("b", 0, [math.inf], 1)])
 
 
 @pytest.mark.parametrize("extreme_row", [0, 99_999])
 def test_one_extreme_row_does_not_disturb_least_squares(spark, extreme_row):
     a, b = (f"IF(id = {extreme_row}, 99999999, {wave}(id))" for wave in ("sin", "cos"))
-    df = spark.range(100_000).selectExpr(f"{a} AS a", f"{b} AS b", "3 * a - 2 * b + 5 + sin(id * id) / 7 AS y")
+    y = "3 * a - 2 * b + 5 + sin(id * id) / 7"
+    df = spark.range(100_000).selectExpr(f"{a} AS a", f"{b} AS b", f"{y} AS y")
     table = df.toPandas().to_numpy()
     coefficients, intercept = plain_models.least_squares(table[:, :2], table[:, 2])
     fit = regression.fit_linear(df, "y", ["a", "b"])
-    assert [*fit.model.coefficients, fit.model.intercept] == pytest.approx([*coefficients, intercept])
+    assert fit.model.coefficients == pytest.approx(coefficients)
+    assert fit.model.intercept == pytest.approx(intercept)
     assert fit.rmse == pytest.approx(np.std(table[:, 2] - table[:, :2] @ coefficients))
 
 

@@ -195,7 +195,8 @@ def test_a_fit_that_raises_fails_only_its_own_requests(spark, tmp_path, monkeypa
 
     monkeypatch.setattr(regression, "_unique_solution", solve_unless_cursed)
     uploads = upload_table(spark, {"good": CSV, "bad": "x,prediction\n665,1\n667,2\n"})
-    rows = [(n, name, "Linear Regression", ["x"], "prediction") for n, name in enumerate(["good", "bad", "bad"])]
+    fit = ("Linear Regression", ["x"], "prediction")
+    rows = [(0, "good", *fit), (1, "bad", *fit), (2, "bad", *fit)]
     queue = RequestQueue(spark, str(tmp_path))
     served = queue.serve(request_table(spark, rows), uploads)
     outcomes = served.selectExpr("request_id", "status", "error LIKE '%a cursed upload%'")
@@ -211,7 +212,8 @@ def test_the_history_survives_a_stop_and_records_nothing_twice(spark, tmp_path,
         patch.setattr(queued_models, "fit_kmeans", fail)
         serve_with_history(uploads, requests, str(tmp_path))
     history = serve_with_history(uploads, requests, str(tmp_path))
-    expected = [(None, *step) for step in enumerate(["RECEIVED", "STORED", "VALIDATING", "READY"], 1)]
+    steps = enumerate(["RECEIVED", "STORED", "VALIDATING", "READY"], 1)
+    expected = [(None, *step) for step in steps]
     for request_id, end in enumerate(["FAILED", "FINISHED", "FINISHED"], 1):
         expected += [(request_id, 1, "RUNNING"), (request_id, 2, end)]
     assert_same_rows(history["request_id", "step_no", "status"], expected)

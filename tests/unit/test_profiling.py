@@ -147,6 +147,7 @@ def test_the_deviation_of_huge_close_numbers_is_exact_in_any_row_order(spark, nu
         f"IF(id % 2 = 0, {2**63 - 1}, {1 - 2**63}) AS extremes",
     )
     exact = [math.sqrt(1000 * 1001 / 12)] * 2 + [2**63 * math.sqrt(1010 / 1009)]
-    assert_same_rows(statistics.number_statistics(df)["column_name", "stddev"], zip(df.columns, exact))
+    measured = statistics.number_statistics(df)
+    assert_same_rows(measured["column_name", "stddev"], zip(df.columns, exact))
     described = profiling.describe_table(df).where("summary = 'stddev'").first()
     assert list(map(float, described[1:])) == pytest.approx(exact)

@@ -1,6 +1,6 @@
 """A document quality classifier: an additive model over measures of the whole text.
 
-The model is fitted on a bounded sample of labelled documents. Scoring is one pass without a shuffle.
+The model is fitted on a bounded sample of labelled documents. Scoring is one pass and no shuffle.
 """
 
 from dataclasses import dataclass

@@ -33,7 +33,7 @@ _VOTE_BITS = 1 << np.arange(len(VOTERS))
 
 @dataclass(frozen=True)
 class ToxicityClassifier:
-    """The mined ``stems``, the model of the votes (numbered as in ``VOTERS``) and the classifier."""
+    """The mined ``stems``, the model of the ``VOTERS`` in their order, and the classifier."""
 
     stems: Sequence[str]
     label_model: LabelModel
@@ -74,8 +74,11 @@ class ToxicityClassifier:
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
-            parts = (_features(words, Evidence.of(words, stems)) for _, words in Words.in_parts(texts))
-            return pa.array(np.concatenate([model.probabilities(part) for part in parts]))
+            scores = [
+                model.probabilities(_features(words, Evidence.of(words, stems)))
+                for _, words in Words.in_parts(texts)
+            ]
+            return pa.array(np.concatenate(scores))
 
         return docs.withColumn(output, toxicity(text_or_empty(text_col)))
 
@@ -112,7 +115,7 @@ def _measure_sample(
                         "label": batch["label"][part].fill_null(-1),
                         "pattern": evidence.votes() @ _VOTE_BITS,
                         "dense": pa.array(list(features.dense), pa.list_(pa.float64())),
-                        "buckets": pa.ListArray.from_arrays(offsets, features.buckets.view(np.int16)),
+                        "buckets": pa.ListArray.from_arrays(offsets, features.buckets.view("i2")),
                     }
                 )
 

@@ -11,9 +11,11 @@ from tablemill.llm.documents import bounded_slices
 
 # Common abusive words in English by kind, and in three more languages.
 LEXICONS = {
-    "stupidity": "cretin dimwit dumb fool halfwit idiot idiotic idiots imbecile moron morons stupid",
+    "stupidity": """cretin dimwit dumb fool halfwit idiot idiotic idiots imbecile moron morons
+        stupid""",
     "contempt": "clown clowns coward creep freak hypocrite jerk liar loser losers pathetic useless",
-    "disgust": "disgusting filth garbage repulsive scum scumbag subhuman trash vermin vile worthless",
+    "disgust": """disgusting filth garbage repulsive scum scumbag subhuman trash vermin vile
+        worthless""",
     "profanity": "asshole bastard bitch bullshit crap dickhead fuck fucking prick shit wanker",
     "german": "abschaum arschloch depp drecksack dummkopf scheiße trottel versager vollidiot",
     "french": "abruti connard connasse crétin enfoiré imbécile merde ordure salaud",
@@ -65,7 +67,8 @@ class Words:
         lists = pc.utf8_split_whitespace(pc.utf8_trim_whitespace(spaced))
         encoded = lists.flatten().dictionary_encode()
         distinct = pc.utf8_trim(encoded.dictionary, _WIDE_PUNCTUATION)
-        return cls(texts, distinct, encoded.indices.to_numpy(), lists.value_parent_indices().to_numpy())
+        text = lists.value_parent_indices().to_numpy()
+        return cls(texts, distinct, encoded.indices.to_numpy(), text)
 
     @classmethod
     def in_parts(cls, texts: pa.Array) -> Iterator[tuple[slice, "Words"]]:
@@ -85,7 +88,7 @@ class Words:
 
 @dataclass(frozen=True)
 class Evidence:
-    """Per text: its ``words``, its ``hits`` in each lexicon, and the patterns that it ``matches``."""
+    """Per text: its ``words``, its ``hits`` in each lexicon, and which patterns it ``matches``."""
 
     words: np.ndarray
     hits: np.ndarray

@@ -35,9 +35,9 @@ def read_warc(
 
     The header columns are ``record_type``, ``record_id``, ``target_uri``, ``date``,
     ``content_type``, ``payload_digest``, ``refers_to`` and ``content_length``. What ``where`` asks
-    of them is decided before a block is decoded. ``headers`` maps every field's lower-case name to its
-    value, and ``archive``, ``http_head`` and ``payload`` follow. Absent fields are null, an empty
-    folder gives no rows, and a damaged archive fails the read with its name.
+    of them is decided before a block is decoded. ``headers`` maps every field's lower-case name to
+    its value, and ``archive``, ``http_head`` and ``payload`` follow. Absent fields are null, an
+    empty folder gives no rows, and a damaged archive fails the read with its name.
     """
     register_warc(spark)
     cores = spark.sparkContext.defaultParallelism

@@ -134,8 +134,9 @@ class WarcReader(source.DataSourceReader):
                     row = {name: fields.get(field) for name, field in _FIELD_OF_COLUMN.items()}
                     row["content_length"] = int(fields["content-length"])
                     if all(_holds(condition, row) for condition in self.filters):
-                        content = _content(row["content_type"], read_block()) if self.payloads else {}
-                        yield row | content | {"headers": fields, "archive": path}
+                        if self.payloads:
+                            row |= _content(row["content_type"], read_block())
+                        yield row | {"headers": fields, "archive": path}
             except (DamagedArchive, zlib.error) as error:
                 raise DamagedArchive(f"{path}: {error}") from error
 

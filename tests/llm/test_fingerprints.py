@@ -17,7 +17,8 @@ def signatures(spark, texts, **options) -> list[list[int]]:
 
 def test_the_collision_rate_is_the_generalised_jaccard_similarity(spark):
     """Each pattern of weights is tried with forty vocabularies, which gives 2,560 slots."""
-    patterns = [((1, 1, 0), (0, 1, 1)), ((9, 1), (1, 9)), ((10,), (30,)), ((200, 3, 1), (150, 3, 40))]
+    light = [((1, 1, 0), (0, 1, 1)), ((9, 1), (1, 9))]
+    patterns = [*light, ((10,), (30,)), ((200, 3, 1), (150, 3, 40))]
     texts = [
         " ".join(f"w{case}.{trial}.{term} " * weight for term, weight in enumerate(weights))
         for case, pair in enumerate(patterns)

@@ -13,13 +13,16 @@ from tests.llm.samples import PAGES, documents, prose
 
 A, B, C, NOISE = prose(1), prose(2, 60), prose(3, 40), prose(4, 300)
 LINKS = "".join(f'<li><a href="/{n}">Another story, number {n}, to read</a>' for n in range(30))
+SOUP = "<p>|</p>|<li>|<td>|<tr>|<a href>|</a>|</div>|<div>|<hr>|x|<".split("|")
 
 LAYOUTS = {
-    "semantic": f"""<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article><header><h1>T</h1>
+    "semantic": f"""<header><h1>Site</h1></header><nav>{LINKS}</nav>
+        <main><article><header><h1>T</h1>
         </header><p>{A}<aside>{NOISE}</aside><p>{B}<div class=ad-slot>Buy</div><p>{C}
         <footer>Tags</footer></article><section id=comments><article><p>{NOISE}</article></section>
         </main><footer>{NOISE}</footer>""",
-    "named": f"""<div class="page has-sidebar"><div id="cookieNotice"><p>{NOISE}</div><div class=post>
+    "named": f"""<div class="page has-sidebar"><div id="cookieNotice"><p>{NOISE}</div>
+        <div class=post>
         <h1>T</h1><div class="entry-content"><p>{A}<p>{B}<form><p>Your name</form><p>{C}</div></div>
         <div class="sidebar"><p>{NOISE}</p></div></div>""",
     "unnamed": f"""<div class=x1><ul>{LINKS}</ul></div><div class=x2><h1>T</h1><p>{A}<p>{B}
@@ -28,7 +31,7 @@ LAYOUTS = {
         <div class=q>Buy it</div><div class=k><div><p>{C}</div></div></div>""",
     "table": f"""<table><tr><td><ul>{LINKS}</ul><td><h1>T</h1>{A}<br><br>{B}<br> <br>{C}
         <tr><td>Imprint</table>""",
-    "wrapped": f"""<form id=page><nav>{LINKS}</nav><div><h1>T</h1><p>{A}<p>{B}<p>{C}</div></form>""",
+    "wrapped": f"<form id=page><nav>{LINKS}</nav><div><h1>T</h1><p>{A}<p>{B}<p>{C}</div></form>",
     "hidden": f"""<title>Site</title><script>if (a<b) x="<p>{NOISE}</p>"</script><article>
         <h1 title="a>b">T</h2><!-- <p>{NOISE} --><p>{A}<span hidden>no</span><button>Go</button>
         <div style="display: none"><p>{NOISE}</div><STYLE>p{{}}</STYLE><p><b>{B}<br><p>{C}""",
@@ -64,7 +67,9 @@ def test_a_page_without_an_article_gives_no_text(page):
     assert article_text(page) == ""
 
 
-@pytest.mark.parametrize("filler", ["<div>", "<b>", "</i>", "<b><p></b>", "<p a='", "<!--", "<", "&#9"])
+@pytest.mark.parametrize(
+    "filler", ["<div>", "<b>", "</i>", "<b><p></b>", "<p a='", "<!--", "<", "&#9"]
+)
 def test_deep_and_broken_markup_takes_linear_time(filler):
     assert article_text(f"<article><p>{A}</p>{filler * 50_000}").startswith(A)
 
@@ -74,7 +79,7 @@ def test_an_endless_character_reference_is_no_error():
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from("<p> </p> <li> <td> <tr> <a\thref> </a> </div> <div> <hr> x <".split())))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_no_tag_soup_fails_or_leaks_markup(parts):
     assert not re.search("<(p|li|td|div)>", article_text("".join(parts)))
 

@@ -22,7 +22,7 @@ def plain_targets(sizes: dict, weights: dict) -> dict:
         rest = sum(sizes.values()) - sum(full.values())
         others = [source for source in sizes if source not in full]
         shares = {s: rest * weights[s] / sum(map(weights.get, others)) for s in others}
-        over = {source: 3 * sizes[source] for source in others if shares[source] > 3 * sizes[source]}
+        over = {s: 3 * sizes[s] for s in others if shares[s] > 3 * sizes[s]}
         if not over:
             return full | shares
         full |= over

@@ -45,7 +45,8 @@ def test_the_label_model_finds_accuracies_and_copied_voters_without_labels():
     votes = truth[:, None] ^ (random.random((len(truth), 6)) > accuracies)
     votes = np.column_stack([votes, *[votes[:, 5]] * 4])
     patterns, counts = np.unique(votes, axis=0, return_counts=True)
-    model = LabelModel.fit(patterns, counts, patterns[:, :5].mean(axis=1), np.zeros(len(counts), bool))
+    guesses = patterns[:, :5].mean(axis=1)
+    model = LabelModel.fit(patterns, counts, guesses, np.zeros(len(counts), bool))
 
     assert model.prior == pytest.approx(0.3, abs=0.02)
     assert model.accuracies()[:6] == pytest.approx(accuracies, abs=0.02)
@@ -62,13 +63,14 @@ def test_the_linear_model_learns_soft_labels_from_hashed_words_alone():
 
 
 def test_the_voters_alone_train_a_classifier_that_copes_with_odd_rows(spark):
-    abuse = ["You are such an idiot, a moron.", "Stupid, worthless scum!", "Shut up, pathetic loser."]
+    abuse = ["You are such an idiot, moron.", "Stupid, worthless scum!", "Shut up, pathetic loser."]
     corpus = [(n, f"{prose(n)} {abuse[n % 3] * (n % 8 == 0)}") for n in range(400)]
     odd = [(None, None), (None, ""), (1, "…"), (1, "…")]
     classifier = ToxicityClassifier.fit(documents(spark, corpus + odd))
 
     late_abuse = f"{prose(1, 100_000)} {'“Idiot”,clown ' * 1000}"
-    docs = documents(spark, [*odd, (2, prose(999)), (3, f"{prose(9)} TRASH! Clown!"), (4, late_abuse)])
+    unseen = [prose(999), f"{prose(9)} TRASH! Clown!", late_abuse]
+    docs = documents(spark, [*odd, *enumerate(unseen, 2)])
     scored = classifier.score(docs, output="label")
     scores = [row.label for row in scored.collect()]
     assert scored.columns == docs.columns and scores[0] == scores[1] and scores[2] == scores[3]

@@ -31,7 +31,7 @@ def test_the_query_matches_rules_as_sql_does(data):
 
 def test_the_longest_fitting_rule_wins(spark):
     cases = {
-        "https://WWW.Example.com/en/a?x=/": ("www.example.com", "/en/a", "www.example.com/en/", True),
+        "://WWW.Example.com/en/a?x=/": ("www.example.com", "/en/a", "www.example.com/en/", True),
         "http://a.b.c.example.com/en/#x": ("a.b.c.example.com", "/en/", "example.com/en/", False),
         "http://notexample.com/en/": ("notexample.com", "/en/", "com/", True),
         "http://example.com/EN/": ("example.com", "/EN/", "com/", True),
@@ -43,7 +43,8 @@ def test_the_longest_fitting_rule_wins(spark):
         "": ("", "", None, True),
         None: ("", "", None, True),
     }
-    odd_rules = [("block", "TIE.test", None), ("allow", "tie.test", ""), ("block", None, ""), (None,) * 3]
+    tied = [("block", "TIE.test", None), ("allow", "tie.test", "")]
+    odd_rules = [*tied, ("block", None, ""), (None, None, None)]
     found = judge(spark, [(1, url, None) for url in cases], URL_RULES + odd_rules).collect()
     assert {r.url: (r.host, r.path, r.rule, r.verdict == "allow") for r in found} == cases
 
@@ -60,7 +61,7 @@ def test_blocks_spread_to_aliases_but_not_over_an_allow_rule(spark):
         *[(None, "http://hop.test/3", None)] * 2,
     ]
     hops = [(f"http://hop.test/{n}", f"http://hop.test/{n + 1}") for n in range(9)]
-    ends = [("http://hop.test/9", "http://bad.test/x"), ("http://short.test/1", "http://hop.test/5")]
+    ends = [(hops[-1][1], "http://bad.test/x"), ("http://short.test/1", hops[5][0])]
     rules = [("block", "bad.test", "/"), ("allow", "good.test", "/")]
     found = judge(spark, pages, rules, [*hops, *ends, (None, "http://clean.test/b")]).collect()
     assert sorted(((r.page_id, r.verdict, r.blocked_by) for r in found), key=str) == [
@@ -76,7 +77,7 @@ def test_blocks_spread_to_aliases_but_not_over_an_allow_rule(spark):
 
 def test_references_resolve_as_in_a_browser(spark):
     base = "https://site.test/a/b/c?q=1"
-    references = ["d", "./d?x=../y", "../d", "../../../d", "/d", "//far.test/d", "?p=2", "ftp://f.test"]
+    references = "d ./d?x=../y ../d ../../../d /d //far.test/d ?p=2 ftp://f.test".split()
     pages = local_frame(spark, enumerate(map(canonical, references)), "n int, html string")
     found = pages.select("n", url_parts.declared_targets(F.lit(base), F.col("html"))).collect()
     assert [targets for _, targets in sorted(found)] == [[urljoin(base, r)] for r in references]

@@ -95,7 +95,7 @@ def test_files_are_rolled_and_dealt_evenly_into_partitions(spark, tmp_path):
 
 def test_odd_pages_round_trip_and_revisits_name_their_response(spark, tmp_path):
     long = prose(1, 400_000)
-    rows = [(9, "http://a.test/\r\nX: y", long), (9, "http://a.test/\r\nX: y", long), (None, None, long)]
+    rows = [(9, "http://a.test/\r\nX: y", long)] * 2 + [(None, None, long)]
     folder = str(tmp_path / "an archive")
     archive_pages(documents(spark, [*rows, (1, "", None)], PAGES), folder)
     records = read_warc(spark, folder).collect()
@@ -104,7 +104,8 @@ def test_odd_pages_round_trip_and_revisits_name_their_response(spark, tmp_path):
     assert response.payload == twin.payload == long.encode()
     assert response.target_uri == "http://a.test/%0D%0AX: y"
     assert (revisit.record_type, revisit.payload, revisit.target_uri) == ("revisit", b"", None)
-    assert (revisit.refers_to, revisit.payload_digest) == (response.record_id, response.payload_digest)
+    assert revisit.refers_to == response.record_id
+    assert revisit.payload_digest == response.payload_digest
 
 
 def test_no_rows_give_no_records(spark, tmp_path):

@@ -6,8 +6,8 @@ The best container is kept, with those of its siblings that read like more of th
 """
 
 import re
-from collections import Counter
-from itertools import islice
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -40,6 +40,8 @@ _FULL_PARAGRAPH_CHARS = 25
 _ARTICLE_BONUS = 25
 _SIBLING_SHARE = 0.2
 _MIN_SIBLING_POINTS = 10
+_MIN_LOOSE_CHARS = 80
+_MAX_BYLINE_CHARS = 60
 _MAX_LINK_DENSITY = 0.5
 
 
@@ -74,6 +76,8 @@ def article_text(html: str) -> str:
     paragraphs = [paragraph for paragraph in page.paragraphs if paragraph.element not in noise]
     if not paragraphs:
         return ""
+    posts = _reader_posts(page.elements, paragraphs)
+    paragraphs = [paragraph for paragraph in paragraphs if paragraph.element not in posts]
     kept = _ScoredTree(page.elements, paragraphs).article_elements()
     return "\n\n".join(paragraph.text for paragraph in paragraphs if paragraph.element in kept)
 
@@ -85,6 +89,8 @@ class _ScoredTree:
         self.chars = _sum_upwards(elements, ((p.element, len(p.text)) for p in paragraphs))
         self.link_chars = _sum_upwards(elements, ((p.element, p.link_chars) for p in paragraphs))
         self.elements = [element for element in elements if self.chars[element]]
+        self.titled = _with_ancestors(self.elements, "h1")
+        self.articles = sum(element.tag == "article" for element in self.elements)
         self.container: dict[Element | None, Element | None] = {None: None}
         for element in self.elements:
             is_container = element.tag in _CONTAINERS
@@ -98,6 +104,13 @@ class _ScoredTree:
 
     def article_elements(self) -> set[Element]:
         """The best container and its like siblings, with all below them but lists of links."""
+        roots, kept = self._roots(), set()
+        for element in self.elements:
+            if (element in roots or element.parent in kept) and not self._is_link_list(element):
+                kept.add(element)
+        return kept
+
+    def _roots(self) -> set[Element]:
         best = max(self.points, key=self._score)
         threshold = max(_MIN_SIBLING_POINTS, _SIBLING_SHARE * self.points[best])
         best = next((outer for outer in self._containers(best) if outer.tag == "article"), best)
@@ -110,35 +123,44 @@ class _ScoredTree:
             peak[element.parent] = max(peak[element.parent], peak[element])
 
         def continues(sibling: Element) -> bool:
-            if sibling.tag == "h1":
-                return True
             if is_whole:
                 return sibling.tag == "article" and peak[sibling] >= threshold
             alike = (sibling.tag, sibling.names) == (best.tag, best.names) and bool(best.names)
-            is_section = sibling.tag == best.tag == "section"
-            is_flow = sibling.tag not in _CONTAINERS
-            return alike or is_section or is_flow or peak[sibling] >= threshold
-
-        kept = set()
-        for element in self.elements:
-            is_root = element is best or (element.parent is best.parent and continues(element))
-            is_links = element.tag not in _PROSE and self._link_density(element) > _MAX_LINK_DENSITY
-            if (is_root or element.parent in kept) and not (is_links and self._is_spare(element)):
-                kept.add(element)
-        return kept
-
-    def _is_spare(self, element: Element) -> bool:
-        """Whether an element is nothing but its links, rather than an article with many of them."""
+            return alike or sibling.tag == best.tag == "section" or peak[sibling] >= threshold
+
+        # An article starts at its title, if it has one.
+        siblings = [element for element in self.elements if element.parent is best.parent]
+        own = siblings.index(best)
+        titles = [n for n in range(own) if siblings[n].tag == "h1"] + [own] * (best in self.titled)
+        start = max(titles, default=0)
+        alike = (n for n in range(start, len(siblings)) if continues(siblings[n]))
+        parts = [own, *titles[-1:], *alike]
+        first, last = min(parts), max(parts)
+        loose = (
+            sibling
+            for n, sibling in enumerate(siblings[start:], start)
+            if sibling.tag not in _CONTAINERS and not is_whole
+            if first < n < last or self.chars[sibling] >= _MIN_LOOSE_CHARS
+        )
+        return {*(siblings[n] for n in parts), *loose}
+
+    def _is_link_list(self, element: Element) -> bool:
+        """Whether an element is little but its links, rather than prose with many of them."""
+        if element.tag in _PROSE or self._link_density(element) <= _MAX_LINK_DENSITY:
+            return False
         return self.points[element] < _MIN_SIBLING_POINTS and not _is_article(element)
 
     def _score(self, container: Element) -> float:
-        bonus = _ARTICLE_BONUS * (_is_article(container) + (container.tag == "article"))
+        bonus = _ARTICLE_BONUS * _is_article(container)
+        if container.tag == "article":
+            # Several article elements without a title are mostly teasers for other pages.
+            bonus *= 2 * (container in self.titled or self.articles == 1)
         return self.points[container] + bonus * (1 - self._link_density(container))
 
     def _link_density(self, element: Element) -> float:
         return self.link_chars[element] / self.chars[element]
 
-    def _containers(self, element: Element):
+    def _containers(self, element: Element) -> Iterator[Element]:
         """The containers at and above an element, from the nearest."""
         while container := self.container[element]:
             yield container
@@ -176,6 +198,46 @@ def _noise(page: Page) -> set[Element]:
     return noise
 
 
+def _reader_posts(elements: list[Element], paragraphs: list[Paragraph]) -> set[Element]:
+    """Threads of comments that no name gives away, with all below them.
+
+    A thread follows some prose, lies outside any article, and consists mostly of like boxes that
+    each open with a byline: a short line that is neither a heading nor a sentence.
+    """
+    counts = _sum_upwards(elements, ((paragraph.element, 1) for paragraph in paragraphs))
+    firsts: dict[Element | None, int] = {None: 0}
+    for number, paragraph in enumerate(paragraphs):
+        element = paragraph.element
+        while element not in firsts:
+            firsts[element], element = number, element.parent
+
+    boxes = defaultdict(list)
+    for box in (e for e in elements if counts[e] > 1 and e.tag in ("div", "li", "section")):
+        opening = paragraphs[firsts[box]]
+        is_short = len(opening.text) <= _MAX_BYLINE_CHARS and opening.text[-1] not in ".!?"
+        if is_short and opening.element.tag not in HEADINGS:
+            boxes[box.parent, box.tag, frozenset(_words(box.names))].append(counts[box])
+    threads = {
+        parent
+        for (parent, *_), sizes in boxes.items()
+        if len(sizes) > 1 and sum(sizes) >= counts[parent] - 1
+    }
+    if not threads:
+        return set()
+
+    prose = (n for n, paragraph in enumerate(paragraphs) if len(paragraph.text) >= _MIN_LOOSE_CHARS)
+    first_prose, titled = next(prose, len(paragraphs)), _with_ancestors(elements, "h1")
+    posts, in_article = set(), set()
+    for element in elements:
+        if element.tag == "article" or element.parent in in_article:
+            in_article.add(element)
+        is_outside = element not in in_article and element not in titled
+        is_thread = element in threads and is_outside and firsts[element] > first_prose
+        if is_thread or element.parent in posts:
+            posts.add(element)
+    return posts
+
+
 def _is_article(element: Element) -> bool:
     if element.tag in ("body", "html"):
         return False
@@ -197,11 +259,13 @@ def _with_ancestors(elements: list[Element], tag: str) -> set[Element | None]:
     return found
 
 
-def _sum_upwards(elements: list[Element], amounts) -> dict[Element, int]:
+def _sum_upwards(
+    elements: list[Element], amounts: Iterable[tuple[Element, int]]
+) -> dict[Element, int]:
     """Each element's own amounts together with those of all elements below it."""
     sums = dict.fromkeys(elements, 0)
     for element, amount in amounts:
         sums[element] += amount
-    for element in islice(reversed(elements), len(elements) - 1):
+    for element in reversed(elements[1:]):
         sums[element.parent] += sums[element]
     return sums

@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
 from html import unescape
 
@@ -71,7 +72,7 @@ class Page:
     Inline elements leave only their text, and none if ``is_noise`` holds for their names.
     """
 
-    def __init__(self, html: str, is_noise):
+    def __init__(self, html: str, is_noise: Callable[[str], bool]):
         self.elements = [Element("html", "", None)]
         self.paragraphs: list[Paragraph] = []
         self._is_noise = is_noise

@@ -27,6 +27,10 @@ LAYOUTS = {
         <div class="sidebar"><p>{NOISE}</p></div></div>""",
     "unnamed": f"""<div class=x1><ul>{LINKS}</ul></div><div class=x2><h1>T</h1><p>{A}<p>{B}
         <ul>{LINKS}</ul><p>{C}</div><div class=x3><p>All rights reserved, since always.</div>""",
+    "thread": f"""<p>{C}<h1>Site</h1><div><h1>T</h1><p>{A}<p>{B}<p>{C}</div><div><h3>3 answers</h3>
+        {f"<div class=z><div>Kim, 2 days ago</div><p>{NOISE}</div>" * 3}</div><p>Imprint""",
+    "teasers": f"""<div><h1>T</h1><p>{A}<p>{B}<p>{C}</div>
+        <div>{"<article><h2>Other news</h2><p>Something else happened.</article>" * 3}</div>""",
     "split": f"""<div><ul>{LINKS}</ul></div><div><h1>T</h1><div class=k><p>{A}<p>{B}</div>
         <div class=q>Buy it</div><div class=k><div><p>{C}</div></div></div>""",
     "table": f"""<table><tr><td><ul>{LINKS}</ul><td><h1>T</h1>{A}<br><br>{B}<br> <br>{C}

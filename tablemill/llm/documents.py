@@ -82,13 +82,25 @@ def training_sample(
     known = labels.select(doc_id, F.col("label").cast("int")).where("label IN (0, 1)")
     known = known.groupBy("doc_id").agg(F.max("label").alias("label"))
     ids = docs.select(doc_id).distinct().join(known, "doc_id", "left" if fill_up else "inner")
-    drawn = ids.orderBy(F.isnull("label"), F.xxhash64("doc_id")).limit(max_rows)
+    total, labelled = ids.agg(F.count("*"), F.count("label")).first()
+    rivals = F.when(F.isnull("label"), total - labelled).otherwise(labelled)
+    hopeful = ids.where(may_be_drawn("doc_id", max_rows, rivals))
+    drawn = hopeful.orderBy(F.isnull("label"), F.xxhash64("doc_id")).limit(max_rows)
     texts = docs.select(doc_id, text_or_empty(text_col).alias("text"))
     sample = texts.join(F.broadcast(materialize(drawn)), "doc_id")
     one_per_id = sample.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
     return one_per_id.select(F.xxhash64("doc_id").alias("draw"), "text", "label")
 
 
+def may_be_drawn(key: str, wanted: int, rivals: Column | int) -> Column:
+    """Whether a key's hash can be among the ``wanted`` smallest of that many, with a wide margin.
+
+    Filtering by it before a sort keeps every task from sending its own top rows to a single one.
+    """
+    rank = F.xxhash64(key) * 2.0**-64 + 0.5
+    return rank * rivals <= 2 * wanted + 100
+
+
 def bounded_slices(values: pa.Array, size: int) -> Iterator[slice]:
     """Cut a batch of texts or lists into runs of whole values, of about ``size`` bytes or items."""
     measure = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length

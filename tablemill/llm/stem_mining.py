@@ -1,7 +1,7 @@
 """Find the abusive word stems of a corpus that no fixed lexicon knows, from labelled documents.
 
-A stem's presence in a document is its uses per hundred words, but at most 1. That way neither a
-chance use in a long document nor one ranting document makes a stem look abusive.
+A stem's presence in a document is its uses per hundred words, but at most 1, and at most a half for
+a single use. That way neither chance uses nor one ranting document make a stem look abusive.
 """
 
 from collections.abc import Iterator
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablemill.llm.toxicity_voters import STEM_LENGTHS, Evidence, Words
+from tablemill.storage.workspace import cached
 
 MAX_STEMS = 200
 _CANDIDATES = 5_000
@@ -27,6 +28,17 @@ def mine_stems(labelled: DataFrame) -> list[str]:
     best are then taken one by one, each halving the weight of the toxic documents that it covers,
     so that one much-copied document cannot fill the lexicon with its ordinary words.
     """
+
+    @F.arrow_udf("long")
+    def known_hits(texts: pa.Array) -> pa.Array:
+        hits = [Evidence.of(words, ()).hits for _, words in Words.in_parts(texts)]
+        return pa.array(np.concatenate(hits).sum(axis=1))
+
+    with cached(labelled.where(known_hits("text") < 2)) as unexplained:
+        return _mine(unexplained)
+
+
+def _mine(labelled: DataFrame) -> list[str]:
     (toxic_share,) = labelled.agg(F.avg("label")).first()
     if toxic_share in (None, 0, 1):
         return []
@@ -72,14 +84,13 @@ def _ranked_stems(labelled: DataFrame, toxic_share: float) -> DataFrame:
 
 
 def _stem_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per stem and unexplained document, with its ``presence``, ``draw`` and ``label``."""
+    """One row per stem and document, with its ``presence``, ``draw`` and ``label``."""
     for batch in batches:
         for part, words in Words.in_parts(batch["text"]):
-            evidence = Evidence.of(words, ())
-            is_unexplained = (evidence.hits.sum(axis=1) < 2)[words.text]
+            per_use = 100 / np.maximum(words.count(), 200)
             for length in STEM_LENGTHS:
                 stems = words.stems(length)
-                counted = is_unexplained & (pc.utf8_length(stems).to_numpy() == length)[words.word]
+                counted = (pc.utf8_length(stems).to_numpy() == length)[words.word]
                 if not counted.any():
                     continue
                 encoded = stems.dictionary_encode()
@@ -89,7 +100,7 @@ def _stem_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.record_batch(
                     {
                         "stem": pa.DictionaryArray.from_arrays(stem, encoded.dictionary),
-                        "presence": np.minimum(1, 100 * uses / evidence.words[text]),
+                        "presence": np.minimum(1, uses * per_use[text]),
                         "draw": batch["draw"][part].take(text),
                         "label": batch["label"][part].take(text),
                     }

@@ -16,7 +16,7 @@ import pyarrow as pa
 
 from tablemill.llm.documents import bounded_slices
 
-BYTES_AT_ONCE = 2**21
+BYTES_AT_ONCE = 2**20
 _DEAD, _ROOT = 0, 1
 
 
@@ -25,7 +25,7 @@ class PieceTables:
 
     def __init__(self, spellings: list[bytes], log_weights: np.ndarray, byte_ids: np.ndarray):
         fallback = set(byte_ids.tolist())
-        ids = {text: piece for piece, text in enumerate(spellings) if text and piece not in fallback}
+        ids = {text: n for n, text in enumerate(spellings) if text and n not in fallback}
         self.log_weights, self.byte_ids = log_weights, byte_ids
         self.lengths = np.array([len(text) for text in spellings], np.int32)
 
@@ -67,7 +67,7 @@ class PieceSampler:
 
     def __init__(self, tables: PieceTables):
         self.tables = tables
-        self.steps = np.zeros(256 * len(tables.piece_at), np.int32)
+        self.steps = np.zeros(256 * len(tables.piece_at), np.min_scalar_type(len(tables.piece_at)))
         self.steps[tables.step_keys] = np.arange(_ROOT + 1, len(tables.piece_at))
 
     def sample(self, texts: pa.LargeBinaryArray, seeds: np.ndarray) -> pa.ListArray:
@@ -154,7 +154,7 @@ class PieceSampler:
         ends, states = np.arange(len(data)), np.full(len(data), _ROOT, np.int32)
         back = 0
         while len(ends):
-            states = self.steps[256 * states + data[ends - back]]
+            states = self.steps[256 * states + data[ends - back]].astype(np.int32)
             pieces = self.tables.piece_at[states]
             whole = np.flatnonzero(pieces >= 0)
             longest[ends[whole]] = pieces[whole]

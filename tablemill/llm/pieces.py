@@ -9,15 +9,18 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
 
-from tablemill.functions.columns import column
+from tablemill.functions.columns import column, unused_name
 from tablemill.llm.documents import bounded_slices
 from tablemill.llm.piece_lattice import BYTES_AT_ONCE, PieceSampler, PieceTables
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 SMOOTHING = 0.3
 
+_ADDED = T.StructType().add("ids", T.ArrayType(T.IntegerType())).add("text", T.BinaryType())
+
 
 @dataclass(frozen=True)
 class PieceVocabulary:
@@ -32,7 +35,7 @@ class PieceVocabulary:
         """Read a SentencePiece model with byte fallback; by default the one in ``TOKENIZER_DIR``.
 
         Executors do not need the file. A unigram model's scores are its log-probabilities. A BPE
-        model only ranks its pieces, so they get the probabilities that Zipf's law gives their ranks.
+        model only ranks its pieces, so they get the probabilities of their ranks by Zipf's law.
         """
         model_path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
         model = SentencePieceProcessor(model_file=model_path)
@@ -53,6 +56,10 @@ class PieceVocabulary:
             scores = np.log(zipf / zipf.sum())
         return cls(list(map(spelling, ids)), scores, np.array(byte_ids, np.int32))
 
+    def spelling_table(self) -> pa.BinaryArray:
+        """The spellings by id, followed by one for all ids that the vocabulary lacks."""
+        return pa.array([*self.spellings, "\N{REPLACEMENT CHARACTER}".encode()], pa.binary())
+
 
 def encode_pieces(
     docs: DataFrame,
@@ -62,12 +69,14 @@ def encode_pieces(
     key_col: str = "doc_id",
     text_col: str = "text",
     output: str = "piece_ids",
+    decoded: str | None = None,
 ) -> DataFrame:
     """Add a segmentation of each whole text, as the array of piece ids ``output``.
 
     It is drawn with a chance proportional to its probability to the power ``smoothing``: 0 makes
-    all segmentations equally likely, and a large value picks the likeliest. The draw depends only on
+    all segmentations equally likely, and a large value picks the likeliest. The draw follows from
     the seed, the row's key and its text, so any partitioning and any retry give the same ids.
+    To verify them, name a column as ``decoded``: it gets their text, without another pass.
 
     As in SentencePiece, a blank is put before the text. Nothing is normalised, and characters
     without a piece, U+2581 among them, are spelled as bytes. A null text gives null, and an empty
@@ -77,21 +86,32 @@ def encode_pieces(
     """
     log_weights = smoothing * vocabulary.log_probabilities
     tables = PieceTables(vocabulary.spellings, log_weights, vocabulary.byte_ids)
+    spellings = vocabulary.spelling_table()
 
-    @F.arrow_udf("array<int>")
-    def encode(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sampler = PieceSampler(tables)
-        for texts, keys in batches:
-            filled, seeds = texts.cast(pa.large_binary()).fill_null(b""), keys.to_numpy()
-            parts = bounded_slices(filled, BYTES_AT_ONCE)
-            ids = pa.concat_arrays(
-                [sampler.sample(filled[part], seeds[part].view(np.uint64)) for part in parts]
-            )
-            yield pa.ListArray.from_arrays(ids.offsets, ids.values, mask=texts.is_null())
-
+        for batch in batches:
+            for rows in (batch[part] for part in bounded_slices(batch["text"], BYTES_AT_ONCE)):
+                texts, seeds = rows["text"].cast(pa.large_binary()), rows["seed"].to_numpy()
+                drawn = sampler.sample(texts.fill_null(b""), seeds.view(np.uint64))
+                ids = pa.ListArray.from_arrays(drawn.offsets, drawn.values, mask=texts.is_null())
+                spelled = _spell(ids, spellings) if decoded else pa.nulls(len(ids), pa.binary())
+                added = pa.StructArray.from_arrays([ids, spelled], _ADDED.names)
+                yield rows.drop_columns(["text", "seed"]).append_column("added", added)
+
+    # The other columns travel under their positions, as mapInArrow cannot take every name.
+    carried = [T.StructField(str(n), field.dataType) for n, field in enumerate(docs.schema)]
     text = column(text_col)
     marked = F.when(text == "", text).otherwise(F.concat(F.lit(" "), text))
-    return docs.withColumn(output, encode(marked, F.xxhash64(F.lit(seed), column(key_col))))
+    inputs = docs.select("*", marked, F.xxhash64(F.lit(seed), column(key_col)))
+    inputs = inputs.toDF(*(field.name for field in carried), "text", "seed")
+    encoded = inputs.mapInArrow(encode, T.StructType(carried).add("added", _ADDED))
+
+    name = unused_name("added", [*docs.columns, output, decoded or output])
+    outputs = {output: F.col(name).ids}
+    if decoded:
+        outputs[decoded] = F.col(name).text.cast("string")
+    return encoded.toDF(*docs.columns, name).withColumns(outputs).drop(name)
 
 
 def decode_pieces(
@@ -103,18 +123,21 @@ def decode_pieces(
     the vocabulary and bytes that are no UTF-8 give U+FFFD. Every row and column is kept, but a
     column named like ``output`` is replaced. No rows give no rows. Nothing is shuffled.
     """
-    spellings = pa.array([*vocabulary.spellings, "�".encode()], pa.binary())
-
-    def spell(ids: pa.ListArray) -> pa.Array:
-        flat = ids.flatten().fill_null(-1).to_numpy().view(np.uint32)
-        pieces = spellings.take(np.minimum(flat, len(spellings) - 1))
-        ends = np.cumsum(pc.list_value_length(ids).fill_null(0).to_numpy())
-        lists = pa.ListArray.from_arrays(np.append(0, ends), pieces, mask=ids.is_null())
-        texts = pc.binary_join(lists, b"")
-        return pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, ""), texts)
+    spellings = vocabulary.spelling_table()
 
     @F.arrow_udf("binary")
     def decode(ids: pa.Array) -> pa.Array:
-        return pa.concat_arrays([spell(ids[part]) for part in bounded_slices(ids, BYTES_AT_ONCE)])
+        parts = bounded_slices(ids, BYTES_AT_ONCE)
+        return pa.concat_arrays([_spell(ids[part], spellings) for part in parts])
 
     return docs.withColumn(output, F.make_valid_utf8(decode(column(ids_col).cast("array<int>"))))
+
+
+def _spell(ids: pa.ListArray, spellings: pa.BinaryArray) -> pa.BinaryArray:
+    """The bytes of each list of ids, without the blank that was put before them."""
+    flat = ids.flatten().fill_null(-1).to_numpy().view(np.uint32)
+    pieces = spellings.take(np.minimum(flat, len(spellings) - 1))
+    ends = np.cumsum(pc.list_value_length(ids).fill_null(0).to_numpy())
+    lists = pa.ListArray.from_arrays(np.append(0, ends), pieces, mask=ids.is_null())
+    texts = pc.binary_join(lists, b"")
+    return pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, ""), texts)

@@ -11,7 +11,7 @@ from tablemill.frames import local_frame
 from tablemill.llm.exact_dedup import DigestIndex, find_copies
 from tablemill.llm.html_text import extract_main_text
 from tablemill.llm.mixing import cycling_weights, plan_mix
-from tablemill.llm.pieces import PieceVocabulary, decode_pieces, encode_pieces
+from tablemill.llm.pieces import PieceVocabulary, encode_pieces
 from tablemill.llm.quality import QualityClassifier
 from tablemill.llm.simhash import find_near_copies
 from tablemill.llm.toxicity import ToxicityClassifier
@@ -51,15 +51,13 @@ def quality_classifier(docs: DataFrame, data_dir: str) -> QualityClassifier:
 
 def sampled_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document as sampled piece ids, with the digest of what they decode to."""
-    vocabulary = PieceVocabulary.load()
-    docs = read_table(spark, data_dir, "documents").withColumn("digest", F.sha2("text", 256))
-    decoded = decode_pieces(encode_pieces(docs, vocabulary), vocabulary)
-    return decoded.selectExpr(
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return encode_pieces(docs, PieceVocabulary.load(), decoded="decoded").selectExpr(
         "doc_id",
         "piece_ids",
         "bigint(array_size(piece_ids)) AS n_pieces",
-        "sha2(text, 256) AS decoded_sha256",
-        "sha2(text, 256) <=> digest AS lossless",
+        "sha2(decoded, 256) AS decoded_sha256",
+        "decoded <=> text AS lossless",
     )
 
 
@@ -158,5 +156,5 @@ def _quality_held_out() -> Column:
 
 
 def _verdicts(scored: DataFrame, held_out: Column) -> DataFrame:
-    predicted = (F.col("score") >= SCORE_THRESHOLD).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= SCORE_THRESHOLD).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)

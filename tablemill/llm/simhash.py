@@ -19,6 +19,7 @@ from tablemill.llm.components import connected_components
 from tablemill.llm.documents import (
     ROW_KEY,
     first_document,
+    may_be_drawn,
     measure_documents,
     take_copies,
     text_or_empty,
@@ -30,8 +31,8 @@ HASH_SEED = 42
 SHARD_ROWS = 2**14
 
 # Each level of the top tree sends about half as many guests again, so its depth is limited.
-MAX_TOP_DEPTH = 6
-_SAMPLE_PER_SHARD = 128
+TOP_DEPTH = 6
+_MAX_SAMPLE, _ROWS_PER_SAMPLE = 8_192, 16
 _SHINGLES_AT_ONCE = 2**15
 
 
@@ -100,16 +101,17 @@ def link_fingerprints(
 ) -> DataFrame:
     """Edges between the values of ``fingerprint`` that connect just what the close pairs connect.
 
-    ``shard_rows`` is the size that shards are planned for. The top tree is built from a sample of
-    at most 8,192 fingerprints. Both decide where pairs are found, and never which.
+    ``shard_rows`` is the size that shards are planned for. The top tree is built from a sixteenth
+    of the fingerprints, but 8,192 at most. Both decide where pairs are found, and never which.
     """
     if not 0 <= max_distance < BITS:
         raise ValueError(f"The distance must be from 0 to {BITS - 1} bits.")
     points = rows.select("fingerprint").distinct()
-    halvings = (rows.count() // shard_rows).bit_length()
-    depth = min(halvings, MAX_TOP_DEPTH)
-    sample = points.orderBy(F.xxhash64("fingerprint")).limit(_SAMPLE_PER_SHARD * (2**depth - 1))
-    top = VantageTree.build(_unsigned(sample.toArrow()["fingerprint"]), depth)
+    count = rows.count()
+    sample_size = min(count // _ROWS_PER_SAMPLE, _MAX_SAMPLE)
+    hopeful = points.where(may_be_drawn("fingerprint", sample_size, count))
+    sample = hopeful.orderBy(F.xxhash64("fingerprint")).limit(sample_size)
+    top = VantageTree.build(_unsigned(sample.toArrow()["fingerprint"]), TOP_DEPTH)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -133,7 +135,8 @@ def link_fingerprints(
         return pa.table([end.view(np.int64) for end in ends], names=["a", "b"])
 
     dealt = points.mapInArrow(deal, "shard int, guest boolean, fingerprint long")
-    sliced = dealt.withColumn("slice", _slices(halvings - depth, max_distance))
+    halvings = (count // (shard_rows * 2**TOP_DEPTH)).bit_length()
+    sliced = dealt.withColumn("slice", _slices(halvings, max_distance))
     return sliced.groupBy("shard", "slice").applyInArrow(search, "a long, b long")
 
 

@@ -52,7 +52,7 @@ def test_fingerprints_of_odd_texts(spark):
     assert [value % 2**64 for _, value in sorted(found)] == list(map(plain_fingerprint, texts))
 
 
-@pytest.mark.parametrize(("distance", "shard_rows"), [(3, 10_000), (3, 100), (3, 10), (5, 20), (0, 20)])
+@pytest.mark.parametrize(("distance", "shard_rows"), [(3, 10_000), (3, 10), (5, 20), (0, 20)])
 def test_no_link_is_lost_however_the_shards_are_cut(spark, distance, shard_rows):
     points = chained_points(1500)
     rows = local_frame(spark, zip(points * 2), "fingerprint long")

@@ -26,6 +26,11 @@ def text_or_empty(name: str) -> Column:
     return F.coalesce(column(name), F.lit(""))
 
 
+def readable_text(name: str) -> Column:
+    """``text_or_empty`` with U+FFFD for bytes that are no UTF-8, so that Python can decode it."""
+    return F.make_valid_utf8(text_or_empty(name))
+
+
 def measure_documents(
     docs: DataFrame, id_col: str, read_cols: Sequence[str], **measures: Column
 ) -> DataFrame:
@@ -86,7 +91,7 @@ def training_sample(
     rivals = F.when(F.isnull("label"), total - labelled).otherwise(labelled)
     hopeful = ids.where(may_be_drawn("doc_id", max_rows, rivals))
     drawn = hopeful.orderBy(F.isnull("label"), F.xxhash64("doc_id")).limit(max_rows)
-    texts = docs.select(doc_id, text_or_empty(text_col).alias("text"))
+    texts = docs.select(doc_id, readable_text(text_col).alias("text"))
     sample = texts.join(F.broadcast(materialize(drawn)), "doc_id")
     one_per_id = sample.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
     return one_per_id.select(F.xxhash64("doc_id").alias("draw"), "text", "label")

@@ -66,7 +66,7 @@ def main_text(html: Column) -> Column:
     def articles(pages: pa.Array) -> pa.Array:
         return pa.array([article_text(page.as_py() or "") for page in pages], pa.string())
 
-    return articles(html)
+    return articles(F.make_valid_utf8(html))
 
 
 def article_text(html: str) -> str:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablemill.llm.additive_model import AdditiveModel
-from tablemill.llm.documents import text_or_empty, training_sample
+from tablemill.llm.documents import readable_text, training_sample
 from tablemill.llm.quality_features import FEATURES, character_classes, text_features
 
 MAX_TRAINING_ROWS = 30_000
@@ -69,7 +69,7 @@ class QualityClassifier:
         def quality(texts: pa.Array) -> pa.Array:
             return pa.array(model.probabilities(_feature_rows(texts, classes)))
 
-        return quality(text_or_empty(text_col))
+        return quality(readable_text(text_col))
 
 
 def _feature_rows(texts: pa.Array, classes: np.ndarray) -> np.ndarray:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tablemill.frames import local_frame
 from tablemill.functions.columns import quoted
-from tablemill.llm.documents import text_or_empty, training_sample
+from tablemill.llm.documents import readable_text, training_sample
 from tablemill.llm.label_model import LabelModel
 from tablemill.llm.linear_model import HASH_BUCKETS, Features, LinearModel
 from tablemill.llm.stem_mining import mine_stems
@@ -80,7 +80,7 @@ class ToxicityClassifier:
             ]
             return pa.array(np.concatenate(scores))
 
-        return docs.withColumn(output, toxicity(text_or_empty(text_col)))
+        return docs.withColumn(output, toxicity(readable_text(text_col)))
 
 
 def _count_votes(
@@ -93,7 +93,7 @@ def _count_votes(
         votes = [Evidence.of(words, stems).votes() for _, words in Words.in_parts(texts)]
         return pa.array(np.concatenate(votes) @ _VOTE_BITS)
 
-    patterns = docs.select(pattern(text_or_empty(text_col)).alias("pattern"))
+    patterns = docs.select(pattern(readable_text(text_col)).alias("pattern"))
     counts = patterns.groupBy("pattern").count().toArrow().sort_by("pattern")
     return _as_votes(counts["pattern"].to_numpy()), counts["count"].to_numpy()
 

@@ -95,3 +95,4 @@ def test_odd_rows(spark):
     assert found.columns == pages.columns
     assert [row.size for row in found.collect()] == ["", "", *["\n\n".join([A] * 5000)] * 2]
     assert extract_main_text(pages.limit(0)).count() == 0
+    assert extract_main_text(spark.sql("SELECT string(X'61FF') AS html")).first().text == "a\ufffd"

@@ -73,6 +73,7 @@ def test_odd_rows(spark, classifier):
     assert scored.columns == docs.columns and all(0 <= score <= 1 for score in scores)
     assert scores[0] == scores[1] and scores[2] == scores[3]
     assert classifier.score(docs.limit(0)).count() == 0
+    assert classifier.score(spark.sql("SELECT string(X'61FF') AS text")).first().score >= 0
 
 
 def test_without_labels_every_text_scores_a_half(spark):

@@ -21,6 +21,7 @@ from tablemill.llm.documents import (
 )
 from tablemill.llm.groups import with_group_values
 from tablemill.storage.paths import SharedPath
+from tablemill.storage.workspace import materialize
 
 # Every run of ASCII white space but the single blank, which needs no replacing.
 _UNEVEN_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
@@ -55,12 +56,17 @@ class DigestIndex:
         self.spark.catalog.refreshTable(self.table)
         return self.spark.table(self.table).hint("merge")
 
+    def unseen(self, rows: DataFrame) -> DataFrame:
+        """The digests of ``rows`` that the index lacks, each with its first document."""
+        # Unless the groups are stored, Spark joins before it aggregates, and so sends all copies of
+        # a text to one task.
+        firsts = materialize(rows.groupBy("digest").agg(first_document().alias("first")))
+        missing = firsts.join(self.entries(), "digest", "left_anti")
+        return missing.select("digest", "first.doc_id", "first.row_hash")
+
     def add(self, rows: DataFrame) -> None:
-        """Append the digests of ``rows`` that the index lacks, each with its first document."""
-        firsts = rows.groupBy("digest").agg(first_document().alias("first"))
-        bucketed = firsts.repartition(self.buckets, "digest")
-        unseen = bucketed.join(self.entries(), "digest", "left_anti")
-        unseen.select("digest", "first.doc_id", "first.row_hash").write.insertInto(self.table)
+        """Append the ``unseen`` digests, as one sorted file per bucket."""
+        self.unseen(rows).repartition(self.buckets, "digest").write.insertInto(self.table)
 
 
 def text_digest(text: Column) -> Column:

@@ -1,6 +1,8 @@
 import hashlib
+import re
 
 import pyarrow.parquet as pq
+import pytest
 
 from tablemill.llm.exact_dedup import DigestIndex, drop_copies, find_copies
 from tablemill.llm.queries import EXACT_COPIES_SQL, exact_copies
@@ -50,6 +52,14 @@ def test_the_index_is_bucketed_sorted_and_never_shuffled(spark, tmp_path):
     assert "SortMergeJoin [digest" in plan and "Bucketed: true" in plan
 
 
+@pytest.mark.parametrize("buckets", [2, 32])
+def test_the_anti_join_shuffles_only_the_merged_load_into_the_buckets(spark, tmp_path, buckets):
+    rows = spark.range(9).selectExpr("binary(string(id % 2)) AS digest", "id doc_id", "id row_hash")
+    plan = physical_plan(DigestIndex(spark, str(tmp_path), buckets).unseen(rows))
+    assert re.findall(r"Exchange hashpartitioning\(digest#\d+, (\d+)", plan) == [str(buckets)]
+    assert "SortMergeJoin" in plan and "Bucketed: true" in plan and "Aggregate" not in plan
+
+
 def test_one_row_stays_despite_null_tied_and_repeated_ids(spark, tmp_path):
     rows = [(1, "a"), (1, "a"), (None, "a"), (None, "b"), (None, "b"), (2, "c d"), (2, "c  d")]
     docs = documents(spark, [*rows, (2, "e"), (None, None)])

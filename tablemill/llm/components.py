@@ -24,7 +24,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = ends.selectExpr("greatest(a, b) AS node", "least(a, b) AS other")
     links = materialize(links.distinct())
     while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)).distinct())
+        links = materialize(_small_star(_large_star(links).distinct()).distinct())
     return links.withColumnRenamed("other", "component")
 
 

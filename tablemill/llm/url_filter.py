@@ -52,7 +52,7 @@ def judge_urls(
     plain = addresses.withColumn("to", url_parts.without_tracking(F.col("url")))
     aliases = connected_components(edges.union(plain)).withColumnRenamed("node", "url")
 
-    ruled = _with_own_rule(addresses, rules).join(aliases, "url", "left")
+    ruled = _with_own_rule(addresses.distinct(), rules).join(aliases, "url", "left")
     grouped = materialize(ruled.withColumn("alias_group", F.coalesce("component", "url")))
     group_block = F.min(F.when(~F.col("allowed"), F.col("rule"))).alias("group_block")
     decided = with_group_values(grouped.drop("component"), "alias_group", ["url"], group_block)
@@ -72,7 +72,7 @@ def judge_urls(
 
 
 def _with_own_rule(addresses: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each distinct ``url`` with its winning ``rule`` and whether it is ``allowed``, or nulls."""
+    """Each ``url`` with its winning ``rule`` and whether it is ``allowed``, or nulls."""
     usable = rules.where("action IN ('allow', 'block') AND host != ''").select(
         url_parts.lower_ascii(F.col("host")).alias("domain"),
         F.coalesce("path", F.lit("")).alias("prefix"),

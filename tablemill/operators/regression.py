@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tablemill.errors import NoUsableRows
 from tablemill.frames import local_frame
-from tablemill.functions.columns import as_double_sql, column, double_sql
+from tablemill.functions.columns import as_double_sql, column, double_array, double_sql
 from tablemill.functions.missing import all_finite
 from tablemill.operators.least_squares import Factored
 from tablemill.operators.prepare import check_regression, model_rows
@@ -108,8 +108,10 @@ def linear_regression(
     return fit_linear(df, target, features, subset).model.table(df.sparkSession)
 
 
-def linear_regression_by(df: DataFrame, by: str, features: Column, target: Column) -> DataFrame:
-    """Fit each ``by`` group alone. ``features`` is an array whose length may differ by group.
+def linear_regression_by(
+    df: DataFrame, by: str, features: Sequence[str] | Column, target: Column
+) -> DataFrame:
+    """Fit each ``by`` group alone, on named columns or on an array whose length may vary by group.
 
     Returns ``by``, ``rows_used``, ``coefficients`` and ``intercept``. The last two are null unless
     the solution is safely unique: no feature is constant, and see ``MIN_DETERMINANT``.
@@ -120,33 +122,42 @@ def linear_regression_by(df: DataFrame, by: str, features: Column, target: Colum
         solutions = map(_unique_solution, means, varies, triangles)
         return pd.DataFrame(solutions, columns=["coefficients", "intercept"])
 
-    cells = F.sort_array(F.collect_list(F.struct("i", "j", "mean", "varies", "covariance")))
-    moments = _moments(df, by, F.array_append(features, target.cast("double")))
-    matrices = moments.groupBy("group").agg(F.max("count").alias("rows_used"), cells.alias("cells"))
+    is_array = isinstance(features, Column)
+    listed = features if is_array else double_array(features)
+    numbers = F.array_append(listed, target.cast("double"))
+    values = df.select(column(by).alias("group"), numbers.alias("numbers"))
+    matrices = _ragged_moments(values) if is_array else _moments(values, len(features) + 1)
     diagonal = F.expr("filter(cells, cell -> cell.i = cell.j)")
     solution = solve_all(diagonal["mean"], diagonal["varies"], "cells.covariance")
     solved = matrices.withColumn("solution", solution)
     return solved.select(F.col("group").alias(by), "rows_used", "solution.*")
 
 
-def _moments(df: DataFrame, by: str, numbers: Column) -> DataFrame:
-    """One row per group and cell (``i``, ``j``) of the covariance matrix's lower triangle.
+def _moments(values: DataFrame, width: int) -> DataFrame:
+    """Each group's ``rows_used``, and the ``cells`` of its covariance matrix's lower triangle.
 
     These are ordinary aggregates, so large groups shrink before the shuffle.
     """
-    values = df.select(column(by).alias("group"), numbers.alias("numbers"))
-    cells = values.select("*", F.posexplode("numbers").alias("i", "a")).select(
+    pairs = ((i, j) for i in range(width) for j in range(i + 1))
+    cells = F.array(*(_cell(i, j, f"numbers[{i}]", f"numbers[{j}]") for i, j in pairs))
+    return values.groupBy("group").agg(F.count("*").alias("rows_used"), cells.alias("cells"))
+
+
+def _ragged_moments(values: DataFrame) -> DataFrame:
+    """``_moments`` where the width differs between groups, which takes a row per cell."""
+    pairs = values.select("*", F.posexplode("numbers").alias("i", "a")).select(
         "group", "i", "a", F.posexplode("numbers").alias("j", "b")
     )
-    return (
-        cells.where("j <= i")
-        .groupBy("group", "i", "j")
-        .agg(
-            F.count("*").alias("count"),
-            F.avg("a").alias("mean"),
-            F.expr("(min(a) < max(a)) IS TRUE").alias("varies"),
-            F.covar_pop("a", "b").alias("covariance"),
-        )
+    by_cell = pairs.where("j <= i").groupBy("group", "i", "j")
+    cells = by_cell.agg(F.count("*").alias("count"), _cell("i", "j", "a", "b").alias("cell"))
+    in_order = F.sort_array(F.collect_list("cell"))
+    return cells.groupBy("group").agg(F.max("count").alias("rows_used"), in_order.alias("cells"))
+
+
+def _cell(i: int | str, j: int | str, a: str, b: str) -> Column:
+    return F.expr(
+        f"""struct({i} AS i, {j} AS j, avg({a}) AS mean, (min({a}) < max({a})) IS TRUE AS varies,
+            covar_pop({a}, {b}) AS covariance)"""
     )
 
 

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablemill.errors import NoUsableRows
-from tablemill.functions.columns import double_array
 from tablemill.operators.evaluation import holdout_errors
 from tablemill.operators.prepare import model_rows
 from tablemill.operators.regression import fit_linear, linear_regression_by
@@ -57,7 +56,7 @@ def linear_regression_by_shipper(spark: SparkSession, data_dir: str) -> DataFram
     """One price model per shipper, all from a single pass."""
     features = [*TRIP_SIZE, "parcels"]
     trips = model_rows(read_table(spark, data_dir, "deliveries"), [*features, "price"])
-    models = linear_regression_by(trips, "shipper_id", double_array(features), F.col("price"))
+    models = linear_regression_by(trips, "shipper_id", features, F.col("price"))
     return models.selectExpr(
         "shipper_id",
         "rows_used",

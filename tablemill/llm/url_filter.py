@@ -73,19 +73,34 @@ def judge_urls(
 
 def _with_own_rule(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     """Each ``url`` with its winning ``rule`` and whether it is ``allowed``, or nulls."""
-    usable = rules.where("action IN ('allow', 'block') AND host != ''").select(
+    scope = F.struct(
         url_parts.lower_ascii(F.col("host")).alias("domain"),
         F.coalesce("path", F.lit("")).alias("prefix"),
-        (F.col("action") == "allow").alias("allowed"),
     )
-    (max_labels,) = usable.agg(F.max(F.size(F.split("domain", r"\.")))).first()
+    usable = rules.where("action IN ('allow', 'block') AND host != ''")
+    usable = usable.select(scope.alias("scope"), (F.col("action") == "allow").alias("allowed"))
+    actions = usable.groupBy("scope").agg(F.max("allowed").alias("allowed"))
+    matched = with_group_values(_scopes(addresses, usable), "scope", ["url"], lookup=actions)
+
+    rule = F.concat("scope.domain", "scope.prefix")
+    ranked = F.struct(F.length(rule).alias("length"), "allowed", rule.alias("rule"))
+    best = matched.where("allowed IS NOT NULL").groupBy("url").agg(F.max(ranked).alias("best"))
+    return addresses.join(best, "url", "left").select("url", "best.rule", "best.allowed")
+
+
+def _scopes(addresses: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each ``url`` with every ``scope`` of domain and path prefix that a rule for it could have.
+
+    A path is cut only at the lengths that its domain's rules have. So a URL never meets the rules
+    one by one, and its rows are bounded by its own length however many rules its host has.
+    """
+    (max_labels,) = rules.agg(F.max(F.size(F.split("scope.domain", r"\.")))).first()
     domains = url_parts.domains_of(F.col("host"), max_labels or 1)
     hosts = addresses.withColumn("host", url_parts.host_of(F.col("url")))
     candidates = hosts.select("url", F.explode(domains).alias("domain"))
-    matched = with_group_values(candidates, "domain", ["url"], lookup=usable)
+    cuts = rules.groupBy("scope.domain").agg(F.collect_set(F.length("scope.prefix")).alias("cuts"))
+    ruled = with_group_values(candidates, "domain", ["url"], lookup=cuts)
 
-    rule = F.concat("domain", "prefix")
-    fits = url_parts.path_of(F.col("url")).startswith(F.col("prefix"))
-    ranked = F.struct(F.length(rule).alias("length"), "allowed", rule.alias("rule"))
-    best = matched.groupBy("url").agg(F.max(F.when(fits, ranked)).alias("best"))
-    return best.select("url", "best.rule", "best.allowed")
+    paths = ruled.withColumn("path", url_parts.path_of(F.col("url")))
+    prefixes = paths.withColumn("cut", F.explode("cuts")).where("cut <= length(path)")
+    return prefixes.selectExpr("url", "struct(domain, left(path, cut) AS prefix) AS scope")

@@ -49,6 +49,17 @@ def test_the_longest_fitting_rule_wins(spark):
     assert {r.url: (r.host, r.path, r.rule, r.verdict == "allow") for r in found} == cases
 
 
+def test_a_host_may_have_as_many_rules_as_pages(spark):
+    numbers = spark.range(100_000)
+    rules = numbers.selectExpr(
+        "if(id % 2 = 0, 'allow', 'block') AS action", "'big.test' AS host", "'/' || id AS path"
+    )
+    pages = numbers.selectExpr("id AS page_id", "'http://a.big.test/' || id AS url", "'' AS html")
+    found = judge_urls(pages, rules.union(rules))
+    is_right = "rule = 'big.test/' || page_id AND (verdict = 'allow') = (page_id % 2 = 0)"
+    assert found.selectExpr("count(*)", f"count_if({is_right})").first() == (100_000, 100_000)
+
+
 def test_blocks_spread_to_aliases_but_not_over_an_allow_rule(spark):
     refresh = "<META HTTP-EQUIV=Refresh CONTENT='0; URL=//short.test/1'>"
     pages = [

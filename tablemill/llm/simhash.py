@@ -3,10 +3,12 @@
 Copies share a fingerprint, so only distinct fingerprints are searched. The top of a vantage-point
 tree deals them into shards, and sends those near a boundary to the neighbouring shards as guests.
 Each shard is searched with a tree of its own and yields a spanning forest of its close pairs, never
-the pairs themselves. Connected components then join the forests. No link is missed.
+the pairs themselves. A crowded shard is searched in parts. Connected components then join the
+forests. No link is missed.
 """
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import batched, islice, repeat
 
 import numpy as np
@@ -15,6 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablemill.functions.columns import let
 from tablemill.llm.components import connected_components
 from tablemill.llm.documents import (
     ROW_KEY,
@@ -26,12 +29,16 @@ from tablemill.llm.documents import (
 )
 from tablemill.llm.groups import with_group_values
 from tablemill.llm.vantage_tree import BITS, VantageTree, spanning_links, visits
+from tablemill.storage.workspace import materialize
 
 HASH_SEED = 42
 SHARD_ROWS = 2**14
 
 # Each level of the top tree sends about half as many guests again, so its depth is limited.
 TOP_DEPTH = 6
+
+# With its guests, a shard may hold this many times its planned rows before it is split.
+CROWDING = 8
 _MAX_SAMPLE, _ROWS_PER_SAMPLE = 8_192, 16
 _SHINGLES_AT_ONCE = 2**15
 
@@ -130,31 +137,59 @@ def link_fingerprints(
     def search(shard: pa.Table) -> pa.Table:
         values, guest = _unsigned(shard["fingerprint"]), shard["guest"].to_numpy()
         # In Spark's signed order, so that the links already point at their smallest node.
-        residents = np.sort(values[~guest].view(np.int64)).view(np.uint64)
+        residents = np.unique(values[~guest].view(np.int64)).view(np.uint64)
         ends = spanning_links(residents, values[guest], max_distance)
         return pa.table([end.view(np.int64) for end in ends], names=["a", "b"])
 
     dealt = points.mapInArrow(deal, "shard int, guest boolean, fingerprint long")
-    halvings = (count // (shard_rows * 2**TOP_DEPTH)).bit_length()
-    sliced = dealt.withColumn("slice", _slices(halvings, max_distance))
-    return sliced.groupBy("shard", "slice").applyInArrow(search, "a long, b long")
+    parts = split_crowded(dealt, max_distance, CROWDING * shard_rows)
+    return parts.groupBy("shard", "level", "part").applyInArrow(search, "a long, b long")
 
 
-def _slices(halvings: int, max_distance: int) -> Column:
-    """Cut shards that the top tree left too large, so that the work stays linear in the input.
+def split_crowded(shards: DataFrame, max_distance: int, max_rows: int) -> DataFrame:
+    """Add a ``level`` and ``part`` such that every close pair of a ``shard`` shares a small part.
 
-    Of ``max_distance + 1`` separate bit fields, a close pair agrees in at least one. A fingerprint
-    goes to one slice per field, named by its value there.
+    A cell is the distinct fingerprints of a shard that agree in some bits, at first in none. One
+    with over ``max_rows`` is replaced by finer cells that agree in more. As a cell with n free bits
+    holds at most 2 ** n fingerprints, this also ends for the densest family of near copies. Small
+    cells are packed into parts by hash, so that tasks are not tiny either.
     """
-    if not halvings:
-        return F.lit(0)
-    stride = BITS // (max_distance + 1)
-    width = min(halvings, stride)
-    fields = (
-        F.shiftrightunsigned("fingerprint", n * stride).bitwiseAND(2**width - 1) + (n << width)
-        for n in range(max_distance + 1)
-    )
-    return F.explode(F.array(*fields))
+    cell = F.expr("struct(shard, agreed, fingerprint & agreed AS bits)")
+    rows, agreed = F.count("*"), F.max("agreed")
+    crowded = (rows > max_rows) & (F.bit_count(agreed) < BITS - max_distance)
+    finer = F.when(crowded, let(agreed, lambda mask: _finer_masks(mask, max_distance)))
+
+    levels = []
+    cells = shards.withColumn("agreed", F.lit(0).cast("long")).withColumn("cell", cell)
+    while True:
+        sizes = cells.groupBy("shard", "cell").agg(rows.alias("rows"), crowded.alias("crowded"))
+        loads = sizes.groupBy("shard").agg(F.expr("sum(rows) rows"), F.expr("any(crowded) crowded"))
+        fullest, any_crowded = loads.agg(F.max("rows"), F.max("crowded")).first()
+        part = F.pmod(F.xxhash64("cell"), F.lit(1 + 2 * (fullest or 0) // max_rows))
+        placed = [*shards.columns, F.lit(len(levels)).alias("level"), part.alias("part")]
+        if not any_crowded:
+            return reduce(DataFrame.union, levels, cells.select(placed))
+        cells = materialize(with_group_values(cells, "cell", ["fingerprint"], finer.alias("finer")))
+        levels.append(cells.where("finer IS NULL").select(placed))
+        cells = cells.select(*shards.columns, F.explode("finer").alias("agreed"))
+        cells = cells.withColumn("cell", cell)
+
+
+def _finer_masks(agreed: Column, max_distance: int) -> Column:
+    """The mask with each of ``max_distance + 1`` separate fields of its free bits added.
+
+    A close pair differs in too few bits to touch all fields, so it agrees under one of these masks.
+    """
+    free = F.filter(F.sequence(F.lit(0), F.lit(BITS - 1)), lambda bit: F.getbit(agreed, bit) == 0)
+
+    def with_bit(mask: Column, bit: Column) -> Column:
+        return mask.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
+
+    def with_field(field: Column) -> Column:
+        bits = F.filter(free, lambda _, place: place % (max_distance + 1) == field)
+        return F.aggregate(bits, agreed, with_bit)
+
+    return F.transform(F.sequence(F.lit(0), F.lit(max_distance)), with_field)
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:

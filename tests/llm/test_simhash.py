@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tablemill.frames import local_frame
 from tablemill.llm.queries import near_copies
-from tablemill.llm.simhash import drop_near_copies, link_fingerprints, simhash
+from tablemill.llm.simhash import drop_near_copies, link_fingerprints, simhash, split_crowded
 from tablemill.llm.vantage_tree import VantageTree, spanning_links
 from tests.llm.samples import components, documents, prose
 
@@ -60,6 +60,17 @@ def test_no_link_is_lost_however_the_shards_are_cut(spark, distance, shard_rows)
     assert components(points, links) == components(points, close_pairs(points, distance))
 
 
+def test_a_dense_family_is_split_into_small_parts_that_keep_every_close_pair(spark):
+    draw = random.Random(3)
+    flips = {sum(1 << b for b in draw.sample(range(64), draw.randint(1, 5))) for _ in range(3000)}
+    points = [(0x9E3779B97F4A7C15 ^ flipped) - 2**63 for flipped in flips]
+    shard = local_frame(spark, [(0, point) for point in points], "shard int, fingerprint long")
+    parts = split_crowded(shard, 3, 300).groupBy("level", "part").agg(F.collect_set("fingerprint"))
+    members = [row[-1] for row in parts.collect()]
+    assert max(map(len, members)) < 3 * 300 < len(points) / 2
+    assert {pair for part in members for pair in close_pairs(part, 3)} == {*close_pairs(points, 3)}
+
+
 def test_the_triangle_bounds_prune_most_leaves():
     points = np.random.default_rng(1).integers(0, 2**64, 20_000, np.uint64)
     visited = sum(len(near) for _, near in VantageTree.build(points, 9).leaves_near(points, 3))

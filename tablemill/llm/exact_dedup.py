@@ -68,6 +68,15 @@ class DigestIndex:
         """Append the ``unseen`` digests, as one sorted file per bucket."""
         self.unseen(rows).repartition(self.buckets, "digest").write.insertInto(self.table)
 
+    def compacted(self, path: str, buckets: int | None = None) -> "DigestIndex":
+        """A copy at a new ``path`` with one file per bucket, and more ``buckets`` if it has grown.
+
+        This index stays as it is. After a stop, calling it again finishes the copy.
+        """
+        copy = DigestIndex(self.spark, path, buckets or self.buckets)
+        copy.add(self.entries().toDF("digest", *ROW_KEY))
+        return copy
+
 
 def text_digest(text: Column) -> Column:
     """The SHA-256 of a text in UTF-8, with each run of ASCII white space as one blank."""

@@ -72,3 +72,14 @@ def test_one_row_stays_despite_null_tied_and_repeated_ids(spark, tmp_path):
 
 def test_no_rows_give_no_rows(spark, tmp_path):
     assert drop_copies(documents(spark, []), DigestIndex(spark, str(tmp_path))).count() == 0
+
+
+def test_a_compacted_index_has_one_file_per_bucket_and_the_same_entries(spark, tmp_path):
+    index = DigestIndex(spark, str(tmp_path / "grown"), buckets=2)
+    for load in (range(40), range(20, 60)):
+        find_copies(documents(spark, ((n, f"text {n}") for n in load)), index)
+    for _ in range(2):
+        compact = index.compacted(str(tmp_path / "compact"), buckets=3)
+    assert sorted(compact.entries().collect()) == sorted(index.entries().collect())
+    assert len(compact.entries().inputFiles()) == 3 < len(index.entries().inputFiles())
+    assert find_copies(documents(spark, [(0, "text 50")]), compact).first().keep_id == 50

@@ -36,7 +36,8 @@ def stddev_sql(df: DataFrame, names: Sequence[str]) -> Callable[[str, str], str]
 
     Ids tend to be huge and close together, which costs a running variance most of its digits. So
     bigint and wide decimal columns are measured from their minimum, which takes a pass over just
-    those columns, and become doubles only after that exact subtraction.
+    those columns, and become doubles only after that exact subtraction. A stream has no minimum
+    yet, so it measures them from round numbers.
     """
     wide = [
         field
@@ -51,6 +52,8 @@ def stddev_sql(df: DataFrame, names: Sequence[str]) -> Callable[[str, str], str]
             origins[quoted(field.name)] = f"CAST('{minimum or 0}' AS {kind})"
 
     def deviation(value: str, number: str) -> str:
+        if df.isStreaming and value in (quoted(field.name) for field in wide):
+            return _one_pass_stddev_sql(value)
         return f"stddev_samp({offset_sql(value, origins[value]) if value in origins else number})"
 
     return deviation
@@ -178,5 +181,20 @@ def quantile_cuts(
     )
 
 
+def _one_pass_stddev_sql(value: str) -> str:
+    """The deviation of exact numbers, from their remainders wherever those keep their distances.
+
+    Close values either lie between the same two multiples of the period, or around a single one.
+    """
+    period = 10**SAFE_DIGITS
+    low, high, half = f"min({value})", f"max({value})", period // 2
+    return f"""CASE
+        WHEN {low} - {low} % {period} = {high} - {high} % {period}
+            THEN stddev_samp({value} % {period})
+        WHEN try_subtract({high}, {low}) < {half}
+            THEN stddev_samp(pmod({value} % {period} + {half}, {period}) - {half})
+        ELSE stddev_samp({value}) END"""
+
+
 def _names_of_type(df: DataFrame, kind: type[T.DataType]) -> list[str]:
     return [field.name for field in df.schema if isinstance(field.dataType, kind)]

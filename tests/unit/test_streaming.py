@@ -2,6 +2,7 @@
 
 import os
 from pathlib import Path
+from statistics import stdev
 
 import numpy as np
 import pytest
@@ -60,6 +61,19 @@ def test_statistics(feed, rows):
     assert_same_rows(live, records(statistics.number_statistics(rows, ["x", "y"])))
 
 
+def test_huge_numbers_that_lie_close_together_keep_their_deviation(spark, feed):
+    numbers = spark.range(300).selectExpr(
+        "id",
+        f"{2**62} + id AS serial",
+        f"id - 150 - {10**18} AS around_a_round_number",
+        f"CAST({10**30} + id * 0.01 AS DECIMAL(38, 2)) AS amount",
+        f"(id - 150) * {2**63 // 151} AS far_apart",
+    )
+    live = feed(numbers, lambda rows, root: profiles.live_statistics(rows, rows.columns, root))
+    exact = dict(zip(numbers.columns, map(float, map(stdev, zip(*numbers.collect())))))
+    assert dict(live.select("column_name", "stddev").collect()) == pytest.approx(exact, rel=1e-8)
+
+
 def test_daily_nulls(feed, rows):
     live = feed(rows, lambda stream, root: profiles.live_daily_nulls(stream, "at", "day", root))
     dated = rows.selectExpr("*", "date(at) AS day")

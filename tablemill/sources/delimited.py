@@ -1,6 +1,7 @@
 """Comma- and tab-separated files with a header line."""
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,9 @@ _WHOLE_LINES = {"sep": "\uffff\ufffe", "quote": "", "lineSep": "\n"}
 _LINE_WITHOUT_CR = r"IF(endswith(value, '\r'), left(value, length(value) - 1), value)"
 _HEADERS_TO_REPORT = 5
 
+# From a width to each record's ``path`` and that many fields as text: ``field_0`` and so on.
+Fields = Callable[[int], DataFrame]
+
 
 def read_csv(
     spark: SparkSession,
@@ -48,10 +52,11 @@ def read_csv(
         path_column: If given, a column of this name says which file each row came from.
         options: Options of Spark's CSV reader, such as ``multiline=True`` for quoted line breaks.
     """
+    fields = _open(spark.read, path, options)
     if schema is None:
-        schema = pin_positions(infer_csv_schema(spark, path, **options), expected)
-    schema = as_struct(schema)
-    return _typed(_fields(spark.read, path, len(schema), options), schema, path_column)
+        names = _commonest_header(spark, path, options.get("sep", ","))
+        schema = pin_positions(_with_types(names, fields), expected)
+    return _typed(fields, as_struct(schema), path_column)
 
 
 def read_tsv(spark: SparkSession, path: str, schema: Schema | None = None, **options) -> DataFrame:
@@ -63,20 +68,13 @@ def stream_csv(
     spark: SparkSession, folder: str, schema: Schema, path_column: str | None = None, **options
 ) -> DataFrame:
     """The rows of the CSV files that arrive in a folder, typed as ``read_csv`` types them."""
-    schema = as_struct(schema)
-    return _typed(_fields(spark.readStream, folder, len(schema), options), schema, path_column)
+    return _typed(_open(spark.readStream, folder, options), as_struct(schema), path_column)
 
 
 def infer_csv_schema(spark: SparkSession, path: str, **options) -> T.StructType:
     """Names from the commonest header and types from all values. Empty without any header."""
     names = _commonest_header(spark, path, options.get("sep", ","))
-    if not names:
-        return T.StructType()
-    text = _fields(spark.read, path, len(names), options).drop("path")
-    cells = text.selectExpr("posexplode(array(*)) AS (position, value)")
-    types = dict(cells.groupBy("position").agg(inferred_type("value")).collect())
-    fields = (f"{quoted(name)} {types.get(i, 'string')}" for i, name in enumerate(names))
-    return as_struct(", ".join(fields))
+    return _with_types(names, _open(spark.read, path, options))
 
 
 def read_checked_csv(spark: SparkSession, path: str, schema: Schema, sep: str = ",") -> DataFrame:
@@ -124,28 +122,46 @@ def _commonest_header(spark: SparkSession, path: str, sep: str) -> list[str]:
     return headers[0].names if headers else []
 
 
-def _fields(
-    reader: DataFrameReader | DataStreamReader, path: str, width: int, options: dict
-) -> DataFrame:
-    """Each record's ``path``, and its first ``width`` fields as text: ``field_0`` and so on.
+def _with_types(names: list[str], fields: Fields) -> T.StructType:
+    """The named columns, each with the first type that fits all values in its position."""
+    if not names:
+        return T.StructType()
+    cells = fields(len(names)).drop("path").selectExpr("posexplode(array(*)) AS (position, value)")
+    types = dict(cells.groupBy("position").agg(inferred_type("value")).collect())
+    columns = (f"{quoted(name)} {types.get(i, 'string')}" for i, name in enumerate(names))
+    return as_struct(", ".join(columns))
+
+
+def _open(reader: DataFrameReader | DataStreamReader, path: str, options: dict) -> Fields:
+    """The records under a path. Unless they span lines, all widths share one listing of its files.
 
     Spark would end a line at a lone CR too. So lines are cut at LF only, and parsed one by one.
     """
     options = DIALECT | options
-    fields = text_schema(f"field_{position}" for position in range(max(width, 1)))
-    if any(name.lower() == "multiline" and value for name, value in options.items()):
-        records = reader.schema(fields).options(**options).csv(path)
+
+    def texts(width: int) -> T.StructType:
+        return text_schema(f"field_{position}" for position in range(max(width, 1)))
+
+    def from_records(width: int) -> DataFrame:
+        records = reader.schema(texts(width)).options(**options).csv(path)
         return records.selectExpr("_metadata.file_path AS path", "*")
+
+    if any(name.lower() == "multiline" and value for name, value in options.items()):
+        return from_records
     lines = reader.schema("value string").options(**options | _WHOLE_LINES).csv(path)
-    parsed = F.from_csv(F.expr(_LINE_WITHOUT_CR), fields.simpleString(), options)
-    # Behind a generator, a line is parsed once however many of its fields a later filter uses.
-    return lines.select(F.col("_metadata.file_path").alias("path"), F.inline(F.array(parsed)))
+
+    def from_lines(width: int) -> DataFrame:
+        parsed = F.from_csv(F.expr(_LINE_WITHOUT_CR), texts(width).simpleString(), options)
+        # Behind a generator, a line is parsed once however many of its fields a later filter uses.
+        return lines.select(F.col("_metadata.file_path").alias("path"), F.inline(F.array(parsed)))
+
+    return from_lines
 
 
-def _typed(text: DataFrame, schema: T.StructType, path_column: str | None) -> DataFrame:
+def _typed(fields: Fields, schema: T.StructType, path_column: str | None) -> DataFrame:
     source = [f"path AS {quoted(path_column)}"] if path_column else []
     values = [
         f"{parse_text_sql(f'field_{position}', field.dataType)} AS {quoted(field.name)}"
         for position, field in enumerate(schema)
     ]
-    return text.selectExpr(*source, *values)
+    return fields(len(schema)).selectExpr(*source, *values)

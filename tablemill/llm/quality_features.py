@@ -1,9 +1,11 @@
 """Measures of a whole text that tell prose from junk in any language."""
 
 import math
+import operator
 import unicodedata
 import zlib
 from collections import Counter
+from itertools import batched
 
 import numpy as np
 
@@ -25,12 +27,17 @@ FEATURES = (
     "distinct_word_share",
     "top_word_share",
     "distinct_triple_share",
+    "stutter_share",
+    "local_variety",
     "log_words_per_line",
     "distinct_line_share",
     "distinct_line_char_share",
     "finished_line_share",
 )
 
+# The share of distinct words falls as any text grows, but not when it is taken stretch by stretch.
+_STRETCH_WORDS = 32
+
 _SENTENCE_ENDS = tuple(".?\"'”»。？")
 _SENTENCE_MARKS = frozenset(".,;:?'\"()-’“”«»¿。，、？")
 _LETTER, _CAPITAL, _DIGIT, _SPACE, _SENTENCE_MARK, _SYMBOL, _CONTROL = range(7)
@@ -82,6 +89,8 @@ def _of_words(words: list[str]) -> tuple[float, ...]:
         _share(len(counted), len(words)),
         _share(counts.max(initial=0), len(words)),
         _share(len(set(zip(words, words[1:], words[2:]))), len(words) - 2),
+        _share(sum(map(operator.eq, words, words[1:])), len(words) - 1),
+        _share(sum(map(len, map(set, batched(words, _STRETCH_WORDS)))), len(words)),
     )
 
 

@@ -6,6 +6,7 @@ import pytest
 from tablemill.frames import local_frame
 from tablemill.llm.additive_model import AdditiveModel
 from tablemill.llm.quality import QualityClassifier
+from tablemill.llm.quality_features import FEATURES, character_classes, text_features
 from tablemill.llm.queries import quality_scores
 from tests.llm.samples import documents, prose
 from tests.support.tables import DataSet
@@ -66,6 +67,18 @@ def test_junk_goes_and_prose_stays_unchanged(spark, classifier):
     assert sorted(classifier.keep_good(docs, 0.3).collect()) == documents(spark, good).collect()
 
 
+@pytest.mark.parametrize("length", [40, 40_000])
+def test_stuttering_stands_out_from_prose_at_any_length(length):
+    fluent = prose(1, length)
+    stuttered = " ".join(word for word in fluent.split() for _ in range(5))
+    good, bad = (
+        dict(zip(FEATURES, text_features(text, character_classes()), strict=True))
+        for text in (fluent, stuttered)
+    )
+    assert good["stutter_share"] < 0.05 and good["local_variety"] > 0.85
+    assert bad["stutter_share"] > 0.75 and bad["local_variety"] < 0.3
+
+
 def test_odd_rows(spark, classifier):
     docs = documents(spark, [(1, None), (2, ""), (None, "\U0001f9ec\0"), (None, "\U0001f9ec\0")])
     scored = classifier.score(docs, output="label")

@@ -29,7 +29,11 @@ def register_warc(spark: SparkSession) -> None:
 
 
 def read_warc(
-    spark: SparkSession, path: str, where: Column | str = "true", payloads: bool = True
+    spark: SparkSession,
+    path: str,
+    where: Column | str = "true",
+    payloads: bool = True,
+    decode: bool = True,
 ) -> DataFrame:
     """One row per record that meets ``where``, from an archive or a folder of archives.
 
@@ -38,11 +42,13 @@ def read_warc(
     of them is decided before a block is decoded. ``headers`` maps every field's lower-case name to
     its value, and ``archive``, ``http_head`` and ``payload`` follow. Absent fields are null, an
     empty folder gives no rows, and a damaged archive fails the read with its name.
+
+    An HTTP body that was sent in chunks or compressed is decoded, unless ``decode`` is false.
     """
     register_warc(spark)
     cores = spark.sparkContext.defaultParallelism
-    reader = spark.read.format("warc").options(payloads=payloads, min_partitions=cores)
-    records = reader.load(SharedPath(spark, path).uri()).where(where)
+    reader = spark.read.format("warc").options(payloads=payloads, decode=decode)
+    records = reader.load(SharedPath(spark, path).uri(), min_partitions=cores).where(where)
     # No later filter is pushed past one that is not deterministic; see ``WarcDataSource`` for why.
     return records.where(F.spark_partition_id() >= 0)
 

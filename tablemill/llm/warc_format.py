@@ -91,7 +91,13 @@ class _Archive:
         return self.stream.read(most)
 
     def _skip(self, size: int) -> None:
-        self.stream.seek(size, 1)
+        self._seek_end(self.stream.tell() + size)
+
+    def _seek_end(self, end: int) -> None:
+        """Go to where a block should end. Seeking alone would not notice that the file is short."""
+        self.stream.seek(end - 1)
+        if not self.stream.read(1):
+            raise DamagedArchive("A record's block is cut off.")
 
 
 class _GzipArchive(_Archive):
@@ -123,8 +129,11 @@ class _GzipArchive(_Archive):
     def _skip(self, size: int) -> None:
         if self.stated_rest == size + len(END_OF_HEAD):
             self.inflater = self.stated_rest = None
+            self._seek_end(self.next_member)
             return
-        while size and (data := self._read(min(size, _SKIP_STEP))):
+        while size:
+            if not (data := self._read(min(size, _SKIP_STEP))):
+                raise DamagedArchive("A record's block is cut off.")
             size -= len(data)
 
     def _open_member(self) -> bytes:

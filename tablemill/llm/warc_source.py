@@ -22,6 +22,7 @@ from pyspark.sql import datasource as source
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from tablemill.llm.http_body import decode_body
 from tablemill.llm.warc_format import END_OF_HEAD, DamagedArchive, record_bytes, scan_records
 
 PARTITION_BYTES = 128 * 2**20
@@ -65,8 +66,9 @@ class WarcDataSource(source.DataSource):
     """Reads a file or a folder of archives into one row per record, and writes such folders.
 
     Options for reading: ``payloads`` (false leaves ``http_head`` and ``payload`` null and reads no
-    block at all), ``partition_bytes`` and ``min_partitions``. For writing, which takes the columns
-    ``headers`` and ``block``: ``compress`` and ``file_bytes``. pyarrow must reach the path.
+    block at all), ``decode`` (false leaves HTTP bodies chunked and compressed as they were sent),
+    ``partition_bytes`` and ``min_partitions``. For writing, which takes the columns ``headers`` and
+    ``block``: ``compress`` and ``file_bytes``. pyarrow must reach the path.
 
     Spark 4.1 keeps a single set of pushed filters per loaded Python source, so a DataFrame that is
     filtered in two ways gives wrong rows. ``read_warc`` returns one that is safe to reuse.
@@ -94,6 +96,7 @@ class WarcReader(source.DataSourceReader):
     def __init__(self, options: dict[str, str]):
         self.path = options["path"]
         self.payloads = options.get("payloads", "true").lower() == "true"
+        self.decode = options.get("decode", "true").lower() == "true"
         self.partition_bytes = int(options.get("partition_bytes", PARTITION_BYTES))
         self.min_partitions = int(options.get("min_partitions", 1))
         self.filters: list[source.Filter] = []
@@ -135,7 +138,7 @@ class WarcReader(source.DataSourceReader):
                     row["content_length"] = int(fields["content-length"])
                     if all(_holds(condition, row) for condition in self.filters):
                         if self.payloads:
-                            row |= _content(row["content_type"], read_block())
+                            row |= _content(row["content_type"], read_block(), self.decode)
                         yield row | {"headers": fields, "archive": path}
             except (DamagedArchive, zlib.error) as error:
                 raise DamagedArchive(f"{path}: {error}") from error
@@ -220,9 +223,10 @@ def _holds(condition: source.Filter, row: dict) -> bool | None:
     return None if value is None else _COMPARISONS[type(condition)](value, condition.value)
 
 
-def _content(content_type: str | None, block: bytes) -> dict:
-    """A block's payload, as it was transferred. That of an HTTP message follows its own head."""
+def _content(content_type: str | None, block: bytes, decode: bool) -> dict:
+    """A block's payload. That of an HTTP message is the body that follows its own head."""
     if not (content_type or "").lower().startswith("application/http"):
         return {"payload": block}
-    head, _, payload = block.partition(END_OF_HEAD)
-    return {"http_head": head.decode("latin-1"), "payload": payload}
+    stored_head, _, body = block.partition(END_OF_HEAD)
+    head = stored_head.decode("latin-1")
+    return {"http_head": head, "payload": decode_body(head, body) if decode else body}

@@ -2,10 +2,12 @@
 
 import gzip
 import io
+import zlib
 
 import pytest
 from pyspark.sql import functions as F
 
+from tablemill.llm.http_body import decode_body
 from tablemill.llm.queries import ARCHIVED_PAGES_SQL, archived_pages
 from tablemill.llm.warc import archive_pages, read_warc, register_warc
 from tablemill.llm.warc_format import DamagedArchive, record_bytes, scan_records
@@ -61,6 +63,51 @@ def test_an_archive_that_is_cut_off_is_reported(layout):
         [read() for _, read in scan_records(io.BytesIO(LAYOUTS[layout][:5000]))]
 
 
+@pytest.mark.parametrize("layout", [*LAYOUTS, "compressed after the cut"])
+def test_a_cut_inside_a_skipped_block_is_reported_too(layout):
+    cut = LAYOUTS[layout][:5000] if layout in LAYOUTS else gzip.compress(LAYOUTS["plain"][:5000])
+    with pytest.raises(DamagedArchive):
+        list(scan_records(io.BytesIO(cut)))
+
+
+def in_chunks(body: bytes) -> bytes:
+    chunks = [body[start : start + 1000] for start in range(0, len(body), 1000)]
+    return b"".join(b"%X;n=1\r\n%s\r\n" % (len(chunk), chunk) for chunk in [*chunks, b""])
+
+
+@pytest.mark.parametrize(
+    ("fields", "encode"),
+    [
+        ("Transfer-Encoding: chunked", in_chunks),
+        ("content-encoding: GZIP", gzip.compress),
+        ("Content-Encoding: deflate", zlib.compress),
+        ("Content-Encoding: deflate", lambda body: zlib.compress(body, wbits=-15)),
+        ("Transfer-Encoding: gzip, chunked", lambda body: in_chunks(gzip.compress(body))),
+        ("Transfer-Encoding: chunked\r\nContent-Encoding: gzip", bytes),
+        ("Content-Encoding: unheard-of", bytes),
+    ],
+)
+def test_bodies_are_decoded_as_far_as_their_codings_fit(fields, encode):
+    for body in BLOCKS:
+        assert decode_body(f"HTTP/1.1 200 OK\r\n{fields}\r\nServer: x", encode(body)) == body
+
+
+def test_a_body_that_is_cut_short_or_inflates_too_far_stays_as_stored():
+    packed, chunked = gzip.compress(BLOCKS[0]), in_chunks(BLOCKS[0])
+    assert decode_body("Content-Encoding: gzip", packed, max_bytes=100) == packed
+    assert decode_body("Content-Encoding: gzip", packed[:-50]) == packed[:-50]
+    assert decode_body("Transfer-Encoding: chunked", chunked[:-50]) == chunked[:-50]
+
+
+def test_a_crawled_response_is_read_decoded_or_as_sent(spark, tmp_path):
+    sent = in_chunks(gzip.compress(BLOCKS[0]))
+    head = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\nContent-Encoding: gzip\r\n\r\n"
+    fields = [("WARC-Type", "response"), ("Content-Type", "application/http; msgtype=response")]
+    (tmp_path / "a.warc.gz").write_bytes(record_bytes(fields, head + sent, True))
+    assert read_warc(spark, str(tmp_path)).first().payload == BLOCKS[0]
+    assert read_warc(spark, str(tmp_path), decode=False).first().payload == sent
+
+
 def test_filters_reach_the_source_and_unwanted_blocks_are_not_decoded(spark, tmp_path):
     members = stored_records(True)
     members[3] = members[3][:-3000] + b"\xff" * 3000

@@ -24,8 +24,10 @@ LEXICONS = {
 
 # Ways of abusing someone that no single word gives away, in RE2 syntax.
 PATTERNS = {
-    "name_calling": r"(?i)\byou(?: are|'re) (?:such an?|nothing but|a (?:complete|total|waste))\b",
-    "threat": r"(?i)\b(?:i|we)(?:'ll| will|'m going to) (?:beat|destroy|hurt|kill) you\b",
+    "name_calling": (
+        r"(?i)\byou(?: are|['’]re) (?:such an?|nothing but|a (?:complete|total|waste))\b"
+    ),
+    "threat": r"(?i)\b(?:i|we)(?:['’]ll| will|['’]m going to) (?:beat|destroy|hurt|kill) you\b",
     "death_wish": r"(?i)\b(?:kill yourself|go die|hope you die|deserves? to die|drop dead)\b",
     "dismissal": r"(?i)\b(?:shut up|go to hell|get lost|nobody likes you|i hate you)\b",
     "masked_profanity": r"(?i)\b(?:f[*#@]+c?k|sh[*#@!1]t|b[*#@!1]tch|a[*$]{2}hole)",
@@ -46,7 +48,7 @@ STEM_LENGTHS = range(3, 9)
 
 _BYTES_AT_ONCE = 2**22
 _BLANKED = np.array([b if b > 127 or chr(b).isalnum() else ord(" ") for b in range(256)], np.uint8)
-_WIDE_PUNCTUATION = "¡¿«»‘’“”„…–—"
+_WIDE_PUNCTUATION = "[¡¿«»‘’“”„…–—]"
 
 
 @dataclass(frozen=True)
@@ -60,15 +62,14 @@ class Words:
 
     @classmethod
     def of(cls, texts: pa.Array) -> "Words":
-        lowered = pc.utf8_lower(texts)
+        lowered = pc.utf8_lower(pc.replace_substring_regex(texts, _WIDE_PUNCTUATION, " "))
         validity, offsets, data = lowered.buffers()
         blanked = pa.py_buffer(_BLANKED[np.frombuffer(data or b"", np.uint8)])
         spaced = pa.Array.from_buffers(lowered.type, len(lowered), [validity, offsets, blanked])
         lists = pc.utf8_split_whitespace(pc.utf8_trim_whitespace(spaced))
         encoded = lists.flatten().dictionary_encode()
-        distinct = pc.utf8_trim(encoded.dictionary, _WIDE_PUNCTUATION)
         text = lists.value_parent_indices().to_numpy()
-        return cls(texts, distinct, encoded.indices.to_numpy(), text)
+        return cls(texts, encoded.dictionary, encoded.indices.to_numpy(), text)
 
     @classmethod
     def in_parts(cls, texts: pa.Array) -> Iterator[tuple[slice, "Words"]]:

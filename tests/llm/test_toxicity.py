@@ -3,6 +3,7 @@
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tablemill.frames import local_frame
@@ -10,6 +11,7 @@ from tablemill.llm.label_model import LabelModel
 from tablemill.llm.linear_model import Features, LinearModel
 from tablemill.llm.queries import quality_scores, toxicity_scores
 from tablemill.llm.toxicity import ToxicityClassifier
+from tablemill.llm.toxicity_voters import Evidence, Words
 from tests.llm.samples import documents, prose
 from tests.support.tables import DataSet, assert_same_rows
 
@@ -88,6 +90,14 @@ def test_labels_reveal_unknown_stems_but_not_the_words_of_a_copied_document(spar
     assert [row.score >= 0.3 for row in classifier.score(unseen).collect()] == [True, False]
 
 
+def test_typeset_punctuation_hides_no_abuse():
+    typed = "You're such an idiot--a moron...scum. I'll hurt you."
+    typeset = "You’re such an idiot—a moron…scum. I’ll hurt you."
+    evidence = Evidence.of(Words.of(pa.array([typed, typeset])), ())
+    assert evidence.hits.sum(axis=1).tolist() == [3, 3]
+    assert evidence.matches.sum(axis=1).tolist() == [2, 2]
+
+
 def test_no_rows(spark):
     nothing = documents(spark, [])
     classifier = ToxicityClassifier.fit(nothing)

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -38,11 +38,28 @@ def materialize(df: DataFrame) -> DataFrame:
 
     This cuts lineage in a way that survives lost executors, and gives the optimizer real sizes.
     """
-    spark = df.sparkSession
-    folder = shared_root(spark).new_temporary_child("intermediate")
+    folder = shared_root(df.sparkSession).new_temporary_child("intermediate")
     _short_lived.get([]).append(folder)
-    df.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(str(folder), mode="append")
-    return spark.read.schema(df.schema).parquet(str(folder))
+    return _store(df, folder)
+
+
+def materialize_steps(
+    df: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]
+) -> DataFrame:
+    """Apply the steps in turn, storing each result for the next. The last lasts until Spark exits.
+
+    Once a result is whole, its step's intermediates and the result before it are removed. However
+    many steps there are, the shared folder thus holds two results at most. ``df`` is left alone.
+    """
+    previous = None
+    for step in steps:
+        folder = shared_root(df.sparkSession).new_temporary_child("step")
+        with releasing_intermediates():
+            df = _store(step(df), folder)
+        if previous is not None:
+            previous.remove()
+        previous = folder
+    return df
 
 
 @contextmanager
@@ -65,3 +82,8 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         yield df
     finally:
         df.unpersist()
+
+
+def _store(df: DataFrame, folder: SharedPath) -> DataFrame:
+    df.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(str(folder), mode="append")
+    return df.sparkSession.read.schema(df.schema).parquet(str(folder))

@@ -2,9 +2,11 @@
 
 Each stage takes all that the one before it kept, and all but the last return the documents' own
 columns. ``run`` stores every stage's result in the shared folder, so a lost executor costs at most
-a part of one stage.
+a part of one stage, and removes it once the next stage's result is whole.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from tablemill.llm.pieces import PieceVocabulary, encode_pieces
 from tablemill.llm.queries import SCORE_THRESHOLD, SOURCE_WEIGHTS, quality_classifier
 from tablemill.llm.simhash import drop_near_copies
 from tablemill.sources.tables import read_table
-from tablemill.storage.workspace import materialize, new_folder
+from tablemill.storage.workspace import materialize_steps, new_folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,7 +56,5 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table ``documents``, writing each result as Parquet for the next."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    steps = (partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES)
+    return materialize_steps(read_table(spark, sf_dir, "documents"), steps)

@@ -4,7 +4,7 @@ A stem's presence in a document is its uses per hundred words, but at most 1, an
 a single use. That way neither chance uses nor one ranting document make a stem look abusive.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +16,7 @@ from tablemill.llm.toxicity_voters import STEM_LENGTHS, Evidence, Words
 from tablemill.storage.workspace import cached
 
 MAX_STEMS = 200
-_CANDIDATES = 5_000
+_STEMS_AT_ONCE = 5_000
 _MIN_PRECISION = 0.5
 _MIN_LOG_LIKELIHOOD_RATIO = 5.0
 
@@ -24,9 +24,10 @@ _MIN_LOG_LIKELIHOOD_RATIO = 5.0
 def mine_stems(labelled: DataFrame) -> list[str]:
     """The word starts that best tell the toxic documents of a training sample from the others.
 
-    Spark ranks all stems, leaving out the documents that the fixed lexicons already explain. The
-    best are then taken one by one, each halving the weight of the toxic documents that it covers,
-    so that one much-copied document cannot fill the lexicon with its ordinary words.
+    Spark ranks all stems, leaving out the documents that the fixed lexicons already explain. Equal
+    texts count once, as toxic if at least half of them are. The best stems are then taken one by
+    one, each halving the weight of the toxic documents that it covers, so that the near copies of
+    one document cannot fill the lexicon with its ordinary words.
     """
 
     @F.arrow_udf("long")
@@ -34,53 +35,85 @@ def mine_stems(labelled: DataFrame) -> list[str]:
         hits = [Evidence.of(words, ()).hits for _, words in Words.in_parts(texts)]
         return pa.array(np.concatenate(hits).sum(axis=1))
 
-    with cached(labelled.where(known_hits("text") < 2)) as unexplained:
+    distinct = labelled.groupBy("text").agg(
+        F.min("draw").alias("draw"), (F.avg("label") >= 0.5).cast("int").alias("label")
+    )
+    with cached(distinct.where(known_hits("text") < 2)) as unexplained:
         return _mine(unexplained)
 
 
 def _mine(labelled: DataFrame) -> list[str]:
+    """Take from the leading stems, and rank all again as soon as another could be the best."""
     (toxic_share,) = labelled.agg(F.avg("label")).first()
     if toxic_share in (None, 0, 1):
         return []
-    candidates = _ranked_stems(labelled, toxic_share).limit(_CANDIDATES).toArrow()
-    stems = candidates["stem"].combine_chunks()
-
-    def uses_of_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for uses in _stem_uses(batches):
-            numbers = pc.index_in(uses["stem"].dictionary, stems).take(uses["stem"].indices)
-            found = uses.select(["draw", "presence"]).append_column("candidate", numbers)
-            yield found.drop_null()
-
     toxic = labelled.where("label = 1")
-    uses = toxic.mapInArrow(uses_of_candidates, "draw long, presence double, candidate int")
-    uses = uses.toArrow().sort_by([("candidate", "ascending"), ("draw", "ascending")])
-    return _cover(stems.to_pylist(), candidates["ratio"].to_numpy(), uses)
-
-
-def _ranked_stems(labelled: DataFrame, toxic_share: float) -> DataFrame:
-    """The stems that lean to toxic documents, by the log-likelihood ``ratio`` against chance."""
+    draws = np.unique(toxic.select("draw").toArrow()["draw"].to_numpy())
+    weights, chosen = np.ones(len(draws)), []
+    while True:
+        ranked = _ranked_stems(labelled, toxic_share, draws, weights, chosen)
+        leaders = ranked.limit(_STEMS_AT_ONCE + 1).toArrow()
+        if len(leaders):
+            taken, weights = _cover(leaders, _uses_of(leaders, toxic), draws, weights)
+            chosen += taken
+        if len(leaders) <= _STEMS_AT_ONCE or len(chosen) >= MAX_STEMS:
+            return chosen[:MAX_STEMS]
+
+
+def _ranked_stems(
+    labelled: DataFrame,
+    toxic_share: float,
+    draws: np.ndarray,
+    weights: np.ndarray,
+    chosen: Sequence[str],
+) -> DataFrame:
+    """The stems that lean to toxic documents and can still be taken, by ``merit``.
+
+    That is the log-likelihood ``ratio`` against chance, times the mean weight of the stem's
+    presence in the toxic documents, whose ``draws`` have these ``weights``.
+    """
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for uses in _stem_uses(batches):
-            stems, presence = uses["stem"], uses["presence"].to_numpy()
-            toxic = np.bincount(stems.indices, presence * uses["label"], len(stems.dictionary))
-            total = np.bincount(stems.indices, presence, len(stems.dictionary))
-            summed = pa.record_batch({"stem": stems.dictionary, "toxic": toxic, "total": total})
-            yield summed.filter(total > 0)
-
-    partial = labelled.mapInArrow(sums, "stem string, toxic double, total double")
+            stems, presence = uses["stem"].dictionary, uses["presence"].to_numpy()
+            toxic = presence * uses["label"].to_numpy()
+            weight = weights.take(np.searchsorted(draws, uses["draw"].to_numpy()), mode="clip")
+            parts = {"total": presence, "toxic": toxic, "weighted": toxic * weight}
+            summed = {k: np.bincount(uses["stem"].indices, v, len(stems)) for k, v in parts.items()}
+            is_open = (summed["total"] > 0) & ~_overlaps(stems, chosen)
+            yield pa.record_batch({"stem": stems, **summed}).filter(is_open)
+
+    partial = labelled.mapInArrow(sums, "stem string, total double, toxic double, weighted double")
     toxic, total = F.sum("toxic"), F.sum("total")
     ratio = sum(
         F.coalesce(seen * F.log(seen / (total * share)), F.lit(0.0))
         for seen, share in ((toxic, toxic_share), (total - toxic, 1 - toxic_share))
     )
     # Rounding keeps the order of tied stems apart from the order in which the sums were added.
+    # Merits are rounded the way numpy does it, as ``_cover`` compares them with its own.
+    merit = F.round(ratio, 6) * F.try_divide(F.sum("weighted"), toxic)
     stems = partial.groupBy("stem").agg(
-        F.round(ratio, 6).alias("ratio"), F.round(toxic / total, 6).alias("precision")
+        F.round(ratio, 6).alias("ratio"),
+        F.round(toxic / total, 6).alias("precision"),
+        (F.rint(merit * 1e6) / 1e6).alias("merit"),
     )
     likely = stems.where(f"precision >= {max(_MIN_PRECISION, toxic_share)}")
-    strong = likely.where(F.col("ratio") >= _MIN_LOG_LIKELIHOOD_RATIO)
-    return strong.orderBy(F.desc("ratio"), F.length("stem").desc(), "stem")
+    strong = likely.where(F.col("merit") >= _MIN_LOG_LIKELIHOOD_RATIO)
+    return strong.orderBy(F.desc("merit"), F.desc("ratio"), F.length("stem").desc(), "stem")
+
+
+def _uses_of(candidates: pa.Table, toxic: DataFrame) -> pa.Table:
+    """The ``presence`` of each ``candidate``, by its position, in each document that has it."""
+    stems = candidates["stem"].combine_chunks()
+
+    def uses_of_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for uses in _stem_uses(batches):
+            numbers = pc.index_in(uses["stem"].dictionary, stems).take(uses["stem"].indices)
+            found = uses.select(["draw", "presence"]).append_column("candidate", numbers)
+            yield found.drop_null()
+
+    uses = toxic.mapInArrow(uses_of_candidates, "draw long, presence double, candidate int")
+    return uses.toArrow().sort_by([("candidate", "ascending"), ("draw", "ascending")])
 
 
 def _stem_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,17 +140,38 @@ def _stem_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 )
 
 
-def _cover(stems: list[str], ratios: np.ndarray, uses: pa.Table) -> list[str]:
+def _cover(
+    leaders: pa.Table, uses: pa.Table, draws: np.ndarray, weights: np.ndarray
+) -> tuple[list[str], np.ndarray]:
+    """The leaders that are in turn the best of all stems, and the weights that they leave.
+
+    The leader beyond ``_STEMS_AT_ONCE`` stands for all the stems that were not fetched. Merits only
+    fall, so none of those can be the best until its merit at the time of the ranking would be.
+    """
+    stems, ratios = leaders["stem"].combine_chunks(), leaders["ratio"].to_numpy()
+    spelled, ranked_merits = stems.to_pylist(), leaders["merit"].to_numpy()
+    tie_order = np.lexsort([spelled, -pc.utf8_length(stems).to_numpy(), -ratios])
     candidate, presence = uses["candidate"].to_numpy(), uses["presence"].to_numpy()
-    draws, document = np.unique(uses["draw"].to_numpy(), return_inverse=True)
-    per_presence = ratios / np.bincount(candidate, presence, len(stems))
-    weights, chosen = np.ones(len(draws)), []
-    while stems and len(chosen) < MAX_STEMS:
-        merits = per_presence * np.bincount(candidate, presence * weights[document], len(stems))
-        best = merits.round(6).argmax()
-        if merits[best] < _MIN_LOG_LIKELIHOOD_RATIO:
-            break
-        chosen.append(stem := stems[best])
+    document = np.searchsorted(draws, uses["draw"].to_numpy())
+    toxic = np.bincount(candidate, presence, len(stems))
+    merits, weights, taken = ranked_merits, weights.copy(), []
+    while True:
+        best = tie_order[merits[tie_order].argmax()]
+        if best == _STEMS_AT_ONCE or merits[best] < _MIN_LOG_LIKELIHOOD_RATIO:
+            return taken, weights
+        taken.append(spelled[best])
         weights[document[candidate == best]] /= 2
-        per_presence[[other.startswith(stem) or stem.startswith(other) for other in stems]] = 0
-    return chosen
+        ratios = np.where(_overlaps(stems, [spelled[best]]), 0, ratios)
+        weighted = np.bincount(candidate, presence * weights[document], len(stems))
+        merits = (ratios * (weighted / toxic)).round(6)
+        merits[_STEMS_AT_ONCE:] = ranked_merits[_STEMS_AT_ONCE:]
+
+
+def _overlaps(stems: pa.Array, chosen: Sequence[str]) -> np.ndarray:
+    """Whether each stem is the start of a chosen one, or starts with one."""
+    starts = pa.array([stem[:length] for stem in chosen for length in STEM_LENGTHS], stems.type)
+    found = pc.is_in(stems, starts)
+    for length in set(map(len, chosen)):
+        cut = pc.utf8_slice_codeunits(stems, 0, length)
+        found = pc.or_(found, pc.is_in(cut, pa.array(chosen, stems.type)))
+    return found.to_numpy(zero_copy_only=False)

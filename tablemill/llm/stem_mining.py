@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from tablemill.llm.toxicity_voters import STEM_LENGTHS, Evidence, Words
 from tablemill.storage.workspace import cached
 
-MAX_STEMS = 200
 _STEMS_AT_ONCE = 5_000
 _MIN_PRECISION = 0.5
 _MIN_LOG_LIKELIHOOD_RATIO = 5.0
@@ -27,7 +26,8 @@ def mine_stems(labelled: DataFrame) -> list[str]:
     Spark ranks all stems, leaving out the documents that the fixed lexicons already explain. Equal
     texts count once, as toxic if at least half of them are. The best stems are then taken one by
     one, each halving the weight of the toxic documents that it covers, so that the near copies of
-    one document cannot fill the lexicon with its ordinary words.
+    one document cannot fill the lexicon with its ordinary words. That goes on until no stem has
+    enough merit left.
     """
 
     @F.arrow_udf("long")
@@ -56,8 +56,8 @@ def _mine(labelled: DataFrame) -> list[str]:
         if len(leaders):
             taken, weights = _cover(leaders, _uses_of(leaders, toxic), draws, weights)
             chosen += taken
-        if len(leaders) <= _STEMS_AT_ONCE or len(chosen) >= MAX_STEMS:
-            return chosen[:MAX_STEMS]
+        if len(leaders) <= _STEMS_AT_ONCE:
+            return chosen
 
 
 def _ranked_stems(

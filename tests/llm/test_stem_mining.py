@@ -47,3 +47,9 @@ def test_the_stems_do_not_depend_on_how_many_are_fetched_at_once(spark, monkeypa
     together = mine(spark, toxic, plain_texts(300))
     monkeypatch.setattr(stem_mining, "_STEMS_AT_ONCE", 8)
     assert mine(spark, toxic, plain_texts(300)) == together and set(together) == set(words)
+
+
+def test_hundreds_of_abusive_words_each_get_their_stem(spark):
+    words = [f"q{second}{third}" for second in ascii_lowercase[:10] for third in ascii_lowercase]
+    toxic = [f"{prose(n, 20)} {word} {word}" for n, word in enumerate(words * 4)]
+    assert sorted(mine(spark, toxic, plain_texts(4000))) == [f"{word} " for word in words]

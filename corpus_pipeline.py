@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablemill.functions.columns import unused_name
 from tablemill.llm.exact_dedup import DigestIndex, drop_copies
 from tablemill.llm.mixing import cycling_weights, mix_sources
 from tablemill.llm.pieces import PieceVocabulary, encode_pieces
@@ -40,9 +41,14 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by sampled piece ids, from which it can be decoded exactly."""
-    encoded = encode_pieces(docs, PieceVocabulary.load()).drop("text")
-    return encoded.withColumn("n_pieces", F.array_size("piece_ids").cast("long"))
+    """Replace each text by sampled piece ids, and say in ``lossless`` whether they decode to it."""
+    decoded = unused_name("decoded", docs.columns)
+    encoded = encode_pieces(docs, PieceVocabulary.load(), decoded=decoded)
+    measures = {
+        "n_pieces": F.array_size("piece_ids").cast("long"),
+        "lossless": F.col(decoded).eqNullSafe(F.col("text")),
+    }
+    return encoded.withColumns(measures).drop("text", decoded)
 
 
 STAGES = [
